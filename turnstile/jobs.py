@@ -234,3 +234,173 @@ def approx_ticket_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     """Approximate median and 90th percentile of ticket prices per match."""
     t = Tables(spark, data_dir)
     return revenue.approx_amount_quantiles(t.fact_tickets, t.dim_match)
+
+
+# delimited sources, landing, HTTP snapshots, rejects
+def stage_concession_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food-and-drink CSV files split into staged text records."""
+    from turnstile.sources import delimited
+    return delimited.stage_concession_csv(Tables(spark, data_dir).ingested)
+
+
+def stage_shop_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop CSV files split into staged text records."""
+    from turnstile.sources import delimited
+    return delimited.stage_shop_csv(Tables(spark, data_dir).ingested)
+
+
+def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What idempotent landing does to each file identity against the folder's manifest."""
+    from turnstile.sources import lake
+    t = Tables(spark, data_dir)
+    return lake.land_raw_files(t.ingested, t.raw("lake_manifest"))
+
+
+def snapshot_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful HTTP snapshots, named by source and request time."""
+    from turnstile.sources import api
+    return api.snapshot_files(Tables(spark, data_dir).raw("api_responses"))
+
+
+def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input that could not be used, with the stage and reason."""
+    from turnstile.plans import audits
+    t = Tables(spark, data_dir)
+    return audits.rejected_inputs(t.ingested, t.parsed)
+
+
+# audits
+def reexported_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders exported in several files, and whether they changed."""
+    from turnstile.plans import audits
+    return audits.reexported_orders(staging.flatten_orders(Tables(spark, data_dir).order_rows))
+
+
+def cancelled_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled payment attempts per order and whether they were retried."""
+    from turnstile.plans import audits
+    return audits.cancelled_payment_audit(Tables(spark, data_dir).latest_payments)
+
+
+def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys mapped to several ticketing customer ids."""
+    from turnstile.plans import audits
+    return audits.customer_id_conflicts(Tables(spark, data_dir).latest_orders)
+
+
+def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products plus charges against successful payments, per order."""
+    from turnstile.plans import audits
+    t = Tables(spark, data_dir)
+    return audits.order_payment_balance(t.latest_orders, t.latest_products, t.fact_charges, t.fact_payments)
+
+
+def related_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders linked by related-order references, grouped into connected chains."""
+    from turnstile.plans import audits
+    from turnstile.session import work_dir
+    work_dir(spark)
+    return audits.related_order_groups(Tables(spark, data_dir).latest_orders)
+
+
+# warehouse writers
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight warehouse tables to a fresh folder of the work folder; row counts."""
+    from turnstile.plans import refresh
+    from turnstile.session import fresh_dir
+    return refresh.build_warehouse(Tables(spark, data_dir), fresh_dir(spark, "warehouse"))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full daily run into a folder of the work folder kept per input folder; the mart rows."""
+    import hashlib
+
+    from turnstile.plans import refresh
+    from turnstile.session import work_dir
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.daily_refresh(spark, data_dir, f"{work_dir(spark)}/daily-{key}")
+
+
+# stand-in data
+def standin_revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue mart rules over the generic supplier/line-item/event tables."""
+    from turnstile.plans import standin
+    t = Tables(spark, data_dir)
+    return standin.standin_revenue_per_match(t.raw("supplier"), t.raw("nation"), t.raw("lineitem"),
+                                             t.raw("events"))
+
+
+# revenue model
+def _training(spark: SparkSession, data_dir: str):
+    from turnstile.plans import model
+    return model.training_rows(Tables(spark, data_dir).match_history)
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form design matrix of the revenue model."""
+    from turnstile.plans import model
+    return model.design_matrix(_training(spark, data_dir))
+
+
+def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge coefficients at penalty 1.0."""
+    from turnstile.plans import model
+    return model.ridge_fit(_training(spark, data_dir), 1.0)
+
+
+def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out error per penalty of the grid, and the chosen penalty."""
+    from turnstile.plans import model
+    return model.penalty_search(_training(spark, data_dir))
+
+
+def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the final model, fitted on all matches at the chosen penalty."""
+    from turnstile.plans import model
+    return model.coefficient_table(model.train(_training(spark, data_dir)), spark)
+
+
+def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested leave-one-out predictions of every training match."""
+    from turnstile.plans import model
+    return model.nested_loo_predictions(_training(spark, data_dir))
+
+
+def validate_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, R² and relative MAE of the nested leave-one-out predictions."""
+    from turnstile.plans import model
+    return model.validation_metrics(model.nested_loo_predictions(_training(spark, data_dir)))
+
+
+def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted revenue of every fixture scenario."""
+    from turnstile.plans import model
+    trained = model.train(_training(spark, data_dir))
+    scenarios = Tables(spark, data_dir).raw("scenarios")
+    return model.score(scenarios, trained.coefficients).select("scenario_id", "predicted_revenue")
+
+
+def _forecasts(spark: SparkSession, data_dir: str):
+    from turnstile.plans import model
+    t = Tables(spark, data_dir)
+    rows = model.training_rows(t.match_history)
+    trained = model.train(rows)
+    mae = model.validation_metrics(model.nested_loo_predictions(rows)).first()["mae"]
+    out = model.forecast_vs_last_meeting(t.raw("scenarios"), t.head_to_head, trained.coefficients, mae)
+    return out, rows
+
+
+def forecast_vs_last_meeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scenario forecast against the last meeting with its opponent."""
+    return _forecasts(spark, data_dir)[0]
+
+
+def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """French text summaries of the season KPIs and of every forecast scenario."""
+    from turnstile.plans import briefs
+    t = Tables(spark, data_dir)
+    kpis = revenue.revenue_kpis(t.revenue_per_match)
+    first, last = revenue.DEFAULT_SEASON
+    forecasts, rows = _forecasts(spark, data_dir)
+    return briefs.kpi_briefs(kpis, first, last, revenue.DEFAULT_COMPETITIONS) \
+        .unionByName(briefs.forecast_briefs(forecasts, rows.count()))
