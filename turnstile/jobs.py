@@ -404,3 +404,35 @@ def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts, rows = _forecasts(spark, data_dir)
     return briefs.kpi_briefs(kpis, first, last, revenue.DEFAULT_COMPETITIONS) \
         .unionByName(briefs.forecast_briefs(forecasts, rows.count()))
+
+
+# streams
+def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A stable folder per stream and input folder, so a rerun resumes from its checkpoint."""
+    import hashlib
+
+    from turnstile.session import work_dir
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/streams/{name}-{key}"
+
+
+def stream_latest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest ticket versions kept by a resumable stream over the export files."""
+    from turnstile.streaming import jobs as streams
+    base = _stream_dir(spark, "latest_tickets", data_dir)
+    return streams.run_latest_tickets(spark, data_dir, f"{base}/checkpoint", f"{base}/tickets")
+
+
+def stream_concession_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running concession revenue per match kept by a resumable stream."""
+    from turnstile.streaming import jobs as streams
+    base = _stream_dir(spark, "concession_revenue", data_dir)
+    matches = Tables(spark, data_dir).dim_match
+    return streams.run_concession_revenue(spark, data_dir, matches, f"{base}/checkpoint", f"{base}/revenue")
+
+
+def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous, resumable landing of the export files against the folder's manifest."""
+    from turnstile.streaming import jobs as streams
+    base = _stream_dir(spark, "land_exports", data_dir)
+    return streams.run_land_exports(spark, data_dir, Tables(spark, data_dir).raw("lake_manifest"), base)

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from turnstile.functions import day_name, opponent_of, weekend_flag
 
 MONEY = "decimal(18,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _money_sum(c: str) -> F.Column:
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
 def revenue_per_match(matches: DataFrame, tickets: DataFrame, concessions: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ def revenue_per_match(matches: DataFrame, tickets: DataFrame, concessions: DataF
         .join(ticket_totals, "session_id", "left")
         .join(stand_totals, "session_id", "left")
     )
-    ticket_revenue = F.coalesce(F.col("_t"), ZERO).cast(MONEY)
-    concession_revenue = F.coalesce(F.col("_c"), ZERO).cast(MONEY)
+    ticket_revenue = F.coalesce(F.col("_t"), _zero()).cast(MONEY)
+    concession_revenue = F.coalesce(F.col("_c"), _zero()).cast(MONEY)
     sold = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
     return joined.select(
         "session_id", "name", "match_date", "competition_name", "venue_name",
@@ -210,9 +213,9 @@ def customer_spend(customers: DataFrame, tickets: DataFrame, concessions: DataFr
     c = concessions.where(F.col("ext_id").isNotNull()).groupBy("ext_id").agg(F.sum("amount").alias("_ca"))
     s = shop.where(F.col("ext_id").isNotNull()).groupBy("ext_id").agg(F.sum("total").alias("_sa"))
     joined = customers.join(t, "ext_id", "left").join(c, "ext_id", "left").join(s, "ext_id", "left")
-    ta = F.coalesce(F.col("_ta"), ZERO).cast(MONEY)
-    ca = F.coalesce(F.col("_ca"), ZERO).cast(MONEY)
-    sa = F.coalesce(F.col("_sa"), ZERO).cast(MONEY)
+    ta = F.coalesce(F.col("_ta"), _zero()).cast(MONEY)
+    ca = F.coalesce(F.col("_ca"), _zero()).cast(MONEY)
+    sa = F.coalesce(F.col("_sa"), _zero()).cast(MONEY)
     return joined.select(
         "ext_id", "customer_id", F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
         ta.alias("ticket_amount"), ca.alias("concession_amount"), sa.alias("shop_total"),

@@ -35,7 +35,7 @@ def work_dir(spark: SparkSession) -> str:
     registered so later calls agree.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = sc.master

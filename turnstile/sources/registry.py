@@ -80,7 +80,7 @@ _INFLATED = T.StructType([
 
 
 @F.pandas_udf(_INFLATED)
-def _gunzip(content):
+def gunzip(content):
     """Inflate gzip bytes; ``ok`` is false when the stream is corrupt or cut short."""
     import gzip
     import zlib
@@ -123,7 +123,7 @@ def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY,
     )
     is_gz = F.lower(F.col("path")).endswith(".gz")
     return (
-        picked.withColumn("_inflated", _gunzip(F.when(is_gz, F.col("content"))))
+        picked.withColumn("_inflated", gunzip(F.when(is_gz, F.col("content"))))
         .select(
             "source", "archive", "path", "file_name",
             F.when(is_gz, F.col("_inflated.data")).otherwise(F.col("content")).alias("content"),
