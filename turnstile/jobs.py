@@ -331,9 +331,12 @@ def standin_revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # revenue model
-def _training(spark: SparkSession, data_dir: str):
+def _training(spark: SparkSession, data_dir: str, tables: Tables | None = None):
+    """The model's training rows, checkpointed: one row per match, read by many small model steps."""
     from turnstile.plans import model
-    return model.training_rows(Tables(spark, data_dir).match_history)
+    from turnstile.session import work_dir
+    work_dir(spark)
+    return model.training_rows((tables or Tables(spark, data_dir)).match_history).checkpoint()
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +386,7 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forecasts(spark: SparkSession, data_dir: str):
     from turnstile.plans import model
     t = Tables(spark, data_dir)
-    rows = model.training_rows(t.match_history)
+    rows = _training(spark, data_dir, t)
     trained = model.train(rows)
     mae = model.validation_metrics(model.nested_loo_predictions(rows)).first()["mae"]
     out = model.forecast_vs_last_meeting(t.raw("scenarios"), t.head_to_head, trained.coefficients, mae)

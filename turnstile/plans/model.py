@@ -59,11 +59,9 @@ class Encoding:
 
 
 def fit_encoding(train: DataFrame) -> Encoding:
-    """Distinct levels of the fitting rows (a bounded domain, so it is collected)."""
-    levels = {}
-    for c in CATEGORICAL:
-        levels[c] = sorted(r[0] for r in train.select(c).distinct().collect())
-    return Encoding(levels)
+    """Distinct levels of the fitting rows, in one pass (a bounded domain, so it is collected)."""
+    row = train.agg(*[F.collect_set(c).alias(c) for c in CATEGORICAL]).first()
+    return Encoding({c: sorted(row[c] or []) for c in CATEGORICAL})
 
 
 def _with_design(train: DataFrame, enc: Encoding) -> tuple[DataFrame, list[str]]:

@@ -79,27 +79,37 @@ _INFLATED = T.StructType([
 ])
 
 
-@F.pandas_udf(_INFLATED)
-def gunzip(content):
-    """Inflate gzip bytes; ``ok`` is false when the stream is corrupt or cut short."""
-    import gzip
-    import zlib
-
-    import pandas as pd
-
-    data, ok = [], []
-    for blob in content:
-        if blob is None:
-            data.append(None)
-            ok.append(True)
-            continue
-        try:
-            data.append(gzip.decompress(blob))
-            ok.append(True)
-        except (OSError, EOFError, zlib.error):
-            data.append(None)
-            ok.append(False)
-    return pd.DataFrame({"data": data, "ok": ok})
+def _make_gunzip():
+    """Build the inflate UDF; the function is nested so it ships to Python workers by value.
+
+    Declared non-deterministic so the optimizer never duplicates the Python call
+    (a filter on the status would otherwise be pushed below it and re-run it).
+    """
+    def inflate(content):
+        """Inflate gzip bytes; ``ok`` is false when the stream is corrupt or cut short."""
+        import gzip
+        import zlib
+
+        import pandas as pd
+
+        data, ok = [], []
+        for blob in content:
+            if blob is None:
+                data.append(None)
+                ok.append(True)
+                continue
+            try:
+                data.append(gzip.decompress(blob))
+                ok.append(True)
+            except (OSError, EOFError, zlib.error):
+                data.append(None)
+                ok.append(False)
+        return pd.DataFrame({"data": data, "ok": ok})
+
+    return F.pandas_udf(inflate, _INFLATED).asNondeterministic()
+
+
+gunzip = _make_gunzip()
 
 
 def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY,

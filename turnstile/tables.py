@@ -105,7 +105,9 @@ class Tables:
     # marts
     @cached_property
     def revenue_per_match(self) -> DataFrame:
-        return revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions)
+        # One row per match: small whatever the data size, and read by most reports.
+        return revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def match_history(self) -> DataFrame:
