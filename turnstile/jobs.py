@@ -439,3 +439,9 @@ def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from turnstile.streaming import jobs as streams
     base = _stream_dir(spark, "land_exports", data_dir)
     return streams.run_land_exports(spark, data_dir, Tables(spark, data_dir).raw("lake_manifest"), base)
+
+
+def skipped_api_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTTP endpoints whose answer was not kept, with the reason (missing token, no answer, HTTP error)."""
+    from turnstile.sources import api
+    return api.skipped_snapshots(Tables(spark, data_dir).raw("api_responses"))
