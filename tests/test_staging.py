@@ -179,3 +179,27 @@ def test_related_order_groups_match_union_find(spark):
         groups.setdefault(find(n), []).append(n)
     expected = {n: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for n in g}
     assert got == expected
+
+
+def test_revenue_export_csv_round_trip(spark, tmp_path):
+    mart = spark.createDataFrame(
+        [(2, 'HOME - "Les Lions", Paris', dt.date(2025, 10, 8), "Coupe", " Arena ", Decimal("10.00"),
+          Decimal("1.50"), Decimal("11.50"), 3, 81.25),
+         (1, "HOME - Bears\nB", dt.date(2025, 10, 4), None, None, Decimal("0.00"), Decimal("0.00"),
+          Decimal("0.00"), 0, None)],
+        "session_id bigint, name string, match_date date, competition_name string, venue_name string, "
+        "ticket_revenue decimal(18,2), concession_revenue decimal(18,2), total_revenue decimal(18,2), "
+        "tickets_sold bigint, fill_rate_pct double")
+    export = revenue.revenue_export(mart)
+    out = str(tmp_path / "gold")
+    revenue.write_revenue_export(export, out)
+    import csv
+    import glob
+    files = glob.glob(f"{out}/*.csv")
+    assert len(files) == 1
+    raw = open(files[0], "rb").read()
+    assert raw.startswith(b"\xef\xbb\xbfmatch_id,match,date,")
+    rows = list(csv.reader(open(files[0], encoding="utf-8-sig", newline="")))
+    assert rows[0] == revenue.EXPORT_COLUMNS
+    assert rows[1][:2] == ["1", "HOME - Bears\nB"] and rows[1][9] == ""
+    assert rows[2][1] == 'HOME - "Les Lions", Paris' and rows[2][4] == " Arena " and rows[2][9] == "81.2"

@@ -168,8 +168,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold export rows of revenue per match, chronological."""
-    return revenue.revenue_export(Tables(spark, data_dir).revenue_per_match)
+    """Gold export rows of revenue per match, chronological; also written as CSV in the work folder."""
+    from turnstile.session import fresh_dir
+    rows = revenue.revenue_export(Tables(spark, data_dir).revenue_per_match)
+    revenue.write_revenue_export(rows, fresh_dir(spark, "gold-export"))
+    return rows
 
 
 def value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,9 +361,13 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the final model, fitted on all matches at the chosen penalty."""
+    """Train, validate and save the model in a fresh folder of the work folder; its coefficients."""
     from turnstile.plans import model
-    return model.coefficient_table(model.train(_training(spark, data_dir)), spark)
+    from turnstile.session import fresh_dir
+    t = Tables(spark, data_dir)
+    out = fresh_dir(spark, "model")
+    model.save_model(_training(spark, data_dir, t), t.match_history, out)
+    return spark.read.parquet(f"{out}/coefficients")
 
 
 def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

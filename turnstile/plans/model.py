@@ -185,6 +185,30 @@ def train(train_rows: DataFrame, alphas=PENALTY_GRID) -> TrainedModel:
     return TrainedModel(enc, alpha, dict(zip(["intercept", *enc.columns], map(float, beta))))
 
 
+def save_model(train_rows: DataFrame, history: DataFrame, out_dir: str, alphas=PENALTY_GRID) -> TrainedModel:
+    """Train, validate and write the model as tables under ``out_dir``.
+
+    Writes ``coefficients`` (term, coefficient, alpha), ``levels`` (feature,
+    level, is_baseline), ``history`` (the training history), ``predictions``
+    (nested leave-one-out) and ``metrics`` (MAE, R², relative MAE, n).
+    """
+    spark = train_rows.sparkSession
+    trained = train(train_rows, alphas)
+    coefficient_table(trained, spark).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    level_table(trained, spark).write.mode("overwrite").parquet(f"{out_dir}/levels")
+    history.write.mode("overwrite").parquet(f"{out_dir}/history")
+    predictions = nested_loo_predictions(train_rows, alphas)
+    predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    validation_metrics(spark.read.parquet(f"{out_dir}/predictions")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return trained
+
+
+def load_coefficients(spark, out_dir: str) -> dict:
+    """Coefficients of a saved model, by term (a table of one row per design column)."""
+    return {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{out_dir}/coefficients").collect()}
+
+
 def coefficient_table(model: TrainedModel, spark) -> DataFrame:
     return spark.createDataFrame(
         [(t, c, model.alpha) for t, c in model.coefficients.items()],

@@ -16,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import staging
+from turnstile.plans import revenue, staging
 from turnstile.sources import delimited, lake
 from turnstile.tables import Tables
 
@@ -84,6 +84,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
     step("stage", lambda: stage_tables(tables, f"{out_dir}/staging"))
     step("warehouse", lambda: build_warehouse(tables, f"{out_dir}/warehouse"))
     step("mart", lambda: write_table(tables.revenue_per_match, f"{out_dir}/mart/revenue_per_match"))
+    step("export", lambda: revenue.write_revenue_export(
+        revenue.revenue_export(spark.read.parquet(f"{out_dir}/mart/revenue_per_match")), f"{out_dir}/gold/revenue_export"))
     _record(spark, log, out_dir)
     return spark.read.parquet(f"{out_dir}/mart/revenue_per_match")
 
