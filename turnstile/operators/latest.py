@@ -26,8 +26,11 @@ def keep_latest(df: DataFrame, key: str, newest_first: list[Column | str] | None
     earliest = [(-F.col(c)).alias(f"_neg_{c}") for c in (earliest_first or [])]
     columns = keep or [c for c in df.columns if not c.startswith("_")]
     rank = F.struct(*newest, *earliest)
+    rest = [c for c in columns if c != key]
+    # Grouping on the key column itself keeps the output hash-partitioned by it,
+    # so a later join or aggregate on the same key needs no further shuffle.
     return (
-        df.groupBy(F.col(key).alias("_key"))
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_w"))
-        .select("_w.*")
+        df.groupBy(key)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_w"))
+        .select(*[F.col(key) if c == key else F.col(f"_w.{c}") for c in columns])
     )

@@ -270,7 +270,10 @@ def nested_loo_predictions(train_rows: DataFrame, alphas=PENALTY_GRID) -> DataFr
     cells = res.groupBy("alpha", "cell").agg(
         F.count(F.lit(1)).alias("nc"), F.sum("e").alias("s1"), F.sum(F.col("e") * F.col("e")).alias("s2"),
         F.first("h").alias("hc"), *[F.first(c).alias(f"c_{c}") for c in z])
-    pairs = res.join(cells.withColumnRenamed("cell", "ccell"), "alpha")
+    # Cells are bounded by the feature domain (levels x months x weekend flag), not by the
+    # number of rows, so the per-penalty cell table is broadcast after a size check.
+    from turnstile.operators import lookup_join
+    pairs = lookup_join(res, cells.withColumnRenamed("cell", "ccell"), "alpha", "inner")
     zi = [F.col(c) for c in z]
     zc = [F.col(f"c_{c}") for c in z]
     own = F.col("cell") == F.col("ccell")

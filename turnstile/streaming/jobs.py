@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions import base_name, lenient_iso_date, strip_gz
+from turnstile.operators import small_enough
 from turnstile.plans import staging
 from turnstile.plans.warehouse import unique_match_by_date
 from turnstile.sources import lake
@@ -79,7 +80,9 @@ def run_concession_revenue(spark: SparkSession, folder: str, matches: DataFrame,
     micro-batch; rows whose date has no single match are dropped.
     """
     rows = file_stream(spark, folder, "concession_rows", max_files)
-    by_date = F.broadcast(unique_match_by_date(matches))
+    by_date = unique_match_by_date(matches)
+    if small_enough(by_date):
+        by_date = F.broadcast(by_date)
     attached = rows.select(lenient_iso_date("date_match").alias("match_date"), "montant").join(by_date, "match_date")
     running = attached.groupBy("session_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
