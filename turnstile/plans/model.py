@@ -15,6 +15,7 @@ is rows × cells per penalty, cells being bounded by the feature domain.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,46 +94,45 @@ def solve(g: np.ndarray, b: np.ndarray, alpha: float) -> tuple[np.ndarray, np.nd
     return inv, inv @ b
 
 
+_MODELS_TYPE = "array<struct<alpha:double,beta:array<double>,inv:array<double>>>"
+
+
 def _models(g, b, alphas) -> Column:
-    """Literal array of (alpha, beta, inverse) for every penalty."""
+    """Every penalty's (alpha, beta, flattened inverse) as one constant column.
+
+    The values travel as one JSON text (doubles round-trip exactly), which keeps
+    the plan small however many penalties and design columns there are.
+    """
     items = []
     for a in alphas:
         inv, beta = solve(g, b, a)
-        items.append(F.struct(
-            F.lit(float(a)).alias("alpha"),
-            F.array(*[F.lit(float(v)) for v in beta]).alias("beta"),
-            F.array(*[F.lit(float(v)) for v in inv.ravel()]).alias("inv"),
-        ))
-    return F.array(*items)
-
-
-def _dot(z: list[Column], coef: Column) -> Column:
-    out = F.lit(0.0)
-    for j, zj in enumerate(z):
-        out = out + zj * coef[j]
-    return out
+        items.append({"alpha": float(a), "beta": [float(v) for v in beta],
+                      "inv": [float(v) for v in inv.ravel()]})
+    return F.from_json(F.lit(json.dumps(items)), _MODELS_TYPE)
 
 
-def _quad(zi: list[Column], zj: list[Column], inv: Column) -> Column:
-    q = len(zi)
-    out = F.lit(0.0)
-    for a in range(q):
-        for b in range(q):
-            out = out + zi[a] * inv[a * q + b] * zj[b]
-    return out
+def _dot(a: Column, b: Column) -> Column:
+    """Inner product of two equally long double arrays."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
 
+def _matvec(flat: Column, v: Column, q: int) -> Column:
+    """Product of a row-major q×q matrix (flattened) and a vector."""
+    return F.transform(F.sequence(F.lit(0), F.lit(q - 1)),
+                       lambda i: _dot(F.slice(flat, i * q + 1, q), v))
 
-def _residuals(train: DataFrame, enc: Encoding, alphas) -> tuple[DataFrame, list[str]]:
-    """Per training row and penalty: full-fit residual ``e`` and leverage ``h``."""
+
+def _residuals(train: DataFrame, enc: Encoding, alphas) -> tuple[DataFrame, int]:
+    """Per training row and penalty: design row ``z``, ``A z``, residual ``e`` and leverage ``h``."""
     g, b, _ = gram(train, enc)
     rows, z = _with_design(train, enc)
-    zc = [F.col(c) for c in z]
-    per = rows.select("*", F.explode(_models(g, b, alphas)).alias("m"))
-    return per.select(
-        "session_id", "y", *z, F.col("m.alpha").alias("alpha"), F.col("m.inv").alias("inv"),
-        (F.col("y") - _dot(zc, F.col("m.beta"))).alias("e"),
-        _quad(zc, zc, F.col("m.inv")).alias("h"),
-    ), z
+    q = len(z)
+    per = rows.select("session_id", "y", F.array(*[F.col(c) for c in z]).alias("z"),
+                      F.explode(_models(g, b, alphas)).alias("m"))
+    with_az = per.select("session_id", "y", "z", F.col("m.alpha").alias("alpha"),
+                         (F.col("y") - _dot(F.col("z"), F.col("m.beta"))).alias("e"),
+                         _matvec(F.col("m.inv"), F.col("z"), q).alias("az"))
+    return with_az.withColumn("h", _dot(F.col("z"), F.col("az"))), q
 
 
 def penalty_search(train: DataFrame, enc: Encoding | None = None, alphas=PENALTY_GRID) -> DataFrame:
@@ -263,30 +263,26 @@ def nested_loo_predictions(train_rows: DataFrame, alphas=PENALTY_GRID) -> DataFr
     feature) are refitted from scratch without it.
     """
     enc = fit_encoding(train_rows)
-    res, z = _residuals(train_rows, enc, alphas)
+    res, _ = _residuals(train_rows, enc, alphas)
     n_rows = train_rows.count()
-    cell_key = F.struct(*[F.col(c) for c in z[1:]])
-    res = res.withColumn("cell", cell_key)
-    cells = res.groupBy("alpha", "cell").agg(
+    cells = res.groupBy("alpha", F.col("z").alias("zc")).agg(
         F.count(F.lit(1)).alias("nc"), F.sum("e").alias("s1"), F.sum(F.col("e") * F.col("e")).alias("s2"),
-        F.first("h").alias("hc"), *[F.first(c).alias(f"c_{c}") for c in z])
+        F.first("h").alias("hc"))
     # Cells are bounded by the feature domain (levels x months x weekend flag), not by the
     # number of rows, so the per-penalty cell table is broadcast after a size check.
     from turnstile.operators import lookup_join
-    pairs = lookup_join(res, cells.withColumnRenamed("cell", "ccell"), "alpha", "inner")
-    zi = [F.col(c) for c in z]
-    zc = [F.col(f"c_{c}") for c in z]
-    own = F.col("cell") == F.col("ccell")
+    pairs = lookup_join(res, cells, "alpha", "inner")
+    own = F.col("z") == F.col("zc")
     nc = F.col("nc") - F.when(own, 1).otherwise(0)
     s1 = F.col("s1") - F.when(own, F.col("e")).otherwise(0.0)
     s2 = F.col("s2") - F.when(own, F.col("e") * F.col("e")).otherwise(0.0)
     a = 1.0 - F.col("h")
-    bij = _quad(zi, zc, F.col("inv"))
+    bij = F.col("bij")
     d = a * (1.0 - F.col("hc")) - bij * bij
     part = F.try_divide(a * a * s2 + 2.0 * a * bij * F.col("e") * s1 + bij * bij * F.col("e") * F.col("e") * nc,
                         d * d)
-    inner = pairs.where(nc > 0).groupBy("session_id", "alpha").agg(
-        (F.sum(part) / F.lit(max(n_rows - 1, 1))).alias("inner_mse"))
+    inner = pairs.withColumn("bij", _dot(F.col("az"), F.col("zc"))).where(nc > 0) \
+        .groupBy("session_id", "alpha").agg((F.sum(part) / F.lit(max(n_rows - 1, 1))).alias("inner_mse"))
     pick = inner.groupBy("session_id").agg(F.min(F.struct("inner_mse", "alpha")).alias("_b")) \
         .select("session_id", F.col("_b.alpha").alias("alpha"))
     preds = res.join(pick, ["session_id", "alpha"]).select(
