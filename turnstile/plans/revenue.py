@@ -270,16 +270,9 @@ def approx_amount_quantiles(tickets: DataFrame, matches: DataFrame, accuracy: in
 def write_revenue_export(export: DataFrame, path: str) -> None:
     """Write the gold export as one CSV file: header, comma, quotes doubled, UTF-8 with a byte-order mark.
 
-    The byte-order mark is written as the first character of the first header
-    name. The export has one row per match, so a single output file is bounded.
-    Rows keep the chronological order of ``revenue_export``; the previous
-    export at ``path`` is replaced.
+    The export has one row per match, so a single output file is bounded. Rows
+    keep the chronological order of ``revenue_export``; the previous export at
+    ``path`` is replaced.
     """
-    first = export.columns[0]
-    (export.withColumnRenamed(first, "\ufeff" + first)
-     .coalesce(1)
-     .write.mode("overwrite")
-     .option("header", True).option("sep", ",").option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8")
-     .csv(path))
+    from turnstile.sources.delimited import write_csv
+    write_csv(export, path, EXPORT_COLUMNS, bom=True, single_file=True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import revenue, staging, warehouse
 from turnstile.sources import registry
+from turnstile.sources.parquet import read_first
 
 
 class Tables:
@@ -27,8 +28,8 @@ class Tables:
         self.data_dir = data_dir.rstrip("/")
 
     def raw(self, name: str) -> DataFrame:
-        """A raw input table of the folder."""
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        """A raw input table of the folder (``name.parquet`` or a folder ``name/``)."""
+        return read_first(self.spark, name, self.data_dir)
 
     # ingest and staging
     @cached_property
