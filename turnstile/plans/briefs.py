@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions import money_text
+from turnstile.functions import french_month, money_text
 
 
 def _day(d: str) -> F.Column:
@@ -45,7 +45,7 @@ def forecast_briefs(forecasts: DataFrame, matches_trained: int) -> DataFrame:
         F.lit("- Adversaire : "), F.coalesce(F.col("opponent"), F.lit("inconnu")), F.lit("\n"),
         F.lit("- Compétition : "), F.coalesce(F.col("competition_name"), F.lit("n.c.")), F.lit("\n"),
         F.lit("- Salle : "), F.coalesce(F.col("venue_name"), F.lit("n.c.")), F.lit("\n"),
-        F.lit("- Mois : "), F.coalesce(F.col("month").cast("string"), F.lit("n.c.")), F.lit("\n"),
+        F.lit("- Mois : "), F.coalesce(F.lower(french_month(F.col("month"))), F.lit("n.c.")), F.lit("\n"),
         F.lit("- Jour : "), F.when(F.col("is_weekend") == 1, F.lit("week-end"))
         .when(F.col("is_weekend") == 0, F.lit("semaine")).otherwise(F.lit("n.c.")), F.lit("\n"),
         F.lit("- Recette prévue : "), amount("predicted_revenue"), F.lit("\n"),
