@@ -65,3 +65,11 @@ def test_snapshot_extension(spark):
          ("", "https://a.invalid/report.xml")],
         "content_type string, url string")
     assert [r[0] for r in df.select(extension()).collect()] == [".json", ".csv", ".bin", ".xml"]
+
+
+def test_french_month_and_money_text(spark):
+    from turnstile.functions import french_month, money_text, sentence_case
+    assert one_col(spark, [1, 8, 12, 0, 13, None], french_month, "int") == \
+        ["Janvier", "Août", "Décembre", None, None, None]
+    assert one_col(spark, [1234567.6, 5.0, None], money_text, "double") == ["1 234 568 €", "5 €", None]
+    assert one_col(spark, ["OCTOBRE 2025", "é", ""], sentence_case) == ["Octobre 2025", "é", ""]

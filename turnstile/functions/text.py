@@ -50,8 +50,9 @@ FRENCH_MONTHS = ["Janvier", "Février", "Mars", "Avril", "Mai", "Juin",
 
 
 def french_month(month) -> Column:
-    """French month name of a month number 1-12."""
-    return F.element_at(F.array(*[F.lit(m) for m in FRENCH_MONTHS]), _col(month))
+    """French month name of a month number 1-12, null for anything else."""
+    m = _col(month).cast("int")
+    return F.when(m.between(1, 12), F.try_element_at(F.array(*[F.lit(x) for x in FRENCH_MONTHS]), m))
 
 
 def sentence_case(c) -> Column:
