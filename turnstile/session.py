@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Raw files travel to the inflate step in Arrow batches; a small row count per
+    # batch bounds the memory one batch of large files can take once inflated.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
