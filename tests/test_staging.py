@@ -203,3 +203,15 @@ def test_revenue_export_csv_round_trip(spark, tmp_path):
     assert rows[0] == revenue.EXPORT_COLUMNS
     assert rows[1][:2] == ["1", "HOME - Bears\nB"] and rows[1][9] == ""
     assert rows[2][1] == 'HOME - "Les Lions", Paris' and rows[2][4] == " Arena " and rows[2][9] == "81.2"
+
+
+def test_shuffled_lookup_spreads_null_keys_and_keeps_rows(spark):
+    from turnstile.operators import lookup
+    facts = spark.createDataFrame([(None, i) for i in range(50)] + [("k", 99), ("z", 7)], "key string, v int")
+    dim = spark.createDataFrame([("k", "hit")], "key string, label string")
+    joined = lookup.lookup_join(facts, dim, "key", "left", max_rows=0)
+    rows = joined.collect()
+    assert len(rows) == 52 and joined.columns == ["key", "v", "label"]
+    assert {r["v"] for r in rows if r["label"] == "hit"} == {99}
+    broadcast = lookup.lookup_join(facts, dim, "key", "left")
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, rows))

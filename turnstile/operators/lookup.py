@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Tasks over which fact rows with a null key are spread in a shuffled join.
+NULL_KEY_SPREAD = 256
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -16,10 +18,22 @@ def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when it is proven small.
+    """Join ``facts`` to ``dim`` on key column(s) ``on``, broadcasting ``dim`` only when proven small.
 
-    Beyond the limit the join is left to the planner (sort-merge, or a runtime
-    broadcast chosen by adaptive execution from real sizes).
+    Beyond the limit the join is shuffled. Fact rows whose key is null can never
+    match, yet a plain shuffle would send them all to one task; here they carry
+    a deterministic salt (a hash of the row) so they spread over
+    ``NULL_KEY_SPREAD`` tasks. A hot non-null key is split at run time by
+    adaptive execution's skew-join handling.
     """
-    side = F.broadcast(dim) if small_enough(dim, max_rows) else dim
-    return facts.join(side, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if small_enough(dim, max_rows):
+        return facts.join(F.broadcast(dim), keys, how)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    salted = facts.withColumn(
+        "_salt", F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(NULL_KEY_SPREAD)))
+        .otherwise(F.lit(0).cast("bigint")))
+    side = dim.withColumn("_salt", F.lit(0).cast("bigint"))
+    return salted.join(side, [*keys, "_salt"], how).drop("_salt")
