@@ -82,3 +82,36 @@ def test_landing_stream_equals_batch_landing(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == expected
     landed = spark.read.parquet(f"{work}/lake").groupBy("source", "file_name", "sha256").count()
     assert landed.where("count > 1").count() == 0
+
+
+def test_latest_tickets_stream_drops_ticket_missing_from_resend(spark, tmp_path):
+    """A resent export with the same name and a greater path replaces the original whole."""
+    import datetime as dt
+    import gzip
+    import json
+
+    import pyarrow as pa
+
+    def doc(tickets):
+        # Made-up export for the test.
+        return gzip.compress(json.dumps({"orders": [{"order_id": 1, "products": [
+            {"order_product_id": 10, "is_cancelled": False,
+             "tickets": [{"ticket_id": t, "amount": 5.0, "session_id": 7} for t in tickets]}]}]}).encode())
+
+    schema = pa.schema([("source", pa.string()), ("archive", pa.string()), ("path", pa.string()),
+                        ("modified_at", pa.timestamp("us", tz="UTC")), ("content", pa.binary())])
+    folder = tmp_path / "in" / "export_files"
+    folder.mkdir(parents=True)
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    resend = pa.table({"source": ["orders"], "archive": ["/a.zip"],
+                       "path": ["export/sftp/orders/resend/ORDERS_20260101_000000_1.json.gz"],
+                       "modified_at": [now], "content": [doc([101])]}, schema=schema)
+    original = pa.table({"source": ["orders"], "archive": ["/a.zip"],
+                         "path": ["export/sftp/orders/ORDERS_20260101_000000_1.json.gz"],
+                         "modified_at": [now], "content": [doc([101, 102])]}, schema=schema)
+    pq.write_table(resend, folder / "part-000.parquet")
+    work = tmp_path / "work"
+    streams.run_latest_tickets(spark, str(tmp_path / "in"), str(work / "ck"), str(work / "t"))
+    pq.write_table(original, folder / "part-001.parquet")
+    got = streams.run_latest_tickets(spark, str(tmp_path / "in"), str(work / "ck"), str(work / "t"))
+    assert [r["ticket_id"] for r in got.collect()] == [101]

@@ -7,10 +7,14 @@ builders they call live in ``turnstile.plans`` and take DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.plans import revenue, staging
-from turnstile.sources import registry
+from turnstile.plans import audits, briefs, model, refresh, revenue, staging, standin, warehouse
+from turnstile.session import fresh_dir, work_dir
+from turnstile.sources import api, delimited, lake, registry
+from turnstile.streaming import jobs as streams
 from turnstile.tables import Tables
 
 
@@ -169,7 +173,6 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold export rows of revenue per match, chronological; also written as CSV in the work folder."""
-    from turnstile.session import fresh_dir
     rows = revenue.revenue_export(Tables(spark, data_dir).revenue_per_match)
     revenue.write_revenue_export(rows, fresh_dir(spark, "gold-export"))
     return rows
@@ -211,7 +214,6 @@ def customer_spend_across_sources(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct matches per ticket buyer."""
-    from turnstile.plans import warehouse
     return warehouse.customer_matches(Tables(spark, data_dir).fact_tickets)
 
 
@@ -242,32 +244,27 @@ def approx_ticket_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 # delimited sources, landing, HTTP snapshots, rejects
 def stage_concession_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food-and-drink CSV files split into staged text records."""
-    from turnstile.sources import delimited
     return delimited.stage_concession_csv(Tables(spark, data_dir).ingested)
 
 
 def stage_shop_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop CSV files split into staged text records."""
-    from turnstile.sources import delimited
     return delimited.stage_shop_csv(Tables(spark, data_dir).ingested)
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What idempotent landing does to each file identity against the folder's manifest."""
-    from turnstile.sources import lake
     t = Tables(spark, data_dir)
     return lake.land_raw_files(t.ingested, t.raw("lake_manifest"))
 
 
 def snapshot_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful HTTP snapshots, named by source and request time."""
-    from turnstile.sources import api
     return api.snapshot_files(Tables(spark, data_dir).raw("api_responses"))
 
 
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input that could not be used, with the stage and reason."""
-    from turnstile.plans import audits
     t = Tables(spark, data_dir)
     return audits.rejected_inputs(t.ingested, t.parsed)
 
@@ -275,33 +272,27 @@ def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # audits
 def reexported_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders exported in several files, and whether they changed."""
-    from turnstile.plans import audits
     return audits.reexported_orders(staging.flatten_orders(Tables(spark, data_dir).order_rows))
 
 
 def cancelled_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled payment attempts per order and whether they were retried."""
-    from turnstile.plans import audits
     return audits.cancelled_payment_audit(Tables(spark, data_dir).latest_payments)
 
 
 def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer keys mapped to several ticketing customer ids."""
-    from turnstile.plans import audits
     return audits.customer_id_conflicts(Tables(spark, data_dir).latest_orders)
 
 
 def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products plus charges against successful payments, per order."""
-    from turnstile.plans import audits
     t = Tables(spark, data_dir)
     return audits.order_payment_balance(t.latest_orders, t.latest_products, t.fact_charges, t.fact_payments)
 
 
 def related_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders linked by related-order references, grouped into connected chains."""
-    from turnstile.plans import audits
-    from turnstile.session import work_dir
     work_dir(spark)
     return audits.related_order_groups(Tables(spark, data_dir).latest_orders)
 
@@ -309,17 +300,11 @@ def related_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # warehouse writers
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight warehouse tables to a fresh folder of the work folder; row counts."""
-    from turnstile.plans import refresh
-    from turnstile.session import fresh_dir
     return refresh.build_warehouse(Tables(spark, data_dir), fresh_dir(spark, "warehouse"))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full daily run into a folder of the work folder kept per input folder; the mart rows."""
-    import hashlib
-
-    from turnstile.plans import refresh
-    from turnstile.session import work_dir
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return refresh.daily_refresh(spark, data_dir, f"{work_dir(spark)}/daily-{key}")
 
@@ -327,7 +312,6 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # stand-in data
 def standin_revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue mart rules over the generic supplier/line-item/event tables."""
-    from turnstile.plans import standin
     t = Tables(spark, data_dir)
     return standin.standin_revenue_per_match(t.raw("supplier"), t.raw("nation"), t.raw("lineitem"),
                                              t.raw("events"))
@@ -336,34 +320,27 @@ def standin_revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
 # revenue model
 def _training(spark: SparkSession, data_dir: str, tables: Tables | None = None):
     """The model's training rows, checkpointed: one row per match, read by many small model steps."""
-    from turnstile.plans import model
-    from turnstile.session import work_dir
     work_dir(spark)
     return model.training_rows((tables or Tables(spark, data_dir)).match_history).checkpoint()
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form design matrix of the revenue model."""
-    from turnstile.plans import model
     return model.design_matrix(_training(spark, data_dir))
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients at penalty 1.0."""
-    from turnstile.plans import model
     return model.ridge_fit(_training(spark, data_dir), 1.0)
 
 
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out error per penalty of the grid, and the chosen penalty."""
-    from turnstile.plans import model
     return model.penalty_search(_training(spark, data_dir))
 
 
 def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validate and save the model in a fresh folder of the work folder; its coefficients."""
-    from turnstile.plans import model
-    from turnstile.session import fresh_dir
     t = Tables(spark, data_dir)
     out = fresh_dir(spark, "model")
     model.save_model(_training(spark, data_dir, t), t.match_history, out)
@@ -372,26 +349,22 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested leave-one-out predictions of every training match."""
-    from turnstile.plans import model
     return model.nested_loo_predictions(_training(spark, data_dir))
 
 
 def validate_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, R² and relative MAE of the nested leave-one-out predictions."""
-    from turnstile.plans import model
     return model.validation_metrics(model.nested_loo_predictions(_training(spark, data_dir)))
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted revenue of every fixture scenario."""
-    from turnstile.plans import model
     trained = model.train(_training(spark, data_dir))
     scenarios = Tables(spark, data_dir).raw("scenarios")
     return model.score(scenarios, trained.coefficients).select("scenario_id", "predicted_revenue")
 
 
 def _forecasts(spark: SparkSession, data_dir: str):
-    from turnstile.plans import model
     t = Tables(spark, data_dir)
     rows = _training(spark, data_dir, t)
     trained = model.train(rows)
@@ -407,7 +380,6 @@ def forecast_vs_last_meeting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """French text summaries of the season KPIs and of every forecast scenario."""
-    from turnstile.plans import briefs
     t = Tables(spark, data_dir)
     kpis = revenue.revenue_kpis(t.revenue_per_match)
     first, last = revenue.DEFAULT_SEASON
@@ -419,23 +391,18 @@ def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 # streams
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """A stable folder per stream and input folder, so a rerun resumes from its checkpoint."""
-    import hashlib
-
-    from turnstile.session import work_dir
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/streams/{name}-{key}"
 
 
 def stream_latest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ticket versions kept by a resumable stream over the export files."""
-    from turnstile.streaming import jobs as streams
     base = _stream_dir(spark, "latest_tickets", data_dir)
     return streams.run_latest_tickets(spark, data_dir, f"{base}/checkpoint", f"{base}/tickets")
 
 
 def stream_concession_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running concession revenue per match kept by a resumable stream."""
-    from turnstile.streaming import jobs as streams
     base = _stream_dir(spark, "concession_revenue", data_dir)
     matches = Tables(spark, data_dir).dim_match
     return streams.run_concession_revenue(spark, data_dir, matches, f"{base}/checkpoint", f"{base}/revenue")
@@ -443,12 +410,10 @@ def stream_concession_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous, resumable landing of the export files against the folder's manifest."""
-    from turnstile.streaming import jobs as streams
     base = _stream_dir(spark, "land_exports", data_dir)
     return streams.run_land_exports(spark, data_dir, Tables(spark, data_dir).raw("lake_manifest"), base)
 
 
 def skipped_api_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTTP endpoints whose answer was not kept, with the reason (missing token, no answer, HTTP error)."""
-    from turnstile.sources import api
     return api.skipped_snapshots(Tables(spark, data_dir).raw("api_responses"))

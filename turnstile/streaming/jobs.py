@@ -41,35 +41,59 @@ def run_latest_tickets(spark: SparkSession, folder: str, checkpoint: str, table:
                        max_files: int | None = None) -> DataFrame:
     """Keep the latest version of every ticket as export files stream in.
 
-    The state holds one row per ticket (its best version so far) in Spark's
-    state store; a version from an older file never replaces a newer one,
-    whatever the arrival order. Repeated entries are harmless: the maximum of
-    a set does not change when an element repeats. Among two files with the
-    same export name, the version of the one with the greater path wins.
+    Spark's state store holds, per (ticket, export name), the version from the
+    file with the greatest path (then the lowest position), and per export name
+    the winning file itself. The current table keeps only versions from each
+    name's winning file, then the greatest name per ticket. So the result equals
+    the batch rule whatever the arrival order, including a resent file that
+    drops a ticket; repeated entries change nothing, as a maximum ignores
+    repeats.
     """
     raw = file_stream(spark, folder, "export_files", max_files)
     docs = staging.parse_documents(
         _inflated(raw).where((F.col("status") == "ok") & (F.col("source") == "orders")
                              & F.col("file_name").rlike(staging.EXPORT_NAME)))
-    with_path = docs.select("*", F.col("path").alias("_path"), F.col("archive").alias("_archive"))
-    orders = with_path.select(F.col("file_name").alias("source_file"), "_path", "_archive",
-                              F.posexplode("orders").alias("position", "o"))
-    products = orders.select("source_file", "_path", "_archive", F.col("position").cast("bigint").alias("position"),
+    files = docs.select(F.lit("file").alias("kind"), F.lit(None).cast("bigint").alias("ticket_id"),
+                        F.col("file_name").alias("source_file"), "path", "archive",
+                        F.lit(0).cast("bigint").alias("position"), F.lit(0).alias("_item"), F.lit(0).alias("_sub"),
+                        *[F.lit(None).cast(t).alias(c) for c, t in
+                          [("order_id", "bigint"), ("order_product_id", "bigint"), ("amount", "decimal(18,2)"),
+                           ("session_id", "bigint")]])
+    orders = docs.select(F.col("file_name").alias("source_file"), "path", "archive",
+                         F.posexplode("orders").alias("position", "o"))
+    products = orders.select("source_file", "path", "archive", F.col("position").cast("bigint").alias("position"),
                              F.col("o.order_id").alias("order_id"),
                              F.posexplode("o.products").alias("_item", "p"))
     tickets = products.select("*", F.col("p.order_product_id").alias("order_product_id"),
                               F.posexplode("p.tickets").alias("_sub", "t")).select(
-        "source_file", "_path", "_archive", "position", "_item", "_sub", "order_id", "order_product_id",
-        F.col("t.ticket_id").alias("ticket_id"), F.col("t.amount").alias("amount"),
-        F.col("t.session_id").alias("session_id"))
-    rank = F.struct("source_file", F.col("_path"), F.col("_archive").isNotNull(), F.col("_archive"),
+        F.lit("ticket").alias("kind"), F.col("t.ticket_id").alias("ticket_id"), "source_file", "path", "archive",
+        "position", "_item", "_sub", "order_id", "order_product_id",
+        F.col("t.amount").alias("amount"), F.col("t.session_id").alias("session_id"))
+    rank = F.struct(F.col("path"), F.col("archive").isNotNull(), F.col("archive"),
                     -F.col("position"), -F.col("_item"), -F.col("_sub"))
-    best = tickets.groupBy(F.col("ticket_id").alias("_key")).agg(
-        F.max_by(F.struct(*TICKET_COLUMNS), rank).alias("_w")).select("_w.*")
+    version = F.struct("path", "archive", "position", "_item", "_sub", "order_id", "order_product_id",
+                       "amount", "session_id")
+    best = files.unionByName(tickets).groupBy("kind", "ticket_id", "source_file") \
+        .agg(F.max_by(version, rank).alias("_v")).select("kind", "ticket_id", "source_file", "_v.*")
     query = (best.writeStream.outputMode("update").foreachBatch(batch_writer(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current(spark, table, ["ticket_id"], TICKET_COLUMNS)
+    return current_latest_tickets(spark, table)
+
+
+def current_latest_tickets(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of every ticket from the stream's upsert table."""
+    cols = ["kind", "ticket_id", "source_file", "path", "archive", "position", "_item", "_sub", "order_id",
+            "order_product_id", "amount", "session_id"]
+    state = current(spark, table, ["kind", "ticket_id", "source_file"], cols)
+    winners = state.where(F.col("kind") == "file").select(
+        "source_file", F.col("path").alias("_wpath"), F.col("archive").alias("_warchive"))
+    versions = state.where(F.col("kind") == "ticket").join(winners, "source_file") \
+        .where((F.col("path") == F.col("_wpath")) & F.col("archive").eqNullSafe(F.col("_warchive")))
+    rank = F.struct("source_file", -F.col("position"), -F.col("_item"), -F.col("_sub"))
+    return versions.groupBy("ticket_id").agg(
+        F.max_by(F.struct(*[c for c in TICKET_COLUMNS if c != "ticket_id"]), rank).alias("_w")) \
+        .select(*[F.col("ticket_id") if c == "ticket_id" else F.col(f"_w.{c}") for c in TICKET_COLUMNS])
 
 
 def run_concession_revenue(spark: SparkSession, folder: str, matches: DataFrame, checkpoint: str, table: str,
