@@ -38,13 +38,14 @@ def build_warehouse(tables: Tables, out_dir: str) -> DataFrame:
 
 
 def stage_tables(tables: Tables, out_dir: str) -> dict[str, int]:
-    """Write the ten staged tables of the order exports plus the two delimited sources."""
+    """Write the ten staged tables of the order exports, the two delimited sources and the rejects.
+
+    Flat child tables keep each element's array index (``_item``, ``_sub``)
+    next to the documented columns, so versions can be chosen again from the
+    written tables with the same tie-breaks.
+    """
     staged = {
-        "orders": staging.flatten_orders(tables.order_rows),
-        "products": staging.flatten_products(tables.order_rows),
-        "tickets": staging.flatten_tickets(tables.order_rows),
-        "charges": staging.flatten_charges(tables.order_rows),
-        "payments": staging.flatten_payments(tables.order_rows),
+        **{name: tables.staged(name) for name in ("orders", "products", "tickets", "charges", "payments")},
         **{name: tables.reference(name) for name in ("sessions", "venues", "events", "competitions", "teams")},
         "fb_transactions": delimited.stage_concession_csv(tables.ingested),
         "boutique_ventes_avoirs": delimited.stage_shop_csv(tables.ingested),
@@ -82,8 +83,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
         lake.landing_plan(tables.ingested, lake.lake_manifest(spark, lake_dir, tables.raw("lake_manifest"))),
         lake_dir, run_time))
     step("stage", lambda: stage_tables(tables, f"{out_dir}/staging"))
-    step("warehouse", lambda: build_warehouse(tables, f"{out_dir}/warehouse"))
-    step("mart", lambda: write_table(tables.revenue_per_match, f"{out_dir}/mart/revenue_per_match"))
+    tables.parsed.unpersist()
+    # From here on the plans start from the written staging tables: the lineage
+    # is cut at the staging boundary and no parsed document is kept in memory.
+    staged = Tables(spark, data_dir, staging_dir=f"{out_dir}/staging")
+    step("warehouse", lambda: build_warehouse(staged, f"{out_dir}/warehouse"))
+    step("mart", lambda: write_table(staged.revenue_per_match, f"{out_dir}/mart/revenue_per_match"))
     step("export", lambda: revenue.write_revenue_export(
         revenue.revenue_export(spark.read.parquet(f"{out_dir}/mart/revenue_per_match")), f"{out_dir}/gold/revenue_export"))
     _record(spark, log, out_dir)

@@ -160,33 +160,49 @@ def flatten_payments(orders: DataFrame, with_index: bool = False) -> DataFrame:
                        *extra)
 
 
+# Per staged table: its key and the tie-breaks after the file name (position, then element indices).
+LATEST_RULES = {
+    "orders": ("order_id", ["position"]),
+    "products": ("order_product_id", ["position", "_item"]),
+    "tickets": ("ticket_id", ["position", "_item", "_sub"]),
+    "charges": ("charge_id", ["position", "_item"]),
+    "payments": ("payment_id", ["position", "_item"]),
+}
+
+
+def keep_latest_rows(flat: DataFrame, table: str) -> DataFrame:
+    """One row per key of a staged table: greatest file name, then lowest position and index.
+
+    Each child table is versioned on its own, so a row missing from a later
+    export of its order survives.
+    """
+    key, ties = LATEST_RULES[table]
+    return keep_latest(flat, key, earliest_first=ties)
+
+
 def latest_orders(orders: DataFrame) -> DataFrame:
     """One row per order id from the greatest file name, then the lowest position."""
-    return keep_latest(flatten_orders(orders), "order_id", earliest_first=["position"])
+    return keep_latest_rows(flatten_orders(orders), "orders")
 
 
 def latest_products(orders: DataFrame) -> DataFrame:
-    """One row per order product, latest export first; each child table is versioned on its own."""
-    return keep_latest(flatten_products(orders, with_index=True), "order_product_id",
-                       earliest_first=["position", "_item"])
+    """One row per order product, latest export first."""
+    return keep_latest_rows(flatten_products(orders, with_index=True), "products")
 
 
 def latest_tickets(orders: DataFrame) -> DataFrame:
     """One row per ticket, latest export first."""
-    return keep_latest(flatten_tickets(orders, with_index=True), "ticket_id",
-                       earliest_first=["position", "_item", "_sub"])
+    return keep_latest_rows(flatten_tickets(orders, with_index=True), "tickets")
 
 
 def latest_charges(orders: DataFrame) -> DataFrame:
     """One row per delivery charge, latest export first."""
-    return keep_latest(flatten_charges(orders, with_index=True), "charge_id",
-                       earliest_first=["position", "_item"])
+    return keep_latest_rows(flatten_charges(orders, with_index=True), "charges")
 
 
 def latest_payments(orders: DataFrame) -> DataFrame:
     """One row per payment attempt, latest export first."""
-    return keep_latest(flatten_payments(orders, with_index=True), "payment_id",
-                       earliest_first=["position", "_item"])
+    return keep_latest_rows(flatten_payments(orders, with_index=True), "payments")
 
 
 def reference_table(parsed: DataFrame, name: str) -> DataFrame:

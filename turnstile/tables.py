@@ -21,11 +21,17 @@ from turnstile.sources.parquet import read_first
 
 
 class Tables:
-    """Staged, warehouse and mart tables of the raw tables in ``data_dir``."""
+    """Staged, warehouse and mart tables of the raw tables in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``staging_dir`` the staged tables are read from that folder (as the
+    daily refresh writes them) instead of being derived from the exports, so
+    the warehouse plan starts from Parquet and nothing large is cached.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, staging_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.staging_dir = staging_dir.rstrip("/") if staging_dir else None
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table of the folder (``name.parquet`` or a folder ``name/``)."""
@@ -45,27 +51,38 @@ class Tables:
     def order_rows(self) -> DataFrame:
         return staging.order_rows(self.parsed)
 
+    def staged(self, name: str) -> DataFrame:
+        """A staged flat table (orders, products, tickets, charges, payments) with element indices."""
+        if self.staging_dir:
+            return self.spark.read.parquet(f"{self.staging_dir}/{name}")
+        flatten = {"orders": staging.flatten_orders, "products": staging.flatten_products,
+                   "tickets": staging.flatten_tickets, "charges": staging.flatten_charges,
+                   "payments": staging.flatten_payments}[name]
+        return flatten(self.order_rows) if name == "orders" else flatten(self.order_rows, with_index=True)
+
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return staging.latest_orders(self.order_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return staging.keep_latest_rows(self.staged("orders"), "orders").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def latest_products(self) -> DataFrame:
-        return staging.latest_products(self.order_rows)
+        return staging.keep_latest_rows(self.staged("products"), "products")
 
     @cached_property
     def latest_tickets(self) -> DataFrame:
-        return staging.latest_tickets(self.order_rows)
+        return staging.keep_latest_rows(self.staged("tickets"), "tickets")
 
     @cached_property
     def latest_charges(self) -> DataFrame:
-        return staging.latest_charges(self.order_rows)
+        return staging.keep_latest_rows(self.staged("charges"), "charges")
 
     @cached_property
     def latest_payments(self) -> DataFrame:
-        return staging.latest_payments(self.order_rows)
+        return staging.keep_latest_rows(self.staged("payments"), "payments")
 
     def reference(self, name: str) -> DataFrame:
+        if self.staging_dir:
+            return self.spark.read.parquet(f"{self.staging_dir}/{name}")
         return staging.reference_table(self.parsed, name)
 
     # warehouse
