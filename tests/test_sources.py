@@ -60,3 +60,16 @@ def test_snapshot_name_uses_utc_time(spark):
     got = api.snapshot_files(rows).select("file_name").first()[0]
     assert got == "src_20260102_030405.xml"
     assert api.snapshot_files(rows.withColumn("status_code", F.lit(404))).count() == 0
+
+
+def test_snapshot_name_is_utc_in_any_session_zone(spark):
+    rows = spark.createDataFrame(
+        [("src", "https://h.invalid/a", None, None, True, 200, "text/plain",
+          dt.datetime(2026, 1, 2, 23, 30, 0), b"x")], api.RESPONSE_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = api.snapshot_files(rows).select("file_name").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == api.snapshot_files(rows).select("file_name").first()[0]

@@ -66,7 +66,8 @@ def skipped_snapshots(responses: DataFrame) -> DataFrame:
 
 def snapshot_files(responses: DataFrame) -> DataFrame:
     """Successful responses as raw files named ``source_yyyyMMdd_HHmmss.ext`` (UTC)."""
-    stamp = F.date_format(F.col("requested_at"), "yyyyMMdd_HHmmss")
+    # Rendered as UTC wall time whatever the session's time zone.
+    stamp = F.date_format(F.to_utc_timestamp(F.col("requested_at"), F.current_timezone()), "yyyyMMdd_HHmmss")
     return responses.where(skip_reason().isNull()).select(
         "source",
         F.concat(F.col("source"), F.lit("_"), stamp, extension()).alias("file_name"),
