@@ -31,10 +31,24 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; row count per table.
+
+    The plans are built on the calling thread first, so lazily built shared
+    inputs are created once; only the writes run concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_warehouse(tables: Tables, out_dir: str) -> DataFrame:
     """Write the eight warehouse tables and return each one's row count."""
-    counts = [(name, write_table(getattr(tables, name), f"{out_dir}/{name}")) for name in WAREHOUSE_TABLES]
-    return tables.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = write_tables({name: getattr(tables, name) for name in WAREHOUSE_TABLES}, out_dir)
+    return tables.spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_TABLES],
+                                        "table_name string, row_count bigint")
 
 
 def stage_tables(tables: Tables, out_dir: str) -> dict[str, int]:
@@ -51,7 +65,7 @@ def stage_tables(tables: Tables, out_dir: str) -> dict[str, int]:
         "boutique_ventes_avoirs": delimited.stage_shop_csv(tables.ingested),
         "rejected_exports": staging.rejected_documents(tables.parsed),
     }
-    return {name: write_table(df, f"{out_dir}/{name}") for name, df in staged.items()}
+    return write_tables(staged, out_dir)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,

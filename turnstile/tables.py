@@ -33,6 +33,14 @@ class Tables:
         self.data_dir = data_dir.rstrip("/")
         self.staging_dir = staging_dir.rstrip("/") if staging_dir else None
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table read several times, unless it comes from written staging tables.
+
+        Tables over written staging are re-read from Parquet instead: cheap, and
+        never stale when a later run overwrites the staging folder.
+        """
+        return df if self.staging_dir else df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def raw(self, name: str) -> DataFrame:
         """A raw input table of the folder (``name.parquet`` or a folder ``name/``)."""
         return read_first(self.spark, name, self.data_dir)
@@ -44,6 +52,7 @@ class Tables:
 
     @cached_property
     def parsed(self) -> DataFrame:
+        # Always kept: every staged table of one run is derived from these parsed documents.
         return staging.parse_documents(staging.order_documents(self.ingested)) \
             .persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -62,7 +71,7 @@ class Tables:
 
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return staging.keep_latest_rows(self.staged("orders"), "orders").persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(staging.keep_latest_rows(self.staged("orders"), "orders"))
 
     @cached_property
     def latest_products(self) -> DataFrame:
@@ -88,8 +97,8 @@ class Tables:
     # warehouse
     @cached_property
     def dim_match(self) -> DataFrame:
-        return warehouse.dim_match(self.reference("sessions"), self.reference("venues"),
-                                   self.reference("competitions")).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(warehouse.dim_match(self.reference("sessions"), self.reference("venues"),
+                                              self.reference("competitions")))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -101,8 +110,7 @@ class Tables:
 
     @cached_property
     def fact_tickets(self) -> DataFrame:
-        return warehouse.fact_tickets(self.latest_tickets, self.latest_products, self.latest_orders) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(warehouse.fact_tickets(self.latest_tickets, self.latest_products, self.latest_orders))
 
     @cached_property
     def fact_concessions(self) -> DataFrame:
@@ -124,8 +132,7 @@ class Tables:
     @cached_property
     def revenue_per_match(self) -> DataFrame:
         # One row per match: small whatever the data size, and read by most reports.
-        return revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions))
 
     @cached_property
     def match_history(self) -> DataFrame:
