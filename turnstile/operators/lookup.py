@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension, in rows, that is shipped whole to every task. The lookups
+# broadcast here are narrow (a key and one to three short columns), so this
+# bounds a broadcast to about ten megabytes.
+BROADCAST_ROW_LIMIT = 250_000
 # Tasks over which fact rows with a null key are spread in a shuffled join.
 NULL_KEY_SPREAD = 256
 
