@@ -226,7 +226,7 @@ def customer_spend(customers: DataFrame, tickets: DataFrame, concessions: DataFr
 def concession_date_mapping(concessions: DataFrame, matches: DataFrame) -> DataFrame:
     """Per concession date: transactions, amount, sessions sharing the date and the receiving match."""
     per_date = concessions.where(F.col("match_date").isNotNull()).groupBy("match_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("transactions"), _money_sum("amount").alias("amount"))
+        F.count(F.lit(1)).cast("bigint").alias("transactions"), F.sum("amount").cast(MONEY).alias("amount"))
     sessions = matches.where(F.col("match_date").isNotNull()).groupBy("match_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"), F.min("session_id").alias("_only"))
     return per_date.join(sessions, "match_date", "left").select(
