@@ -389,10 +389,15 @@ def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # streams
+# Layout version of each stream's state; a new layout gets a new checkpoint folder,
+# since a checkpoint cannot be resumed by a query with a different state schema.
+STREAM_LAYOUT = {"latest_tickets": 2, "concession_revenue": 1, "land_exports": 1}
+
+
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A stable folder per stream and input folder, so a rerun resumes from its checkpoint."""
+    """A stable folder per stream, state layout and input folder, so a rerun resumes from its checkpoint."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{name}-{key}"
+    return f"{work_dir(spark)}/streams/{name}-v{STREAM_LAYOUT[name]}-{key}"
 
 
 def stream_latest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
