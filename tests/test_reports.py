@@ -195,3 +195,77 @@ def test_month_and_domain_reports(spark, folder):
     assert dom["opponents"] == sorted({m["name"].split(" - ")[-1] for m in mart if m["name"] is not None})
     assert dom["max_total_revenue"] == max(m["total_revenue"] for m in mart)
     assert not math.isnan(float(dom["max_total_revenue"]))
+
+
+def _shop_total(text):
+    import re
+    if text is None:
+        return None
+    t = text.replace(",", ".")
+    if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*", t):
+        return None
+    return Decimal(t.strip()).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+
+
+def _shop_date(text):
+    import datetime as dt
+    import re
+    if text is None:
+        return None
+    for rx, fmt in ((r"\d{2}/\d{2}/\d{4}", "%d/%m/%Y"), (r"\d{2}-\d{2}-\d{4}", "%d-%m-%Y"),
+                    (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d")):
+        if re.fullmatch(rx, text):
+            try:
+                return dt.datetime.strptime(text, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fact_shop_and_customers(spark, folder):
+    import pyarrow.parquet as pq
+    tickets = _rows(jobs.fact_tickets(spark, folder))
+    sessions = defaultdict(set)
+    for t in tickets:
+        if t["ext_id"] is not None and t["session_id"] is not None:
+            sessions[t["ext_id"]].add(t["session_id"])
+    shop_raw = pq.read_table(f"{folder}/shop_rows.parquet").to_pylist()
+    expected = []
+    for r in shop_raw:
+        ext = None if r["vente_client"] == "" else r["vente_client"]
+        s = sessions.get(ext, set()) if ext is not None else set()
+        expected.append((r["ligne_ligne"], ext, next(iter(s)) if len(s) == 1 else None,
+                         _shop_total(r["ligne_total"]), _shop_date(r["vente_date"])))
+    got = [(r["line_id"], r["ext_id"], r["session_id"], r["total"], r["sale_date"])
+           for r in _rows(jobs.fact_shop(spark, folder))]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+    orders = _rows(jobs.latest_orders(spark, folder))
+    stands = pq.read_table(f"{folder}/concession_rows.parquet").to_pylist()
+    keys = {}
+    for o in orders:
+        if o["ext_id"]:
+            cur = keys.get(o["ext_id"])
+            cid = o["customer_id"]
+            keys[o["ext_id"]] = cid if cur is None else (cur if cid is None else min(cur, cid))
+    for e in [r["ext_id"] for r in stands] + [r["vente_client"] for r in shop_raw]:
+        if e:
+            keys.setdefault(e, None)
+    got = {r["ext_id"]: r["customer_id"] for r in _rows(jobs.dim_customer(spark, folder))}
+    assert got == keys
+
+    spend = {r["ext_id"]: r for r in _rows(jobs.customer_spend_across_sources(spark, folder))}
+    assert set(spend) == set(keys)
+    zero = Decimal("0.00")
+    tick = defaultdict(lambda: zero)
+    for t in tickets:
+        if t["ext_id"] is not None and t["amount"] is not None:
+            tick[t["ext_id"]] += t["amount"]
+    shop_sum = defaultdict(lambda: zero)
+    for line in _rows(jobs.fact_shop(spark, folder)):
+        if line["ext_id"] is not None and line["total"] is not None:
+            shop_sum[line["ext_id"]] += line["total"]
+    for e, r in spend.items():
+        assert r["ticket_amount"] == tick[e] and r["shop_total"] == shop_sum[e]
+        assert r["total_spend"] == r["ticket_amount"] + r["concession_amount"] + r["shop_total"]
