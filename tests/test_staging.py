@@ -182,8 +182,9 @@ def test_related_order_groups_match_union_find(spark):
 
 
 def test_revenue_export_csv_round_trip(spark, tmp_path):
+    # Made-up mart rows for the test: a name with quotes and a comma, one with a newline.
     mart = spark.createDataFrame(
-        [(2, 'HOME - "Les Lions", Paris', dt.date(2025, 10, 8), "Coupe", " Arena ", Decimal("10.00"),
+        [(2, 'HOME - "Les Lions", Villebois', dt.date(2025, 10, 8), "Coupe", " Arena ", Decimal("10.00"),
           Decimal("1.50"), Decimal("11.50"), 3, 81.25),
          (1, "HOME - Bears\nB", dt.date(2025, 10, 4), None, None, Decimal("0.00"), Decimal("0.00"),
           Decimal("0.00"), 0, None)],
@@ -202,7 +203,7 @@ def test_revenue_export_csv_round_trip(spark, tmp_path):
     rows = list(csv.reader(open(files[0], encoding="utf-8-sig", newline="")))
     assert rows[0] == revenue.EXPORT_COLUMNS
     assert rows[1][:2] == ["1", "HOME - Bears\nB"] and rows[1][9] == ""
-    assert rows[2][1] == 'HOME - "Les Lions", Paris' and rows[2][4] == " Arena " and rows[2][9] == "81.2"
+    assert rows[2][1] == 'HOME - "Les Lions", Villebois' and rows[2][4] == " Arena " and rows[2][9] == "81.2"
 
 
 def test_shuffled_lookup_spreads_null_keys_and_keeps_rows(spark):
