@@ -136,7 +136,8 @@ def run_land_exports(spark: SparkSession, folder: str, manifest: DataFrame, work
     def land(batch: DataFrame, batch_id: int) -> None:
         from turnstile.session import path_exists
         session = batch.sparkSession
-        ok = _inflated(batch).where(F.col("status") == "ok").withColumn("sha256", F.sha2("content", 256))
+        # Kept for the batch: read for the winners and again for the content to land.
+        ok = _inflated(batch).where(F.col("status") == "ok").withColumn("sha256", F.sha2("content", 256)).persist()
         rank = F.struct(F.col("path"), F.col("archive").isNotNull(), F.col("archive"))
         fresh = ok.groupBy("source", "file_name").agg(
             F.max_by(F.struct("archive", "path", "sha256"), rank).alias("_w")) \
@@ -164,6 +165,7 @@ def run_land_exports(spark: SparkSession, folder: str, manifest: DataFrame, work
             .select("source", "file_name", "archive", "path", "sha256", "content")
         lake.append_versions(to_land.withColumn("change", F.lit("new")), lake_path, stamp)
         changed.unpersist()
+        ok.unpersist()
 
     query = (raw.writeStream.foreachBatch(land).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
