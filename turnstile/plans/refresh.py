@@ -72,12 +72,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
                   run_time: dt.datetime | None = None) -> DataFrame:
     """Run every step in order and return the revenue mart as written.
 
-    Writes ``lake/`` (append-only; its manifest is the given one plus what it
-    holds), ``staging/``, ``warehouse/``, ``mart/`` and
+    Writes ``raw_files/`` (inflated entries with their status) and
+    ``rejects/``, ``lake/`` (append-only; its manifest is the given one plus
+    what it holds), ``staging/``, ``warehouse/``, ``mart/``, ``gold/`` and
     appends one row per step to ``runs/`` (step, status, seconds, error).
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tables = Tables(spark, data_dir)
     log = []
 
     def step(name, fn):
@@ -91,8 +91,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
         log.append((name, "ok", time.time() - start, None, run_time))
 
     lake_dir = f"{out_dir}/lake"
-    step("ingest", lambda: tables.ingested.where(F.col("status") == "rejected")
-         .write.mode("overwrite").parquet(f"{out_dir}/rejects/ingest"))
+    raw_dir = f"{out_dir}/raw_files"
+    # Every selected entry is inflated once and written with its status; the
+    # later steps read that table (rejects included), which also cuts the lineage.
+    def ingest():
+        write_table(Tables(spark, data_dir).ingested, raw_dir)
+        spark.read.parquet(raw_dir).where(F.col("status") == "rejected").drop("content") \
+            .write.mode("overwrite").parquet(f"{out_dir}/rejects/ingest")
+
+    step("ingest", ingest)
+    tables = Tables(spark, data_dir, ingested_dir=raw_dir)
     step("land", lambda: lake.append_versions(
         lake.landing_plan(tables.ingested, lake.lake_manifest(spark, lake_dir, tables.raw("lake_manifest"))),
         lake_dir, run_time))

@@ -25,13 +25,17 @@ class Tables:
 
     With ``staging_dir`` the staged tables are read from that folder (as the
     daily refresh writes them) instead of being derived from the exports, so
-    the warehouse plan starts from Parquet and nothing large is cached.
+    the warehouse plan starts from Parquet and nothing large is cached; with
+    ``ingested_dir`` the ingested raw files are read from a written table
+    instead of being inflated again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, staging_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, staging_dir: str | None = None,
+                 ingested_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.staging_dir = staging_dir.rstrip("/") if staging_dir else None
+        self.ingested_dir = ingested_dir.rstrip("/") if ingested_dir else None
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Persist a table read several times, unless it comes from written staging tables.
@@ -48,6 +52,8 @@ class Tables:
     # ingest and staging
     @cached_property
     def ingested(self) -> DataFrame:
+        if self.ingested_dir:
+            return self.spark.read.parquet(self.ingested_dir)
         return registry.ingest_raw_files(self.raw("export_files"))
 
     @cached_property
