@@ -216,3 +216,15 @@ def test_shuffled_lookup_spreads_null_keys_and_keeps_rows(spark):
     assert {r["v"] for r in rows if r["label"] == "hit"} == {99}
     broadcast = lookup.lookup_join(facts, dim, "key", "left")
     assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, rows))
+
+
+def test_wrong_typed_value_keeps_document_ok(spark):
+    # Made-up export for the test: valid JSON whose order id is text, and a list of two orders.
+    text = '{"orders": [{"order_id": "not-a-number", "products": []}, {"order_id": 7}], "included": {}}'
+    raw = spark.createDataFrame([("orders", None, "/landing/drop/orders/ORDERS_20250101.json", T0, text.encode())],
+                                "source string, archive string, path string, modified_at timestamp, content binary")
+    parsed = staging.parse_documents(staging.order_documents(registry.ingest_raw_files(raw, partitions=1)))
+    row = staging.export_status(parsed).first()
+    assert (row["status"], row["orders"]) == ("ok", 2)
+    ids = [r["order_id"] for r in staging.flatten_orders(staging.order_rows(parsed)).collect()]
+    assert sorted(ids, key=lambda v: (v is not None, v)) == [None, 7]

@@ -43,8 +43,13 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         F.expr("is_valid_utf8(cast(content as string))").alias("_utf8"),
         parsed.alias("_doc"),
     )
+    # The reader flags a document it could not fully read. That is either broken
+    # JSON or valid JSON with a value of another type than the schema's (read as
+    # null); only the second is still one JSON object, checked by a second parse
+    # that runs for flagged documents only.
+    valid_object = F.expr("try_parse_json(_text) is not null") & F.col("_text").rlike(r"^[ \t\r\n]*\{")
     is_ok = (F.col("_utf8") & F.col("_doc").isNotNull()
-             & F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNull())
+             & (F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNull() | valid_object))
     step2 = step1.select(
         "*",
         is_ok.alias("_ok"),
