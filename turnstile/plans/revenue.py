@@ -169,9 +169,10 @@ def revenue_by_month(mart: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def known_match(facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Facts whose session is one of the match dimension's."""
-    return facts.join(matches.select("session_id").where(F.col("session_id").isNotNull()),
-                      "session_id", "left_semi")
+    """Facts whose session is one of the match dimension's (a size-checked broadcast semi join)."""
+    from turnstile.operators import lookup_join
+    sessions = matches.select("session_id").where(F.col("session_id").isNotNull()).distinct()
+    return lookup_join(facts, sessions, "session_id", "left_semi")
 
 
 def concession_family_mix(concessions: DataFrame, matches: DataFrame) -> DataFrame:
