@@ -130,3 +130,15 @@ SELECT source, source || '_' || strftime(timezone('UTC', requested_at), '%Y%m%d_
        requested_at, body AS content
 FROM named
 """
+
+
+# The skipped-endpoint report in plain SQL (DuckDB dialect), over the responses table.
+SKIPPED_ENDPOINTS_SQL = """
+SELECT source, url, requested_at, reason FROM (
+  SELECT source, url, requested_at,
+         CASE WHEN auth_env_var IS NOT NULL AND NOT COALESCE(token_set, FALSE) THEN 'missing_token'
+              WHEN status_code IS NULL OR body IS NULL THEN 'no_answer'
+              WHEN NOT (status_code BETWEEN 200 AND 399) THEN 'http_error' END AS reason
+  FROM api_responses
+) WHERE reason IS NOT NULL
+"""
