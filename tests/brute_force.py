@@ -7,9 +7,7 @@ with dictionaries and loops; it shares no code with the library.
 from __future__ import annotations
 
 import datetime as dt
-import fnmatch
 import gzip
-import hashlib
 import json
 import re
 import zlib
@@ -277,11 +275,3 @@ def revenue_per_match(folder):
         out[sid] = dict(m, ticket_revenue=tr, concession_revenue=cr, total_revenue=tr + cr, tickets_sold=sold,
                         fill_rate_pct=None if not cap else sold / cap * 100.0)
     return out
-
-
-def digest(content: bytes) -> str:
-    return hashlib.sha256(content).hexdigest()
-
-
-def fnmatch_any(name, pattern):
-    return fnmatch.fnmatchcase(name, pattern)

@@ -1,6 +1,7 @@
-"""Reusable DataFrame operators: latest-version selection, size-checked broadcast, connected groups."""
+"""Reusable DataFrame operators: latest-version selection, size-checked lookups, connected groups."""
 
+from turnstile.operators.components import connected_groups
 from turnstile.operators.latest import keep_latest
-from turnstile.operators.lookup import small_enough, lookup_join
+from turnstile.operators.lookup import lookup_join, small_enough
 
-__all__ = ["keep_latest", "small_enough", "lookup_join"]
+__all__ = ["connected_groups", "keep_latest", "lookup_join", "small_enough"]

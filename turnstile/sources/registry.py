@@ -112,6 +112,24 @@ def _make_gunzip():
 gunzip = _make_gunzip()
 
 
+def select_entries(raw: DataFrame, registry=DEFAULT_REGISTRY) -> DataFrame:
+    """Raw entries that the registry selects, with their file name (base name, ``.gz`` dropped)."""
+    return raw.where(registry_filter(registry)).withColumn("file_name", base_name(strip_gz(F.col("path"))))
+
+
+def inflate(entries: DataFrame) -> DataFrame:
+    """``source, archive, path, file_name, content, status``: gzip entries inflated, failures rejected."""
+    is_gz = F.lower(F.col("path")).endswith(".gz")
+    return (
+        entries.withColumn("_inflated", gunzip(F.when(is_gz, F.col("content"))))
+        .select(
+            "source", "archive", "path", "file_name",
+            F.when(is_gz, F.col("_inflated.data")).otherwise(F.col("content")).alias("content"),
+            F.when(is_gz & ~F.col("_inflated.ok"), F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
+        )
+    )
+
+
 def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY,
                      partitions: int | None = None) -> DataFrame:
     """One row per distinct selected raw entry: file name, inflated content, status.
@@ -125,21 +143,12 @@ def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY,
     spark = raw.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     picked = (
-        raw.where(registry_filter(registry))
-        .withColumn("file_name", base_name(strip_gz(F.col("path"))))
+        select_entries(raw, registry)
         .withColumn("_digest", F.sha2(F.col("content"), 256))
         .repartition(n, "source", "file_name")
         .dropDuplicates(["source", "file_name", "archive", "path", "modified_at", "_digest"])
     )
-    is_gz = F.lower(F.col("path")).endswith(".gz")
-    return (
-        picked.withColumn("_inflated", gunzip(F.when(is_gz, F.col("content"))))
-        .select(
-            "source", "archive", "path", "file_name",
-            F.when(is_gz, F.col("_inflated.data")).otherwise(F.col("content")).alias("content"),
-            F.when(is_gz & ~F.col("_inflated.ok"), F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
-        )
-    )
+    return inflate(picked)
 
 
 def ingest_summary(ingested: DataFrame) -> DataFrame:

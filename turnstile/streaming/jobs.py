@@ -13,28 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions import base_name, lenient_iso_date, strip_gz
+from turnstile.functions import lenient_iso_date
 from turnstile.operators import small_enough
 from turnstile.plans import staging
 from turnstile.plans.warehouse import unique_match_by_date
 from turnstile.sources import lake
-from turnstile.sources.registry import DEFAULT_REGISTRY, gunzip, registry_filter
+from turnstile.sources.registry import DEFAULT_REGISTRY, inflate, select_entries
 from turnstile.streaming.upsert import batch_writer, current, file_stream
 
 TICKET_COLUMNS = ["source_file", "position", "order_id", "order_product_id", "ticket_id", "amount", "session_id"]
 
 
 def _inflated(raw: DataFrame, registry=DEFAULT_REGISTRY) -> DataFrame:
-    """Selected raw entries with file name and inflated content (no repeat removal: see callers)."""
-    is_gz = F.lower(F.col("path")).endswith(".gz")
-    return (
-        raw.where(registry_filter(registry))
-        .withColumn("file_name", base_name(strip_gz(F.col("path"))))
-        .withColumn("_inflated", gunzip(F.when(is_gz, F.col("content"))))
-        .select("source", "archive", "path", "file_name",
-                F.when(is_gz, F.col("_inflated.data")).otherwise(F.col("content")).alias("content"),
-                F.when(is_gz & ~F.col("_inflated.ok"), F.lit("rejected")).otherwise(F.lit("ok")).alias("status"))
-    )
+    """Selected raw entries, inflated; repeats are kept (harmless for the maxima the streams keep)."""
+    return inflate(select_entries(raw, registry))
 
 
 def run_latest_tickets(spark: SparkSession, folder: str, checkpoint: str, table: str,
