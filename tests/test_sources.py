@@ -73,3 +73,15 @@ def test_snapshot_name_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == api.snapshot_files(rows).select("file_name").first()[0]
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+    from pathlib import Path
+
+    from turnstile.__main__ import available_jobs, main
+    assert {"revenue_per_match", "daily_refresh", "stream_latest_tickets"} <= set(available_jobs())
+    small = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    out = str(tmp_path / "mart")
+    assert main(["revenue_per_match", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("session_id").distinct().count() > 0
