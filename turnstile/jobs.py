@@ -288,7 +288,8 @@ def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products plus charges against successful payments, per order."""
     t = Tables(spark, data_dir)
-    return audits.order_payment_balance(t.latest_orders, t.latest_products, t.fact_charges, t.fact_payments)
+    products = t.latest_columns("products", ["order_id", "amount_inc_tax", "is_cancelled"])
+    return audits.order_payment_balance(t.order_heads, products, t.fact_charges, t.fact_payments)
 
 
 def related_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

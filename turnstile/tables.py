@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from turnstile.operators import keep_latest
 from turnstile.plans import revenue, staging, warehouse
 from turnstile.sources import registry
 from turnstile.sources.parquet import read_first
@@ -95,6 +96,18 @@ class Tables:
     def latest_payments(self) -> DataFrame:
         return staging.keep_latest_rows(self.staged("payments"), "payments")
 
+    def latest_columns(self, table: str, columns: list[str]) -> DataFrame:
+        """Latest version per key of a staged table, carrying only ``columns`` through the shuffle."""
+        key, ties = staging.LATEST_RULES[table]
+        needed = list(dict.fromkeys([key, *columns, "source_file", *ties]))
+        return keep_latest(self.staged(table).select(*needed), key, earliest_first=ties,
+                           keep=list(dict.fromkeys([key, *columns])))
+
+    @cached_property
+    def order_heads(self) -> DataFrame:
+        """Latest orders reduced to what the facts and the customer dimension read."""
+        return self._keep(self.latest_columns("orders", ["ext_id", "customer_id", "creation_date"]))
+
     def reference(self, name: str) -> DataFrame:
         if self.staging_dir:
             return self.spark.read.parquet(f"{self.staging_dir}/{name}")
@@ -108,7 +121,7 @@ class Tables:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.latest_orders, self.raw("concession_rows"), self.raw("shop_rows"))
+        return warehouse.dim_customer(self.order_heads, self.raw("concession_rows"), self.raw("shop_rows"))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -116,7 +129,10 @@ class Tables:
 
     @cached_property
     def fact_tickets(self) -> DataFrame:
-        return self._keep(warehouse.fact_tickets(self.latest_tickets, self.latest_products, self.latest_orders))
+        tickets = self.latest_columns("tickets", ["order_id", "order_product_id", "session_id", "category_id",
+                                                  "amount", "creation_date"])
+        products = self.latest_columns("products", ["is_cancelled"])
+        return self._keep(warehouse.fact_tickets(tickets, products, self.order_heads))
 
     @cached_property
     def fact_concessions(self) -> DataFrame:
@@ -128,11 +144,11 @@ class Tables:
 
     @cached_property
     def fact_charges(self) -> DataFrame:
-        return warehouse.fact_charges(self.latest_charges, self.latest_orders)
+        return warehouse.fact_charges(self.latest_charges, self.order_heads)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return warehouse.fact_payments(self.latest_payments, self.latest_orders)
+        return warehouse.fact_payments(self.latest_payments, self.order_heads)
 
     # marts
     @cached_property
