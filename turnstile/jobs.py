@@ -390,6 +390,8 @@ def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # streams
+# Files taken per micro-batch, so a backlog is worked through in bounded batches.
+STREAM_FILES_PER_BATCH = 64
 # Layout version of each stream's state; a new layout gets a new checkpoint folder,
 # since a checkpoint cannot be resumed by a query with a different state schema.
 STREAM_LAYOUT = {"latest_tickets": 2, "concession_revenue": 1, "land_exports": 1}
@@ -404,20 +406,23 @@ def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 def stream_latest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ticket versions kept by a resumable stream over the export files."""
     base = _stream_dir(spark, "latest_tickets", data_dir)
-    return streams.run_latest_tickets(spark, data_dir, f"{base}/checkpoint", f"{base}/tickets")
+    return streams.run_latest_tickets(spark, data_dir, f"{base}/checkpoint", f"{base}/tickets",
+                                      max_files=STREAM_FILES_PER_BATCH)
 
 
 def stream_concession_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running concession revenue per match kept by a resumable stream."""
     base = _stream_dir(spark, "concession_revenue", data_dir)
     matches = Tables(spark, data_dir).dim_match
-    return streams.run_concession_revenue(spark, data_dir, matches, f"{base}/checkpoint", f"{base}/revenue")
+    return streams.run_concession_revenue(spark, data_dir, matches, f"{base}/checkpoint", f"{base}/revenue",
+                                          max_files=STREAM_FILES_PER_BATCH)
 
 
 def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous, resumable landing of the export files against the folder's manifest."""
     base = _stream_dir(spark, "land_exports", data_dir)
-    return streams.run_land_exports(spark, data_dir, Tables(spark, data_dir).raw("lake_manifest"), base)
+    return streams.run_land_exports(spark, data_dir, Tables(spark, data_dir).raw("lake_manifest"), base,
+                                    max_files=STREAM_FILES_PER_BATCH)
 
 
 def skipped_api_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
