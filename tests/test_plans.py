@@ -42,3 +42,16 @@ def test_shop_scan_reads_only_needed_columns(spark):
     assert scans
     for line in scans:
         assert "ligne_designation" not in line.split("ReadSchema:")[1]
+
+
+def test_no_job_plans_a_cross_or_nested_loop_join(spark):
+    from turnstile.__main__ import available_jobs
+    skip = {"daily_refresh", "build_warehouse", "train_revenue_model", "revenue_export", "dim_date"}
+    bad = []
+    for name, fn in sorted(available_jobs().items()):
+        if name.startswith("stream_") or name in skip:
+            continue
+        plan = fn(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+        if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+            bad.append(name)
+    assert bad == []
