@@ -73,3 +73,14 @@ def test_french_month_and_money_text(spark):
         ["Janvier", "Août", "Décembre", None, None, None]
     assert one_col(spark, [1234567.6, 5.0, None], money_text, "double") == ["1 234 568 €", "5 €", None]
     assert one_col(spark, ["OCTOBRE 2025", "é", ""], sentence_case) == ["Octobre 2025", "é", ""]
+
+
+def test_sorted_labels_by_code_point_and_french_order(spark):
+    from turnstile.plans.revenue import sorted_labels
+    # Made-up opponent names for the test.
+    df = spark.createDataFrame([("Zèbre",), ("éclair",), ("Étoile",), ("ananas",), (None,), ("Eclat",), ("ananas",)],
+                               "opponent string")
+    plain = [r["label"] for r in sorted_labels(df, "opponent").orderBy("rank").collect()]
+    assert plain == sorted({"Zèbre", "éclair", "Étoile", "ananas", "Eclat"})
+    french = [r["label"] for r in sorted_labels(df, "opponent", "fr").orderBy("rank").collect()]
+    assert french == ["ananas", "éclair", "Eclat", "Étoile", "Zèbre"]

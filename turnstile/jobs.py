@@ -428,3 +428,8 @@ def stream_land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_api_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTTP endpoints whose answer was not kept, with the reason (missing token, no answer, HTTP error)."""
     return api.skipped_snapshots(Tables(spark, data_dir).raw("api_responses"))
+
+
+def opponent_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponents met, in French alphabetical order with their rank, as a selection list shows them."""
+    return revenue.sorted_labels(Tables(spark, data_dir).match_history, "opponent", "fr")

@@ -277,3 +277,16 @@ def write_revenue_export(export: DataFrame, path: str) -> None:
     """
     from turnstile.sources.delimited import write_csv
     write_csv(export, path, EXPORT_COLUMNS, bom=True, single_file=True)
+
+
+def sorted_labels(df: DataFrame, column: str, collation: str | None = None) -> DataFrame:
+    """Distinct non-null values of ``column`` with their rank, by code point or by a locale collation.
+
+    ``collation`` names a Spark collation such as ``"fr"`` (French alphabetical
+    order: accents and case after the base letter); the rank is a window over
+    the distinct labels, which are bounded by the dimension they come from.
+    """
+    labels = df.where(F.col(column).isNotNull()).select(F.col(column).alias("label")).distinct()
+    key = F.collate(F.col("label"), collation) if collation else F.col("label")
+    order = Window.orderBy(key, F.col("label"))
+    return labels.select("label", F.row_number().over(order).cast("bigint").alias("rank"))
