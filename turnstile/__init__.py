@@ -5,4 +5,4 @@ and versioned into a star schema; revenue per match, audits, KPIs and a ridge
 revenue forecast are computed on top of it. Every step is a lazy DataFrame plan.
 """
 
-__all__ = ["session"]
+__version__ = "0.1.0"

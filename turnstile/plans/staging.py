@@ -216,7 +216,7 @@ def reference_table(parsed: DataFrame, name: str) -> DataFrame:
     Rows come from ``ok`` documents only. The greatest file name wins whole;
     within one file the first occurrence wins.
     """
-    fields = schemas.field_names(schemas.REFERENCE_LISTS[name])
+    fields = parsed.schema["included"].dataType[name].dataType.elementType.fieldNames()
     rows = parsed.where(F.col("status") == "ok").select(
         F.col("file_name").alias("source_file"),
         F.posexplode(F.col(f"included.{name}")).alias("_idx", "r"),

@@ -48,18 +48,3 @@ ORDERS_ARRAY = f"array<{ORDER}>"
 CORRUPT_FIELD = "_corrupt_record"
 DOCUMENT = f"struct<orders:{ORDERS_ARRAY},included:{INCLUDED},{CORRUPT_FIELD}:string>"
 
-
-def field_names(struct_ddl: str) -> list[str]:
-    """Top-level field names of a ``struct<...>`` DDL string."""
-    body = struct_ddl[len("struct<"):-1]
-    names, depth, start = [], 0, 0
-    for i, ch in enumerate(body):
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            names.append(body[start:i].split(":", 1)[0])
-            start = i + 1
-    names.append(body[start:].split(":", 1)[0])
-    return names
