@@ -9,12 +9,12 @@ linked sets share a shingle in the first fifth, their prefix. So:
    only decides the order; a collision there costs time, never a link.
 2. Collapse documents with equal prefixes and size into one group. Each group
    lists its prefix shingles once, and only shingles that several sets share count.
-3. In the list of each shingle, compare every group with one leader. That takes
-   as many comparisons as there are entries, also among thousands of copies,
-   and joins nearly everything that belongs together.
+3. Let every group meet one leader in a few of its lists, and compare the two.
+   That takes a fixed number of comparisons for each group, also among thousands
+   of near copies, and joins nearly everything that belongs together.
 4. What is left are sets in the same list that are not yet connected. Their
-   groups are paired, filtered by size and by position in the prefix, expanded
-   to their members and compared. So no link between two components is missed.
+   groups are paired, filtered by size, by position in the prefix and by
+   how their shingles spread, expanded to their members and compared. So no link between two components is missed.
 
 Comparisons use the whole sets, which are computed again for the sets concerned.
 
@@ -43,6 +43,10 @@ WORDS = 5
 TABLE_BITS, PIECES = 22, 256
 # Size of the filter that says whose sets are computed again.
 FILTER_BITS = 26
+# Places over which each set is counted, to rule out pairs without their sets.
+SPREAD = 64
+# Lists in which each group meets a leader.
+MEETINGS = 12
 # Partners of one set that are compared in one task.
 PARTNERS_AT_ONCE = 2_000
 TEXTS_AT_ONCE = 1_000
@@ -64,6 +68,11 @@ def overlap_needed(a, b):
     return (a + b) * 4 / 9
 
 
+def most_shared(a: Column, b: Column) -> Column:
+    """Most shingles that two sets can share, from how each set spreads over ``SPREAD`` hashed places."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+
+
 def sizes_fit(a: Column, b: Column) -> Column:
     return F.least(a, b) * 5 >= F.greatest(a, b) * 4
 
@@ -97,7 +106,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """``doc_id, size, set_key, prefix_key, prefix`` of every document; the keys are digests."""
+    """``doc_id, size, set_key, prefix_key, prefix, spread`` of every document; the keys are digests."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):
             prefixes = []
@@ -109,11 +118,13 @@ def describe_sets(docs: DataFrame, frequencies: Broadcast) -> DataFrame:
                 pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([xxhash.xxh3_128_digest(p.tobytes()) for p in prefixes], pa.binary()),
-                pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64()))],
-                ["doc_id", "size", "set_key", "prefix_key", "prefix"])
+                pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
+                pa.array([np.bincount((s % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD).astype(np.int32)
+                          for s in sets], pa.list_(pa.int32()))],
+                ["doc_id", "size", "set_key", "prefix_key", "prefix", "spread"])
 
-    return map_batches(_texts(docs), describe,
-                       "doc_id bigint, size int, set_key binary, prefix_key binary, prefix array<bigint>")
+    return map_batches(_texts(docs), describe, "doc_id bigint, size int, set_key binary, prefix_key binary, "
+                                               "prefix array<bigint>, spread array<int>")
 
 
 def load_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,7 +193,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     described = stored(describe_sets(docs, frequencies), "shingle-prefixes")
     some = described.where("size > 0")
 
-    sets = stored(some.groupBy("set_key", "size", "prefix_key").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored(some.groupBy("set_key", "size", "prefix_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread"))
                   .withColumn("set_no", F.monotonically_increasing_id()), "distinct-sets")
     groups = stored(sets.groupBy("prefix_key", "size").agg(
         F.min("set_no").alias("group_no"), F.count(F.lit(1)).alias("n_sets")), "prefix-groups")
@@ -196,11 +208,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select(F.col("set_no").alias("group_no"), "n_sets", "size", F.posexplode("prefix").alias("place", "shingle"))
         .withColumn("sharing", F.sum("n_sets").over(in_list))
         .withColumn("leader", F.min_by("group_no", F.xxhash64("group_no")).over(in_list))
-        .where("sharing > 1").select("shingle", "group_no", "size", "place", "leader"), "shared-shingles")
-
-    # Every set of a group against the leader's first set, and against the first set of its own group.
-    with_leader = lists.select("group_no", "leader").distinct().join(members, "group_no") \
-        .select(F.col("leader").alias("a"), F.col("set_no").alias("b"), "size")
+        .withColumn("list_key", F.bit_xor(F.xxhash64("group_no")).over(in_list))
+        .where("sharing > 1").drop("n_sets"), "shared-shingles")
+    # Shingles of one passage often have the same list. The first of them in the common order stands for all.
+    first = lists.where("group_no = leader").groupBy("list_key", "sharing", "leader") \
+        .agg(F.min_by("shingle", "place").alias("shingle")).select("shingle")
+    lists = stored(lists.join(first, "shingle", "left_semi").select(
+        "shingle", "group_no", "size", "place"), "distinct-lists")
+
+    # Each group meets others in the list that comes first in each of several random orders: similar groups
+    # mostly choose alike. There, every set of a group is compared with the leader's first set, and with the
+    # first set of its own group.
+    choices = lists.groupBy("group_no").agg(F.array(*[
+        F.min_by("shingle", F.xxhash64(F.lit(i), "shingle")) for i in range(MEETINGS)]).alias("chosen"))
+    meeting = Window.partitionBy("order_no", "shingle")
+    with_leader = choices.select("group_no", F.posexplode("chosen").alias("order_no", "shingle")) \
+        .select("group_no", F.min_by("group_no", F.xxhash64("group_no", "order_no")).over(meeting).alias("leader")) \
+        .distinct().join(members, "group_no").select(F.col("leader").alias("a"), F.col("set_no").alias("b"), "size")
     with_own = members.select(F.col("group_no").alias("a"), F.col("set_no").alias("b"), "size")
     leader_size = groups.select(F.col("group_no").alias("a"), F.col("size").alias("a_size"))
     compared = stored(
@@ -215,24 +239,35 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("shingle", "set_no", "size", "place", F.coalesce("component", "set_no").alias("component")), "entries")
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("shingle")
-    open_entries = entries.join(mixed, "shingle")
-    heads = open_entries.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    open_entries = entries.join(mixed, "shingle").join(sets.select("set_no", "spread"), "set_no")
+    # The first shingle that two linked sets share leaves enough shingles behind it in both.
+    behind = F.col("size") - F.col("place")
+    heads = open_entries.groupBy("shingle", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(behind).alias("behind"),
+        F.array(*[F.max(F.col("spread")[i]) for i in range(SPREAD)]).alias("spread"))
     left, right = heads.alias("l"), heads.alias("r")
     component_pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
                                 & (F.col("l.component") < F.col("r.component"))
                                 & (F.col("l.least") * 4 <= F.col("r.most") * 5)
-                                & (F.col("r.least") * 4 <= F.col("l.most") * 5)) \
+                                & (F.col("r.least") * 4 <= F.col("l.most") * 5)
+                                & (F.least("l.behind", "r.behind")
+                                   >= overlap_needed(F.col("l.least"), F.col("r.least")))
+                                & (most_shared(F.col("l.spread"), F.col("r.spread"))
+                                   >= overlap_needed(F.col("l.least"), F.col("r.least")))) \
         .select("l.shingle", F.col("l.component").alias("component"), F.col("r.component").alias("other"))
     a = component_pairs.join(open_entries, ["shingle", "component"]).select(
-        "shingle", "other", F.col("set_no").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"))
+        "shingle", "other", F.col("set_no").alias("a"), F.col("size").alias("a_size"), behind.alias("a_behind"),
+        F.col("spread").alias("a_spread"))
     b = open_entries.select("shingle", F.col("component").alias("other"), F.col("set_no").alias("b"),
-                            F.col("size").alias("b_size"), F.col("place").alias("b_place"))
-    # The first shingle that two linked sets share leaves enough shingles behind it in both.
-    still_possible = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place")) \
-        >= overlap_needed(F.col("a_size"), F.col("b_size"))
+                            F.col("size").alias("b_size"), behind.alias("b_behind"), F.col("spread").alias("b_spread"))
+    needed = overlap_needed(F.col("a_size"), F.col("b_size"))
+    still_possible = (F.least("a_behind", "b_behind") >= needed) \
+        & (most_shared(F.col("a_spread"), F.col("b_spread")) >= needed)
+    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = stored(
         a.join(b, ["shingle", "other"]).where(sizes_fit(F.col("a_size"), F.col("b_size")) & still_possible)
-        .select("a", "b").distinct(), "open-pairs")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .join(done, ["a", "b"], "left_anti"), "open-pairs")
     links = links.unionByName(verify(rest, load_sets(docs, _wanted(rest, sets))))
 
     labels = sets.select("set_key", "set_no").join(_components(links), "set_no", "left") \
