@@ -30,9 +30,9 @@ from turnstile.llm.frames import map_batches
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Encoded pieces that a Python worker keeps; beyond it, it starts afresh.
-KEPT_PIECES = 800_000
+KEPT_PIECES = 500_000
 # Texts encoded together.
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 1_500
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -46,15 +46,15 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.byte_ids = np.array([ranks[bytes((i,))] for i in range(256)], np.int64)
+        self.byte_ids = np.array([ranks[bytes((i,))] for i in range(256)], np.int32)
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: rank for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of neighbours; -1 where they do not merge (an id of -1 is no neighbour)."""
-        keys = (left << 32) | right
+        keys = (left.astype(np.int64) << 32) | right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], -1)
 
@@ -71,14 +71,14 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
     if not words:
         return []
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    word = np.repeat(np.arange(len(words)), lengths + 1)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
     last = np.cumsum(lengths + 1) - 1
-    token = np.full(len(word) + 1, -1, np.int64)  # one more, so that the first place has a closed one before it
+    token = np.full(len(word) + 1, -1, np.int32)  # one more, so that the first place has a closed one before it
     inside = np.ones(len(word), bool)
     inside[last] = False
     token[:-1][inside] = merges.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
-    pair = np.full(len(token), -1, np.int64)
+    after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
+    pair = np.full(len(token), -1, np.int32)
     pair[:-1] = merges.rank(token[:-1], token[1:])
 
     first = np.flatnonzero(pair >= 0)
@@ -192,10 +192,12 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                         for ids in part.column("token_ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                                 [*part.schema.names, "decoded"])
 
     columns = encoded.select("doc_id", "token_ids")
     return map_batches(columns, decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, token_ids binary, decoded binary")
