@@ -50,8 +50,9 @@ def multi_format_date(c, formats=SHOP_DATE_FORMATS) -> Column:
 
 
 def iso_instant(c) -> Column:
-    """An ISO-8601 text with its offset read as an instant, null when unreadable."""
-    return _col(c).try_cast("timestamp")
+    """An ISO-8601 date and time, with its offset if it has one, read as an instant; null when unreadable."""
+    text = _col(c)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{1,2}:\d{2}"), text.try_cast("timestamp"))
 
 
 def day_name(c) -> Column:

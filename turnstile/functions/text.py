@@ -44,6 +44,12 @@ def money_text(c) -> Column:
     return F.concat(F.regexp_replace(F.format_number(_col(c), 0), ",", " "), F.lit(" €"))
 
 
+def signed_money_text(c) -> Column:
+    """Whole euros with their sign: ``+1 234 €``, ``-5 €``, and ``0 €`` without one."""
+    amount = _col(c)
+    return F.concat(F.when(F.round(amount, 0) > 0, "+").otherwise(""), money_text(amount))
+
+
 # French month names, January to December.
 FRENCH_MONTHS = ["Janvier", "Février", "Mars", "Avril", "Mai", "Juin",
                  "Juillet", "Août", "Septembre", "Octobre", "Novembre", "Décembre"]

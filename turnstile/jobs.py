@@ -18,6 +18,11 @@ from turnstile.streaming import jobs as streams
 from turnstile.tables import Tables
 
 
+def _output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of one job's written result, the same in every run over ``data_dir``."""
+    return f"{work_dir(spark)}/{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 # ingest and staging
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry scan of archive entries and drop files, gzip inflated, unreadable ones flagged."""
@@ -174,7 +179,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold export rows of revenue per match, chronological; also written as CSV in the work folder."""
     rows = revenue.revenue_export(Tables(spark, data_dir).revenue_per_match)
-    revenue.write_revenue_export(rows, fresh_dir(spark, "gold-export"))
+    revenue.write_revenue_export(rows, _output_dir(spark, "gold-export", data_dir))
     return rows
 
 
@@ -300,8 +305,8 @@ def related_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # warehouse writers
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the eight warehouse tables to a fresh folder of the work folder; row counts."""
-    return refresh.build_warehouse(Tables(spark, data_dir), fresh_dir(spark, "warehouse"))
+    """Write the eight warehouse tables, replacing those of an earlier run over the folder; row counts."""
+    return refresh.build_warehouse(Tables(spark, data_dir), _output_dir(spark, "warehouse", data_dir))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,59 +1,54 @@
-"""Short French text summaries of the KPI selection and of scored scenarios.
+"""Short French texts on a season's revenue and on each forecast.
 
-One templated text per KPI row and per forecast, ready to hand to a language
-model as a prompt or to print in a report. Built with column expressions, so
-any number of scenarios is summarised in parallel.
+A reader of a report, or a language model that writes one, gets the finding
+first and the figures that support it after. Built with column expressions, so
+any number of scenarios is described in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions import french_month, money_text
+from turnstile.functions import french_month, money_text, signed_money_text
 
 
-def _day(d: str) -> F.Column:
-    return F.date_format(F.col(d), "dd/MM/yyyy")
+def _sentence(template: str, *values: Column) -> Column:
+    """The template with its ``%s`` filled, or an empty text when a value is null."""
+    known = reduce(and_, [v.isNotNull() for v in values])
+    return F.when(known, F.format_string(template, *values)).otherwise("")
 
 
 def kpi_briefs(kpis: DataFrame, first_date, last_date, competitions) -> DataFrame:
-    """One summary per KPI row (the selection's period and competitions are given)."""
-    period = F.lit(f"du {first_date:%d/%m/%Y} au {last_date:%d/%m/%Y}") if first_date and last_date \
-        else F.lit("sur toute la saison")
+    """One text per KPI row: what a match brings in, how full the hall was, and the two extremes."""
+    scope = " / ".join(competitions)
+    dates = f" ({first_date.isoformat()} – {last_date.isoformat()})" if first_date and last_date else ""
     text = F.concat(
-        F.lit("Analyse des recettes (billetterie et buvette) de "), F.col("matches").cast("string"),
-        F.lit(" match(s), compétitions "), F.lit(", ".join(competitions)), F.lit(", "), period, F.lit(" :\n"),
-        F.lit("- Recette totale : "), money_text(F.col("total_revenue")), F.lit("\n"),
-        F.lit("- Recette moyenne par match : "), money_text(F.col("mean_revenue")), F.lit("\n"),
-        F.lit("- Meilleur match : "), F.coalesce(F.col("best_match"), F.lit("?")), F.lit("\n"),
-        F.lit("- Match le plus faible : "), F.coalesce(F.col("worst_match"), F.lit("?")), F.lit("\n"),
-        F.lit("- Taux de remplissage moyen : "),
-        F.coalesce(F.format_number(F.col("mean_fill_rate_pct"), 0), F.lit("n.c.")), F.lit(" %\n\n"),
-        F.lit("Résume ces chiffres en quatre ou cinq phrases claires pour la direction du club."),
-    )
+        F.lit(f"Saison{dates}, {scope}. "),
+        _sentence("Un match rapporte en moyenne %s, ", money_text("mean_revenue")),
+        _sentence("soit %s au total ", money_text("total_revenue")),
+        _sentence("sur %s rencontres. ", F.col("matches").cast("string")),
+        _sentence("La salle était remplie à %s %%. ", F.format_number("mean_fill_rate_pct", 1)),
+        _sentence("Les recettes vont de « %s » à « %s ».", F.col("worst_match"), F.col("best_match")))
     return kpis.select(F.lit("kpi").alias("kind"), F.lit(None).cast("bigint").alias("scenario_id"),
-                       text.alias("text"))
+                       F.when(F.col("total_revenue").isNull(), F.concat(text, F.lit("Recettes : n.c."))).otherwise(text)
+                       .alias("text"))
 
 
 def forecast_briefs(forecasts: DataFrame, matches_trained: int) -> DataFrame:
-    """One summary per scored scenario, with the last meeting and the model's typical error."""
-    def amount(c):
-        return F.coalesce(money_text(F.col(c)), F.lit("n.c."))
+    """One text per scenario: the expected range, the change since the last meeting, then the fixture."""
+    change = F.when(F.col("delta") > 0, F.lit("en hausse")).when(F.col("delta") < 0, F.lit("en baisse")) \
+        .when(F.col("delta") == 0, F.lit("stable"))
+    fixture = F.concat_ws(
+        ", ", "competition_name", "venue_name", F.lower(french_month("month")),
+        F.when(F.col("is_weekend") == 1, "samedi ou dimanche").when(F.col("is_weekend") == 0, "du lundi au vendredi"))
     text = F.concat(
-        F.lit("Scénario de match simulé et recette prévue (billetterie et buvette) :\n"),
-        F.lit("- Adversaire : "), F.coalesce(F.col("opponent"), F.lit("inconnu")), F.lit("\n"),
-        F.lit("- Compétition : "), F.coalesce(F.col("competition_name"), F.lit("n.c.")), F.lit("\n"),
-        F.lit("- Salle : "), F.coalesce(F.col("venue_name"), F.lit("n.c.")), F.lit("\n"),
-        F.lit("- Mois : "), F.coalesce(F.lower(french_month(F.col("month"))), F.lit("n.c.")), F.lit("\n"),
-        F.lit("- Jour : "), F.when(F.col("is_weekend") == 1, F.lit("week-end"))
-        .when(F.col("is_weekend") == 0, F.lit("semaine")).otherwise(F.lit("n.c.")), F.lit("\n"),
-        F.lit("- Recette prévue : "), amount("predicted_revenue"), F.lit("\n"),
-        F.lit("- Dernière recette réelle contre cet adversaire : "), amount("last_total_revenue"), F.lit("\n"),
-        F.lit("- Erreur typique du modèle : ± "),
-        F.coalesce(money_text(F.col("high") - F.col("predicted_revenue")), F.lit("n.c.")),
-        F.lit(f" (modèle appris sur {matches_trained} matchs)\n\n"),
-        F.lit("Explique en trois ou quatre phrases ce que signifie cette prévision, "
-              "avec la prudence qu'impose le petit nombre de matchs."),
-    )
+        F.coalesce(F.concat(F.lit("Contre "), F.col("opponent")), F.lit("Adversaire à désigner")), F.lit(" : "),
+        F.coalesce(F.concat(money_text("predicted_revenue"), F.lit(" attendus")), F.lit("prévision n.c.")),
+        _sentence(", entre %s et %s", money_text("low"), money_text("high")), F.lit(". "),
+        _sentence("Tendance %s (%s) depuis la dernière venue. ", change, signed_money_text("delta")),
+        F.lit("Affiche : "), fixture, F.lit(f". Base : {matches_trained} matchs."))
     return forecasts.select(F.lit("forecast").alias("kind"), "scenario_id", text.alias("text"))

@@ -253,6 +253,13 @@ def _baseline_singletons(train: DataFrame, enc: Encoding) -> list:
 
 
 def nested_loo_predictions(train_rows: DataFrame, alphas=PENALTY_GRID) -> DataFrame:
+    """Each row predicted by a model that never saw it, a row without a session id included."""
+    no_id = F.lit(-2 ** 63)  # stands for a missing id, which would match nothing in a join
+    rows = train_rows.withColumn("session_id", F.coalesce("session_id", no_id))
+    return _nested_loo(rows, alphas).withColumn("session_id", F.nullif("session_id", no_id))
+
+
+def _nested_loo(train_rows: DataFrame, alphas) -> DataFrame:
     """Each row predicted by a model whose encoding, penalty and fit never saw it.
 
     With row i held out, the inner leave-one-out residual of row j is

@@ -105,7 +105,6 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
         lake.landing_plan(tables.ingested, lake.lake_manifest(spark, lake_dir, tables.raw("lake_manifest"))),
         lake_dir, run_time))
     step("stage", lambda: stage_tables(tables, f"{out_dir}/staging"))
-    tables.parsed.unpersist()
     # From here on the plans start from the written staging tables: the lineage
     # is cut at the staging boundary and no parsed document is kept in memory.
     staged = Tables(spark, data_dir, staging_dir=f"{out_dir}/staging")

@@ -17,6 +17,7 @@ from turnstile.functions import joined_ids
 from turnstile.operators import keep_latest
 from turnstile.sources.registry import winning_files
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 EXPORT_NAME = r"^ORDERS_.*\.json$"
 
 
@@ -35,26 +36,24 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     ``included`` the side-loaded reference lists (null unless ``ok``).
     """
     text = F.col("content").cast("string")
-    parsed = F.from_json(text, schemas.DOCUMENT,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
+    # Read as the only element of an array, a text counts as one JSON object only if
+    # nothing follows it; values of another type than the schema's are read as null.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schemas.DOCUMENT}>", STRICT_JSON)
     step1 = documents.select(
         "source", "archive", "path", "file_name",
         text.alias("_text"),
         F.expr("is_valid_utf8(cast(content as string))").alias("_utf8"),
-        parsed.alias("_doc"),
+        whole.alias("_whole"),
     )
-    # The reader flags a document it could not fully read. That is either broken
-    # JSON or valid JSON with a value of another type than the schema's (read as
-    # null); only the second is still one JSON object, checked by a second parse
-    # that runs for flagged documents only.
-    valid_object = F.expr("try_parse_json(_text) is not null") & F.col("_text").rlike(r"^[ \t\r\n]*\{")
-    is_ok = (F.col("_utf8") & F.col("_doc").isNotNull()
-             & (F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNull() | valid_object))
+    is_ok = F.coalesce(F.col("_utf8") & (F.size("_whole") == 1) & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    # Elements are taken as text first, so one that is no object still counts as an element.
+    elements = F.from_json(F.expr("substring(_text, instr(_text, '['))"), "array<string>", STRICT_JSON)
     step2 = step1.select(
         "*",
+        F.when(is_ok, F.col("_whole")[0]).alias("_doc"),
         is_ok.alias("_ok"),
-        F.when(~is_ok & F.col("_utf8"),
-               F.from_json(F.expr("substring(_text, instr(_text, '['))"), schemas.ORDERS_ARRAY))
+        F.when(~is_ok & F.col("_utf8") & F.col("_text").contains("["),
+               F.transform(elements, lambda e: F.from_json(e, schemas.ORDER, STRICT_JSON)))
         .alias("_salvage"),
     )
     status = (F.when(F.col("_ok"), F.lit("ok"))

@@ -45,6 +45,5 @@ REFERENCE_LISTS = {
 INCLUDED = "struct<" + ",".join(f"{k}:array<{v}>" for k, v in REFERENCE_LISTS.items()) + ">"
 
 ORDERS_ARRAY = f"array<{ORDER}>"
-CORRUPT_FIELD = "_corrupt_record"
-DOCUMENT = f"struct<orders:{ORDERS_ARRAY},included:{INCLUDED},{CORRUPT_FIELD}:string>"
+DOCUMENT = f"struct<orders:{ORDERS_ARRAY},included:{INCLUDED}>"
 

@@ -4,19 +4,20 @@ A folder holds the raw tables as Parquet (``export_files``, ``concession_rows``,
 ``shop_rows``, ``lake_manifest``, ``api_responses``, ``scenarios``). ``Tables``
 builds every staged, warehouse and mart DataFrame from them on first use and
 keeps each one, so that one job parses each export document once even when it
-derives several tables from it. The parsed documents are persisted (memory,
-spilling to disk) because ten staged tables read them.
+derives several tables from it: the parsed documents are written to a new folder
+of the work folder, and the ten staged tables read the columns they need from
+there. Nothing stays cached in the session, so a later job sees replaced input.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import keep_latest
 from turnstile.plans import revenue, staging, warehouse
+from turnstile.session import fresh_dir
 from turnstile.sources import registry
 from turnstile.sources.parquet import read_first
 
@@ -38,14 +39,6 @@ class Tables:
         self.staging_dir = staging_dir.rstrip("/") if staging_dir else None
         self.ingested_dir = ingested_dir.rstrip("/") if ingested_dir else None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a table read several times, unless it comes from written staging tables.
-
-        Tables over written staging are re-read from Parquet instead: cheap, and
-        never stale when a later run overwrites the staging folder.
-        """
-        return df if self.staging_dir else df.persist(StorageLevel.MEMORY_AND_DISK)
-
     def raw(self, name: str) -> DataFrame:
         """A raw input table of the folder (``name.parquet`` or a folder ``name/``)."""
         return read_first(self.spark, name, self.data_dir)
@@ -59,9 +52,9 @@ class Tables:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        # Always kept: every staged table of one run is derived from these parsed documents.
-        return staging.parse_documents(staging.order_documents(self.ingested)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        path = fresh_dir(self.spark, "parsed-exports")
+        staging.parse_documents(staging.order_documents(self.ingested)).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def order_rows(self) -> DataFrame:
@@ -78,7 +71,7 @@ class Tables:
 
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return self._keep(staging.keep_latest_rows(self.staged("orders"), "orders"))
+        return staging.keep_latest_rows(self.staged("orders"), "orders")
 
     @cached_property
     def latest_products(self) -> DataFrame:
@@ -106,7 +99,7 @@ class Tables:
     @cached_property
     def order_heads(self) -> DataFrame:
         """Latest orders reduced to what the facts and the customer dimension read."""
-        return self._keep(self.latest_columns("orders", ["ext_id", "customer_id", "creation_date"]))
+        return self.latest_columns("orders", ["ext_id", "customer_id", "creation_date"])
 
     def reference(self, name: str) -> DataFrame:
         if self.staging_dir:
@@ -116,8 +109,8 @@ class Tables:
     # warehouse
     @cached_property
     def dim_match(self) -> DataFrame:
-        return self._keep(warehouse.dim_match(self.reference("sessions"), self.reference("venues"),
-                                              self.reference("competitions")))
+        return warehouse.dim_match(self.reference("sessions"), self.reference("venues"),
+                                              self.reference("competitions"))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -132,7 +125,7 @@ class Tables:
         tickets = self.latest_columns("tickets", ["order_id", "order_product_id", "session_id", "category_id",
                                                   "amount", "creation_date"])
         products = self.latest_columns("products", ["is_cancelled"])
-        return self._keep(warehouse.fact_tickets(tickets, products, self.order_heads))
+        return warehouse.fact_tickets(tickets, products, self.order_heads)
 
     @cached_property
     def fact_concessions(self) -> DataFrame:
@@ -154,7 +147,7 @@ class Tables:
     @cached_property
     def revenue_per_match(self) -> DataFrame:
         # One row per match: small whatever the data size, and read by most reports.
-        return self._keep(revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions))
+        return revenue.revenue_per_match(self.dim_match, self.fact_tickets, self.fact_concessions)
 
     @cached_property
     def match_history(self) -> DataFrame:
