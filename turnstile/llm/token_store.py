@@ -33,9 +33,11 @@ BLOCK_IDS = 65_536
 # A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 8 * BLOCK_IDS
 # Encoded words that a Python worker keeps; beyond it, it starts afresh.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 500_000
 COMPRESSION_LEVEL = 3
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 1_000
+# Words handed to the tokenizer at once; its results take far more memory than the ids kept from them.
+WORDS_AT_ONCE = 5_000
 
 SEGMENTS = ("part int, segment int, doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint, "
             "blocks array<struct<n_ids: int, planes: array<binary>>>")
@@ -81,8 +83,10 @@ class WordEncoder:
             self.words = {}
         cut = [t.split() for t in texts]
         new = list(set().union(*cut).difference(self.words))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            words = new[start:start + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 
