@@ -16,11 +16,11 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_mart_has_one_python_step(spark):
-    plan = _optimized(jobs.revenue_per_match(spark, SMALL))
-    assert "BatchEvalPython" not in plan
-    text = jobs.revenue_per_match(spark, SMALL)._jdf.queryExecution().toString()
-    assert "inflate" in text
+def test_exports_are_inflated_once_and_the_mart_reads_the_written_parse(spark):
+    ingest = jobs.ingest_raw_files(spark, SMALL)._jdf.queryExecution().optimizedPlan().toString()
+    assert ingest.count("ArrowEvalPython") == 1
+    mart = _optimized(jobs.revenue_per_match(spark, SMALL))
+    assert "EvalPython" not in mart and "InMemoryRelation" not in mart
 
 
 def test_concession_scan_prunes_columns(spark):
