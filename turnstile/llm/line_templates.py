@@ -20,6 +20,7 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ LEAST_TEXTS = 20
 # Share of a leaf's lines that must agree for a place to be fixed, and of places that must be fixed.
 FIXED_SHARE, LEAST_FIXED = 0.8, 0.5
 FILTER_BITS = 24
-TEXTS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 500
 
 
 def generalised(token: bytes) -> bytes:
@@ -43,40 +44,56 @@ def generalised(token: bytes) -> bytes:
     return b"<*>" if b"@" in token or b"://" in token or any(48 <= c <= 57 for c in token) else token
 
 
-def _mixed(hashes: np.ndarray) -> int:
-    """One hash for a sequence of hashes."""
-    odd = np.arange(1, 2 * len(hashes), 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
-    folded = (hashes ^ (hashes >> np.uint64(31))) * odd
-    return int((folded ^ (folded >> np.uint64(29))).sum(dtype=np.uint64)) ^ len(hashes)
-
-
-def parsed_lines(text: bytes, tokens: HashedWords) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """``(line number, leaf, line, token hashes)`` of each line with enough tokens; leaf and line are hashes."""
-    for number, line in enumerate(text.split(b"\n")):
-        words = line.split()
-        if len(words) >= LEAST_TOKENS:
-            hashes = tokens.hashes(words)
-            leaf = _mixed(np.append(hashes[:LEADING], np.uint64(len(hashes))))
-            yield number, leaf, _mixed(hashes), hashes
-
-
-def _signed(values) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+class Lines(NamedTuple):
+    """Lines with enough tokens of some texts, one after another; ``leaf`` and ``line`` are hashes."""
+
+    text: np.ndarray
+    number: np.ndarray
+    leaf: np.ndarray
+    line: np.ndarray
+    tokens: np.ndarray  # of all lines; a line's begin at its ``start``
+    start: np.ndarray
+
+
+def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
+    """Place each line in the tree: the leaf comes from its length and leading tokens, the line from all tokens."""
+    text, number, size, words = [], [], [], []
+    for i, whole in enumerate(texts):
+        for n, line in enumerate(whole.split(b"\n")):
+            found = line.split()
+            if len(found) >= LEAST_TOKENS:
+                text.append(i)
+                number.append(n)
+                size.append(len(found))
+                words += found
+    tokens, size = hashed.hashes(words), np.array(size, np.int64)
+    start = np.cumsum(size) - size
+    if not len(size):
+        return Lines(*(np.empty(0, np.int64),) * 2, *(tokens,) * 3, start)
+    place = np.arange(len(tokens)) - np.repeat(start, size)
+    odd = (2 * place + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+    mixed = (tokens ^ (tokens >> np.uint64(31))) * odd
+    mixed ^= mixed >> np.uint64(29)
+    length = size.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    leaf = np.add.reduceat(np.where(place < LEADING, mixed, np.uint64(0)), start) ^ length
+    return Lines(np.array(text), np.array(number), leaf, np.add.reduceat(mixed, start) ^ length, tokens, start)
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``text_key, line_no, leaf, line`` of every line of every distinct text."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = HashedWords(generalised)
+        hashed = HashedWords(generalised)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                keys, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
-                rows = [(key, *line[:3]) for key, text in zip(keys, texts, strict=True)
-                        for line in parsed_lines(text, tokens)]
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                lines = parse_lines(part.column("text").to_pylist(), hashed)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                    _signed([r[2] for r in rows]), _signed([r[3] for r in rows])],
-                    ["text_key", "line_no", "leaf", "line"])
+                    part.column("text_key").take(pa.array(lines.text)), pa.array(lines.number, pa.int32()),
+                    _signed(lines.leaf), _signed(lines.line)], ["text_key", "line_no", "leaf", "line"])
 
     return map_batches(_texts(docs), parse, "text_key bigint, line_no int, leaf bigint, line bigint").distinct()
 
@@ -99,18 +116,18 @@ def _lines_of_leaves(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     chosen = docs.sparkSession.sparkContext.broadcast(chosen)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = HashedWords(generalised)
+        hashed = HashedWords(generalised)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                found = {}
-                for text in batch.slice(start, TEXTS_AT_ONCE).column("text").to_pylist():
-                    for _, leaf, line, hashes in parsed_lines(text, tokens):
-                        at = leaf % 2 ** FILTER_BITS
-                        if chosen.value[at >> 3] >> (at & 7) & 1:
-                            found[line] = (leaf, hashes.view(np.int64))
+                lines = parse_lines(batch.slice(start, TEXTS_AT_ONCE).column("text").to_pylist(), hashed)
+                at = (lines.leaf % np.uint64(2 ** FILTER_BITS)).astype(np.int64)
+                kept = np.flatnonzero((chosen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
+                kept = kept[np.unique(lines.line[kept], return_index=True)[1]]
+                ends = np.append(lines.start, len(lines.tokens))
+                tokens = [lines.tokens[ends[i]:ends[i + 1]].view(np.int64) for i in kept.tolist()]
                 yield pa.RecordBatch.from_arrays([
-                    _signed([leaf for leaf, _ in found.values()]), _signed(list(found)),
-                    pa.array([t for _, t in found.values()], pa.list_(pa.int64()))], ["leaf", "line", "tokens"])
+                    _signed(lines.leaf[kept]), _signed(lines.line[kept]),
+                    pa.array(tokens, pa.list_(pa.int64()))], ["leaf", "line", "tokens"])
 
     return map_batches(_texts(docs), parse, "leaf bigint, line bigint, tokens array<bigint>") \
         .join(leaves, "leaf", "left_semi").dropDuplicates(["line"])
