@@ -56,6 +56,15 @@ def _loo_mse(rows, a):
     return float(np.mean(errs))
 
 
+def test_gram_of_many_venues(spark):
+    rows = [(i, "Coupe" if i % 3 else "Amical", f"V{i % 500:03}", i % 12 + 1, i % 2, float(i)) for i in range(1000)]
+    train = _train_df(spark, rows)
+    g, b, n = model.gram(train, model.fit_encoding(train))
+    z, _ = _encode(rows)
+    y = np.array([r[5] for r in rows])
+    assert n == 1000 and np.allclose(g, z.T @ z) and np.allclose(b, z.T @ y)
+
+
 def test_ridge_fit_matches_numpy(spark):
     rows = _rows()
     got = {r["term"]: r["coefficient"] for r in model.ridge_fit(_train_df(spark, rows), 1.0).collect()}

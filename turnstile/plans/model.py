@@ -72,18 +72,31 @@ def _with_design(train: DataFrame, enc: Encoding) -> tuple[DataFrame, list[str]]
 
 
 def gram(train: DataFrame, enc: Encoding) -> tuple[np.ndarray, np.ndarray, int]:
-    """``ZᵀZ``, ``Zᵀy`` and the row count, from one distributed aggregate."""
-    rows, z = _with_design(train, enc)
-    q = len(z)
-    sums = [F.sum(F.col(z[j]) * F.col(z[k])).alias(f"g_{j}_{k}") for j in range(q) for k in range(j, q)]
-    sums += [F.sum(F.col(z[j]) * F.col("y")).alias(f"b_{j}") for j in range(q)]
-    r = rows.agg(*sums, F.count(F.lit(1)).alias("n")).first()
-    g = np.zeros((q, q))
-    for j in range(q):
-        for k in range(j, q):
-            g[j, k] = g[k, j] = r[f"g_{j}_{k}"] or 0.0
-    b = np.array([r[f"b_{j}"] or 0.0 for j in range(q)])
-    return g, b, int(r["n"])
+    """``ZᵀZ``, ``Zᵀy`` and the row count, from one distributed aggregate.
+
+    A design row has one entry other than zero for each feature, however many
+    levels there are. Only products of such entries are summed.
+    """
+    q = len(enc.columns) + 1
+    entries, before = [(F.lit(0), F.lit(1.0))], 1
+    for c in CATEGORICAL:
+        levels = enc.levels.get(c, [])[1:]
+        if levels:
+            level = F.array_position(F.array(*map(F.lit, levels)), F.col(c))
+            entries.append((level + (before - 1), F.when(level > 0, 1.0)))
+        before += len(levels)
+    entries += [(F.lit(before + i), F.col(c)) for i, c in enumerate(NUMERIC)] + [(F.lit(q), F.col("y"))]
+    cells = F.array(*[F.struct(at.cast("int").alias("at"), v.cast("double").alias("v")) for at, v in entries])
+    sums = (
+        train.select(F.filter(cells, lambda e: e["v"] != 0).alias("cells"))
+        .select("cells", F.explode("cells").alias("a")).select("a", F.explode("cells").alias("b"))
+        .where("a.at <= b.at").groupBy(F.col("a.at").alias("j"), F.col("b.at").alias("k"))
+        .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("total")).collect()
+    )
+    g = np.zeros((q + 1, q + 1))
+    for j, k, total in sums:
+        g[j, k] = g[k, j] = total
+    return g[:q, :q], g[:q, q], int(g[0, 0])
 
 
 def solve(g: np.ndarray, b: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +289,7 @@ def _nested_loo(train_rows: DataFrame, alphas) -> DataFrame:
         F.count(F.lit(1)).alias("nc"), F.sum("e").alias("s1"), F.sum(F.col("e") * F.col("e")).alias("s2"),
         F.first("h").alias("hc"))
     # Cells are bounded by the feature domain (levels x months x weekend flag), not by the
-    # number of rows, so the per-penalty cell table is broadcast after a size check.
+    # number of rows.
     from turnstile.operators import lookup_join
     pairs = lookup_join(res, cells, "alpha", "inner")
     own = F.col("z") == F.col("zc")
@@ -340,7 +353,7 @@ def forecast_vs_last_meeting(scenarios: DataFrame, last_meetings: DataFrame, coe
         "opponent", "last_session_id", "last_total_revenue", "last_competition_name", "last_venue_name",
         "last_month", "last_is_weekend")
     from turnstile.operators import lookup_join
-    filled = lookup_join(scenarios.where(F.col("opponent").isNotNull()), last, "opponent") \
+    filled = lookup_join(scenarios.where(F.col("opponent").isNotNull()), last, "opponent", spread_by="scenario_id") \
         .unionByName(scenarios.where(F.col("opponent").isNull()), allowMissingColumns=True) \
         .select(
             "scenario_id", "opponent",
