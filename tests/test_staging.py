@@ -81,7 +81,7 @@ def _raw(spark):
 
 
 def _setup(spark):
-    ingested = registry.ingest_raw_files(_raw(spark), partitions=3)
+    ingested = registry.ingest_raw_files(_raw(spark))
     parsed = staging.parse_documents(staging.order_documents(ingested)).cache()
     return ingested, parsed, staging.order_rows(parsed)
 
@@ -151,14 +151,40 @@ def test_landing_twice_appends_nothing(spark, tmp_path):
     ingested, _, _ = _setup(spark)
     lake_dir = str(tmp_path / "lake")
     empty = lake.lake_manifest(spark, lake_dir)
-    first = lake.landing_plan(ingested, empty)
+    files = lake.files_to_land(ingested)
+    first = lake.landing_plan(files, empty)
     assert {r["change"] for r in first.collect()} == {"new"}
     assert lake.append_versions(first, lake_dir, dt.datetime(2026, 1, 1)) == first.count()
-    again = lake.landing_plan(ingested, lake.lake_manifest(spark, lake_dir))
+    again = lake.landing_plan(files, lake.lake_manifest(spark, lake_dir))
     assert {r["change"] for r in again.collect()} == {"unchanged"}
     assert lake.append_versions(again, lake_dir, dt.datetime(2026, 1, 2)) == 0
 
 
+def test_changed_and_resent_files_are_told_apart(spark):
+    files = spark.createDataFrame(
+        [("s", name, None, name, name.encode(), digest) for name, digest in
+         [("new", "aa"), ("same", "bb"), ("changed", "cc"), ("back", "dd")]],
+        "source string, file_name string, archive string, path string, content binary, sha256 string")
+    day = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    manifest = spark.createDataFrame(
+        [("s", "same", "BB", 1, day[0]), ("s", "changed", "c0", 1, day[0]), ("s", "back", "dd", 1, day[0]),
+         ("s", "back", "d1", 1, day[1]), ("s", "gone", "ee", 1, day[0])],
+        "source string, file_name string, sha256 string, size_bytes bigint, landed_at timestamp")
+    found = {r["file_name"]: r["change"] for r in lake.landing_plan(files, manifest).collect()}
+    assert found == {"new": "new", "same": "unchanged", "changed": "changed", "back": "changed"}
+
+
+def test_returning_buyers(spark):
+    day = [dt.date(2026, 1, d) for d in (1, 2)]
+    matches = spark.createDataFrame([(1, day[0]), (2, day[1]), (3, day[1]), (4, None)],
+                                    "session_id bigint, match_date date")
+    tickets = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 4), (None, 1), ("d", None), ("d", 1)],
+        "ext_id string, session_id bigint")
+    got = {tuple(r) for r in revenue.returning_buyers(tickets, matches).collect()}
+    assert got == {(1, day[0], 2, 2, 0, 1), (2, day[1], 2, 1, 1, 0), (3, day[1], 1, 1, 0, 0)}
+
+
 def test_related_order_groups_match_union_find(spark):
     rows = [(1, "2;3"), (2, ""), (4, "5"), (6, "6"), (7, "8;x;"), (9, "10"), (10, "11"), (11, "9"), (12, None)]
     orders = spark.createDataFrame(rows, "order_id bigint, related_order_ids string")
@@ -210,11 +236,11 @@ def test_shuffled_lookup_spreads_null_keys_and_keeps_rows(spark):
     from turnstile.operators import lookup
     facts = spark.createDataFrame([(None, i) for i in range(50)] + [("k", 99), ("z", 7)], "key string, v int")
     dim = spark.createDataFrame([("k", "hit")], "key string, label string")
-    joined = lookup.lookup_join(facts, dim, "key", "left", max_rows=0)
+    joined = lookup.lookup_join(facts, dim.hint("merge"), "key", spread_by="v")
     rows = joined.collect()
     assert len(rows) == 52 and joined.columns == ["key", "v", "label"]
     assert {r["v"] for r in rows if r["label"] == "hit"} == {99}
-    broadcast = lookup.lookup_join(facts, dim, "key", "left")
+    broadcast = lookup.lookup_join(facts, dim, "key")
     assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, rows))
 
 
@@ -223,7 +249,7 @@ def test_wrong_typed_value_keeps_document_ok(spark):
     text = '{"orders": [{"order_id": "not-a-number", "products": []}, {"order_id": 7}], "included": {}}'
     raw = spark.createDataFrame([("orders", None, "/landing/drop/orders/ORDERS_20250101.json", T0, text.encode())],
                                 "source string, archive string, path string, modified_at timestamp, content binary")
-    parsed = staging.parse_documents(staging.order_documents(registry.ingest_raw_files(raw, partitions=1)))
+    parsed = staging.parse_documents(staging.order_documents(registry.ingest_raw_files(raw)))
     row = staging.export_status(parsed).first()
     assert (row["status"], row["orders"]) == ("ok", 2)
     ids = [r["order_id"] for r in staging.flatten_orders(staging.order_rows(parsed)).collect()]

@@ -7,6 +7,7 @@ builders they call live in ``turnstile.plans`` and take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,6 +223,12 @@ def customer_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.customer_matches(Tables(spark, data_dir).fact_tickets)
 
 
+def returning_buyers_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning buyers of each match."""
+    t = Tables(spark, data_dir)
+    return revenue.returning_buyers(t.fact_tickets, t.dim_match)
+
+
 def concession_date_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check of the date-based match lookup of concessions."""
     t = Tables(spark, data_dir)
@@ -258,9 +265,18 @@ def stage_shop_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What idempotent landing does to each file identity against the folder's manifest."""
+    """Land new and changed files in the folder's lake; each file's change against the folder's manifest.
+
+    Files are inflated once, into a table that both the lake and the report are
+    made from. Files that an earlier run has landed are not landed again.
+    """
     t = Tables(spark, data_dir)
-    return lake.land_raw_files(t.ingested, t.raw("lake_manifest"))
+    given, lake_dir, found = t.raw("lake_manifest"), _output_dir(spark, "lake", data_dir), fresh_dir(spark, "to-land")
+    lake.files_to_land(t.ingested).write.parquet(found)
+    files = spark.read.parquet(found)
+    lake.append_versions(lake.landing_plan(files, lake.lake_manifest(spark, lake_dir, given)), lake_dir,
+                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return lake.landing_plan(files, given).select(*lake.LANDING_COLUMNS)
 
 
 def snapshot_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:

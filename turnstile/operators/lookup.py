@@ -1,13 +1,12 @@
-"""Dimension lookups that broadcast only a side whose size has been checked."""
+"""Dimension lookups whose strategy Spark picks from measured sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. The lookups
-# broadcast here are narrow (a key and one to three short columns), so this
-# bounds a broadcast to about ten megabytes.
+# Largest side, in rows, that ``small_enough`` accepts for shipping whole to every task.
+# Such sides are narrow (a key and one to three short columns): about ten megabytes.
 BROADCAST_ROW_LIMIT = 250_000
 # Tasks over which fact rows with a null key are spread in a shuffled join.
 NULL_KEY_SPREAD = 256
@@ -18,24 +17,19 @@ def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``facts`` to ``dim`` on key column(s) ``on``, broadcasting ``dim`` only when proven small.
+def lookup_join(facts: DataFrame, dim: DataFrame, on: str, how: str = "left",
+                spread_by: str | None = None) -> DataFrame:
+    """Join ``facts`` to ``dim`` on the key column ``on``.
 
-    Beyond the limit the join is shuffled. Fact rows whose key is null can never
-    match, yet a plain shuffle would send them all to one task; here they carry
-    a deterministic salt (a hash of the row) so they spread over
-    ``NULL_KEY_SPREAD`` tasks. A hot non-null key is split at run time by
-    adaptive execution's skew-join handling.
+    Spark ships ``dim`` whole to every task where its size, estimated or measured
+    at run time, allows that, and shuffles both sides otherwise. Fact rows with a
+    null key never match, yet a shuffle would send them all to one task. For a
+    left join, ``spread_by`` names a column with many values, such as the row's
+    own id, that spreads them over ``NULL_KEY_SPREAD`` tasks. A hot key is split
+    at run time by adaptive execution.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if small_enough(dim, max_rows):
-        return facts.join(F.broadcast(dim), keys, how)
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    salted = facts.withColumn(
-        "_salt", F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(NULL_KEY_SPREAD)))
-        .otherwise(F.lit(0).cast("bigint")))
-    side = dim.withColumn("_salt", F.lit(0).cast("bigint"))
-    return salted.join(side, [*keys, "_salt"], how).drop("_salt")
+    if spread_by is None:
+        return facts.join(dim, on, how)
+    salt = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    return facts.withColumn("_salt", salt.cast("int")).join(
+        dim.withColumn("_salt", F.lit(0)), [on, "_salt"], how).drop("_salt")

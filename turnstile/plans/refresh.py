@@ -102,7 +102,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str,
     step("ingest", ingest)
     tables = Tables(spark, data_dir, ingested_dir=raw_dir)
     step("land", lambda: lake.append_versions(
-        lake.landing_plan(tables.ingested, lake.lake_manifest(spark, lake_dir, tables.raw("lake_manifest"))),
+        lake.landing_plan(lake.files_to_land(tables.ingested),
+                          lake.lake_manifest(spark, lake_dir, tables.raw("lake_manifest"))),
         lake_dir, run_time))
     step("stage", lambda: stage_tables(tables, f"{out_dir}/staging"))
     # From here on the plans start from the written staging tables: the lineage

@@ -101,6 +101,24 @@ def match_history(mart: DataFrame) -> DataFrame:
     )
 
 
+def returning_buyers(tickets: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match: its distinct buyers, how many are new, came to an earlier match, or come to a later one.
+
+    Other matches on the same date count as neither earlier nor later. A buyer's
+    first and last match date say all that is needed, so no buyer's matches are
+    compared with one another.
+    """
+    dates = matches.where(F.col("match_date").isNotNull()).select("session_id", "match_date")
+    visits = tickets.where(F.col("ext_id").isNotNull()).select("ext_id", "session_id").distinct().join(dates, "session_id")
+    span = visits.groupBy("ext_id").agg(F.min("match_date").alias("first"), F.max("match_date").alias("last"))
+    came_before, comes_later = F.col("first") < F.col("match_date"), F.col("last") > F.col("match_date")
+    return visits.join(span, "ext_id").groupBy("session_id", "match_date").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(~came_before).alias("new_buyers"),
+        F.count_if(came_before).alias("returning_buyers"),
+        F.count_if(comes_later).alias("back_later"))
+
+
 def head_to_head(history: DataFrame) -> DataFrame:
     """Per opponent: number of meetings and the latest meeting's details."""
     last = F.struct("session_id", "match_date", "total_revenue", "competition_name", "venue_name",
@@ -169,7 +187,7 @@ def revenue_by_month(mart: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def known_match(facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Facts whose session is one of the match dimension's (a size-checked broadcast semi join)."""
+    """Facts whose session is one of the match dimension's (a semi join)."""
     from turnstile.operators import lookup_join
     sessions = matches.select("session_id").where(F.col("session_id").isNotNull()).distinct()
     return lookup_join(facts, sessions, "session_id", "left_semi")

@@ -33,7 +33,8 @@ def dim_match(sessions: DataFrame, venues: DataFrame, competitions: DataFrame) -
         iso_instant(F.col("end_at")).alias("end_at"),
         "is_away", "venue_id", "competition_id",
     )
-    joined = lookup_join(lookup_join(base, venue, "venue_id"), competition, "competition_id")
+    joined = lookup_join(lookup_join(base, venue, "venue_id", spread_by="session_id"), competition,
+                         "competition_id", spread_by="session_id")
     return joined.select("session_id", "name", "label", "match_date", "start_at", "end_at", "is_away",
                          "venue_id", "venue_name", "venue_capacity", "competition_id", "competition_name")
 
@@ -116,7 +117,7 @@ def fact_concessions(concessions: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("moyen_paiement").alias("payment_method"),
         lenient_iso_date("date_match").alias("match_date"),
     )
-    return lookup_join(rows, unique_match_by_date(matches), "match_date").select(
+    return lookup_join(rows, unique_match_by_date(matches), "match_date", spread_by="transaction_id").select(
         "transaction_id", "session_id", "ext_id", "family", "quantity", "unit_price", "amount",
         "payment_method", "match_date")
 
@@ -162,7 +163,7 @@ def fact_shop(shop: DataFrame, tickets: DataFrame) -> DataFrame:
         decimal_comma("ligne_total").alias("total"),
         multi_format_date("vente_date").alias("sale_date"),
     )
-    return lookup_join(rows, single_match_buyers(tickets), "ext_id").select(
+    return lookup_join(rows, single_match_buyers(tickets), "ext_id", spread_by="line_id").select(
         "line_id", "sale_id", "ext_id", "session_id", "family", "description", "quantity", "total",
         "sale_date")
 

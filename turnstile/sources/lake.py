@@ -28,26 +28,20 @@ def current_versions(manifest: DataFrame) -> DataFrame:
         .select(*IDENTITY, F.lower("sha256").alias("_current"))
 
 
-def landing_plan(ingested: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per identity of the readable input: the winning file, its digest and new/changed/unchanged.
+def files_to_land(ingested: DataFrame) -> DataFrame:
+    """The winning file of each identity of the readable input, with its digest and content."""
+    return winning_files(ingested).withColumn("sha256", F.sha2(F.col("content"), 256))
 
-    Carries the content too (``content``), so the same plan feeds the writer.
-    """
-    files = winning_files(ingested).withColumn("sha256", F.sha2(F.col("content"), 256))
-    judged = files.join(current_versions(manifest), IDENTITY, "left").groupBy(
-        *IDENTITY, "archive", "path", "sha256").agg(
-        F.count("_current").alias("_versions"),
-        F.max(F.col("_current") == F.col("sha256")).alias("_same"),
-    )
-    change = (F.when(F.col("_versions") == 0, F.lit("new"))
-              .when(F.col("_same"), F.lit("unchanged")).otherwise(F.lit("changed")))
-    plan = judged.select(*IDENTITY, "archive", "path", "sha256", change.alias("change"))
-    return plan.join(files.select(*IDENTITY, "content"), IDENTITY)
 
+def landing_plan(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``files`` judged against the lake: ``change`` is new, changed or unchanged.
 
-def land_raw_files(ingested: DataFrame, manifest: DataFrame) -> DataFrame:
-    """What landing would do to each identity, without the content."""
-    return landing_plan(ingested, manifest).select(*LANDING_COLUMNS)
+    The content stays beside it for the writer; a report that leaves it out never reads it.
+    """
+    current = current_versions(manifest).groupBy(*IDENTITY).agg(F.collect_set("_current").alias("_digests"))
+    change = (F.when(F.col("_digests").isNull(), F.lit("new"))
+              .when(F.array_contains("_digests", F.col("sha256")), F.lit("unchanged")).otherwise(F.lit("changed")))
+    return files.join(current, IDENTITY, "left").select(*LANDING_COLUMNS[:-1], change.alias("change"), "content")
 
 
 def append_versions(plan: DataFrame, lake_path: str, run_time: dt.datetime) -> int:

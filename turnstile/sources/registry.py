@@ -130,22 +130,18 @@ def inflate(entries: DataFrame) -> DataFrame:
     )
 
 
-def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY,
-                     partitions: int | None = None) -> DataFrame:
+def ingest_raw_files(raw: DataFrame, registry=DEFAULT_REGISTRY) -> DataFrame:
     """One row per distinct selected raw entry: file name, inflated content, status.
 
     ``raw`` has ``source, archive, path, modified_at, content``. Exact repeats of
     an entry count once (compared through a content digest, so the bytes are not
-    a grouping key). Entries are hash-partitioned by ``(source, file_name)``
-    before the inflate step: one large archive listing still uses every core,
-    and the later choice of one file per name needs no further shuffle.
+    a grouping key). Entries are dealt by ``(source, file_name)`` before the
+    inflate step, over as many tasks as their size calls for.
     """
-    spark = raw.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     picked = (
         select_entries(raw, registry)
         .withColumn("_digest", F.sha2(F.col("content"), 256))
-        .repartition(n, "source", "file_name")
+        .repartition("source", "file_name")
         .dropDuplicates(["source", "file_name", "archive", "path", "modified_at", "_digest"])
     )
     return inflate(picked)
