@@ -1,4 +1,4 @@
-"""Reusable DataFrame operators: latest-version selection, size-checked lookups, connected groups."""
+"""Reusable DataFrame operators: latest-version selection, dimension lookups, connected groups."""
 
 from turnstile.operators.components import connected_groups
 from turnstile.operators.latest import keep_latest
