@@ -224,6 +224,27 @@ def test_recurring_lines(spark, docs, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def kept_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_recurring_lines(rows).collect()}
+
+
+def test_several_templates_in_one_leaf(spark):
+    """Lines made up for the test, all with the same opening and, by kind, the same length."""
+    names = [f"{a}{b}" for a in "abcdef" for b in "uvwxyz"]
+    prose = [f"It was a {n}ish {n}ness." for n in names]
+    other = [f"posted by user {n} {n}ly {n}ed {n}ing" for n in names]
+    forum = [f"posted by user {n} in the forum" for n in names[:25]]
+    blog = [f"posted by user {n} on my blog" for n in names[:25] for _ in range(3)]
+    found = kept_lines(spark, [f"{line}\nown {i}" for i, line in enumerate([*prose, *other])]
+                       + [f"{line}\nthe {'x' * i} end" for i, line in enumerate([*forum, *blog])])
+    kept = {line for lines in found.values() for line in lines}
+    assert kept >= {*prose, *other}
+    assert not kept & {*forum, *blog}
+    thread = "\n".join(f"posted by user {n} in the forum" for n in names)
+    assert kept_lines(spark, [thread, "another text"])[0] == thread.split("\n")
+
+
 def test_license_notices(spark):
     texts = ["Some prose.\nReleased under the MIT License.\nMore prose.", "All rights reserved.",
              "Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.",

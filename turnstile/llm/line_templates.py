@@ -5,9 +5,15 @@ their first ``LEADING`` tokens. Tokens that look like values (digits, addresses)
 count as a wildcard from the start. Two kinds of templates recur:
 
 * the same tokens throughout, in ``LEAST_TEXTS`` different texts or more;
-* lines of one leaf that agree in most places: a place is fixed where nearly all
-  lines have the same token and variable elsewhere. The template holds if at
-  least half of its places are fixed and enough texts have a line that fits it.
+* similar lines of one leaf, none of which recurs often enough as it stands. A
+  leaf may hold many templates beside lines of other kinds. A template has fixed
+  tokens in at least half of the places after the leading ones, and in half of
+  all places; as many different texts must have a line that fits it.
+
+The templates of a leaf are found by frequency: each line names its most common
+tokens, as many as a template needs, and lines that name the same ones are
+similar. Lines that fit a template leave the leaf, and the rest is counted anew
+until no template is left, so that common values of one template do not hide another.
 
 Copies of a whole document count as one text, so a copied document is not taken
 for boilerplate. Lines of fewer than ``LEAST_TOKENS`` tokens are left alone.
@@ -27,32 +33,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.frames import map_batches, stored
+from turnstile.llm.frames import lookup, map_batches, stored
 from turnstile.llm.words import HashedWords
 
 LEADING = 3
 LEAST_TOKENS = 3
 LEAST_TEXTS = 20
-# Share of a leaf's lines that must agree for a place to be fixed, and of places that must be fixed.
-FIXED_SHARE, LEAST_FIXED = 0.8, 0.5
+# Share of places that must be fixed.
+LEAST_FIXED = 0.5
 FILTER_BITS = 24
 TEXTS_AT_ONCE = 500
+WILDCARD = b"<*>"
+# Leaf of the lines that can only recur as they stand.
+NO_LEAF = 0
 
 
 def generalised(token: bytes) -> bytes:
     """A wildcard for tokens with a digit, an ``@`` or ``://``; other tokens as they are."""
-    return b"<*>" if b"@" in token or b"://" in token or any(48 <= c <= 57 for c in token) else token
+    return WILDCARD if b"@" in token or b"://" in token or any(48 <= c <= 57 for c in token) else token
 
 
 class Lines(NamedTuple):
-    """Lines with enough tokens of some texts, one after another; ``leaf`` and ``line`` are hashes."""
+    """Lines with enough tokens of some texts, one after another; ``leaf``, ``line`` and ``fields`` are hashes."""
 
     text: np.ndarray
     number: np.ndarray
     leaf: np.ndarray
     line: np.ndarray
-    tokens: np.ndarray  # of all lines; a line's begin at its ``start``
+    least: np.ndarray  # fields that a template of the leaf needs
+    fields: np.ndarray  # place and token of all lines; a line's begin at its ``start``
     start: np.ndarray
+    may_be_fixed: np.ndarray  # fields after the leading ones that are no wildcards
 
 
 def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
@@ -69,14 +80,23 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
     tokens, size = hashed.hashes(words), np.array(size, np.int64)
     start = np.cumsum(size) - size
     if not len(size):
-        return Lines(*(np.empty(0, np.int64),) * 2, *(tokens,) * 3, start)
+        none = np.empty(0, np.int64)
+        return Lines(none, none, tokens, tokens, none, tokens, start, none.astype(bool))
     place = np.arange(len(tokens)) - np.repeat(start, size)
     odd = (2 * place + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
     mixed = (tokens ^ (tokens >> np.uint64(31))) * odd
     mixed ^= mixed >> np.uint64(29)
     length = size.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
     leaf = np.add.reduceat(np.where(place < LEADING, mixed, np.uint64(0)), start) ^ length
-    return Lines(np.array(text), np.array(number), leaf, np.add.reduceat(mixed, start) ^ length, tokens, start)
+
+    fixed = tokens != np.uint64(hashed[WILDCARD])
+    later = fixed & (place >= LEADING)
+    n_fixed, n_later = (np.add.reduceat(x.astype(np.int64), start) for x in (fixed, later))
+    least = np.maximum(np.ceil(LEAST_FIXED * (size - LEADING)), np.ceil(LEAST_FIXED * size) - (n_fixed - n_later))
+    # With one place after the leading ones, or too few fixed tokens, no other line can be similar.
+    leaf[(size < LEADING + 2) | (n_later < least)] = NO_LEAF
+    return Lines(np.array(text), np.array(number), leaf, np.add.reduceat(mixed, start) ^ length,
+                 least.astype(np.int64), mixed, start, later)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -104,7 +124,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _lines_of_leaves(docs: DataFrame, leaves: DataFrame) -> DataFrame:
-    """``leaf, line, tokens`` of the distinct lines in ``leaves``.
+    """``leaf, line, least, fields`` of the distinct lines in ``leaves``; fields that may be fixed only.
 
     Tasks look leaves up in a filter of fixed size; the join removes what it lets through by chance.
     """
@@ -123,38 +143,65 @@ def _lines_of_leaves(docs: DataFrame, leaves: DataFrame) -> DataFrame:
                 at = (lines.leaf % np.uint64(2 ** FILTER_BITS)).astype(np.int64)
                 kept = np.flatnonzero((chosen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
                 kept = kept[np.unique(lines.line[kept], return_index=True)[1]]
-                ends = np.append(lines.start, len(lines.tokens))
-                tokens = [lines.tokens[ends[i]:ends[i + 1]].view(np.int64) for i in kept.tolist()]
+                ends = np.append(lines.start, len(lines.fields))
+                spans = [slice(ends[i], ends[i + 1]) for i in kept.tolist()]
+                fields = [lines.fields[x][lines.may_be_fixed[x]].view(np.int64) for x in spans]
                 yield pa.RecordBatch.from_arrays([
-                    _signed(lines.leaf[kept]), _signed(lines.line[kept]),
-                    pa.array(tokens, pa.list_(pa.int64()))], ["leaf", "line", "tokens"])
+                    _signed(lines.leaf[kept]), _signed(lines.line[kept]), pa.array(lines.least[kept], pa.int32()),
+                    pa.array(fields, pa.list_(pa.int64()))], ["leaf", "line", "least", "fields"])
 
-    return map_batches(_texts(docs), parse, "leaf bigint, line bigint, tokens array<bigint>") \
+    return map_batches(_texts(docs), parse, "leaf bigint, line bigint, least int, fields array<bigint>") \
         .join(leaves, "leaf", "left_semi").dropDuplicates(["line"])
 
 
+def _common_fields(similar: DataFrame) -> DataFrame:
+    """Lines with enough fields that ``LEAST_TEXTS`` texts of their leaf may share, the most common fields first."""
+    fields = similar.select("leaf", "line", "least", "texts", F.explode("fields").alias("field"))
+    common = stored(fields.groupBy("leaf", "field").agg(F.sum("texts").alias("n"))
+                    .where(F.col("n") >= LEAST_TEXTS), "common-fields") \
+        .select(F.col("leaf").alias("of"), F.col("field").alias("common"), "n")
+    return (
+        lookup(fields, common, (F.col("leaf") == F.col("of")) & (F.col("field") == F.col("common")), "inner")
+        .groupBy("leaf", "line", "least", "texts")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "field")), asc=False)["field"].alias("fields"))
+        .where(F.size("fields") >= F.col("least"))
+    )
+
+
+def _similar_lines(similar: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
+    """``line``: hashes of the lines that fit a template of their leaf, one table for each round of counting."""
+    while True:
+        similar = stored(_common_fields(similar), "similar-lines")
+        named = similar.select("leaf", "line", F.slice("fields", F.lit(1), F.col("least")).alias("template"))
+        templates = stored(
+            named.join(lines.select("line", "text_key"), "line").select("leaf", "template", "text_key").distinct()
+            .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+            .select(F.col("leaf").alias("of"), "template", F.element_at("template", -1).alias("rarest")), "templates")
+        if templates.isEmpty():
+            return
+        fields = similar.select("leaf", "line", "fields", F.explode("fields").alias("field"))
+        fitting = stored(
+            lookup(fields, templates, (F.col("leaf") == F.col("of")) & (F.col("field") == F.col("rarest")), "inner")
+            .where(F.size(F.array_except("template", "fields")) == 0).select("line").distinct(), "fitting-lines")
+        yield fitting
+        similar = similar.join(fitting, "line", "left_anti")
+
+
 def recurring_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line``: hashes of the lines that fit a template found in ``LEAST_TEXTS`` texts or more."""
     texts_with = lines.select("leaf", "line", "text_key").distinct().groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("texts"))
     texts_with = stored(texts_with, "texts-with-line")
-    same = texts_with.where(F.col("texts") >= LEAST_TEXTS).select("line")
-    single = texts_with.where(F.col("texts") < LEAST_TEXTS)
-    leaves = stored(single.groupBy("leaf").agg(F.sum("texts").alias("n"), F.count(F.lit(1)).alias("n_lines"))
-                    .where(F.col("n") >= LEAST_TEXTS), "shared-leaves")
-
-    candidates = stored(_lines_of_leaves(docs, leaves).join(single.select("line", "texts"), "line"), "leaf-lines")
-    fixed = (
-        candidates.select("leaf", F.posexplode("tokens").alias("place", "token"))
-        .groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("n"))
-        .join(leaves.select("leaf", "n_lines"), "leaf").where(F.col("n") >= FIXED_SHARE * F.col("n_lines"))
-        .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed"))
-    )
-    fits = F.forall(F.map_entries("fixed"), lambda e: F.get("tokens", e["key"]) == e["value"])
-    fitting = candidates.join(fixed, "leaf") \
-        .where((F.size("fixed") >= LEAST_FIXED * F.size("tokens")) & fits).select("leaf", "line", "texts")
-    enough = fitting.groupBy("leaf").agg(F.sum("texts").alias("n")).where(F.col("n") >= LEAST_TEXTS)
-    return same.unionByName(fitting.join(enough, "leaf", "left_semi").select("line"))
+    found = texts_with.where(F.col("texts") >= LEAST_TEXTS).select("line")
+    single = texts_with.where((F.col("texts") < LEAST_TEXTS) & (F.col("leaf") != NO_LEAF))
+    leaves = stored(single.groupBy("leaf").agg(F.sum("texts").alias("n"))
+                    .where(F.col("n") >= LEAST_TEXTS).select("leaf"), "shared-leaves")
+    if leaves.isEmpty():
+        return found
+    similar = stored(_lines_of_leaves(docs, leaves).join(single.select("line", "texts"), "line"), "leaf-lines")
+    for fitting in _similar_lines(similar, lines):
+        found = found.unionByName(fitting)
+    return found
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
