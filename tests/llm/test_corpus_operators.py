@@ -245,6 +245,11 @@ def test_several_templates_in_one_leaf(spark):
     assert kept_lines(spark, [thread, "another text"])[0] == thread.split("\n")
 
 
+def test_short_lines_recur(spark):
+    found = kept_lines(spark, [f"Les.\nown{chr(97 + i)}\n\nAnd more.\nItem {i}\nend of {'x' * (i + 1)}" for i in range(20)])
+    assert all(found[i] == [f"own{chr(97 + i)}", "", f"Item {i}", f"end of {'x' * (i + 1)}"] for i in range(20))
+
+
 def test_license_notices(spark):
     texts = ["Some prose.\nReleased under the MIT License.\nMore prose.", "All rights reserved.",
              "Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.",

@@ -16,7 +16,8 @@ similar. Lines that fit a template leave the leaf, and the rest is counted anew
 until no template is left, so that common values of one template do not hide another.
 
 Copies of a whole document count as one text, so a copied document is not taken
-for boilerplate. Lines of fewer than ``LEAST_TOKENS`` tokens are left alone.
+for boilerplate. Lines of fewer than ``LEADING`` tokens recur only if they are equal
+as written, digits included. Blank lines are left alone.
 
 Edge cases: a null text stays null; an empty text has no lines to drop; rows that
 share a ``doc_id`` are treated each by its text; an empty table gives an empty
@@ -30,6 +31,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,6 @@ from turnstile.llm.frames import lookup, map_batches, stored
 from turnstile.llm.words import HashedWords
 
 LEADING = 3
-LEAST_TOKENS = 3
 LEAST_TEXTS = 20
 # Share of places that must be fixed.
 LEAST_FIXED = 0.5
@@ -54,7 +55,7 @@ def generalised(token: bytes) -> bytes:
 
 
 class Lines(NamedTuple):
-    """Lines with enough tokens of some texts, one after another; ``leaf``, ``line`` and ``fields`` are hashes."""
+    """Lines with tokens of some texts, one after another; ``leaf``, ``line`` and ``fields`` are hashes."""
 
     text: np.ndarray
     number: np.ndarray
@@ -72,7 +73,7 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
     for i, whole in enumerate(texts):
         for n, line in enumerate(whole.split(b"\n")):
             found = line.split()
-            if len(found) >= LEAST_TOKENS:
+            if found:
                 text.append(i)
                 number.append(n)
                 size.append(len(found))
@@ -82,6 +83,10 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
     if not len(size):
         none = np.empty(0, np.int64)
         return Lines(none, none, tokens, tokens, none, tokens, start, none.astype(bool))
+    wildcard = tokens == np.uint64(hashed[WILDCARD])
+    as_written = np.repeat(size < LEADING, size)
+    for i in np.flatnonzero(wildcard & as_written).tolist():
+        tokens[i] = xxhash.xxh3_64_intdigest(words[i])
     place = np.arange(len(tokens)) - np.repeat(start, size)
     odd = (2 * place + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
     mixed = (tokens ^ (tokens >> np.uint64(31))) * odd
@@ -89,9 +94,8 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
     length = size.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
     leaf = np.add.reduceat(np.where(place < LEADING, mixed, np.uint64(0)), start) ^ length
 
-    fixed = tokens != np.uint64(hashed[WILDCARD])
-    later = fixed & (place >= LEADING)
-    n_fixed, n_later = (np.add.reduceat(x.astype(np.int64), start) for x in (fixed, later))
+    later = ~wildcard & (place >= LEADING)
+    n_fixed, n_later = (np.add.reduceat(x.astype(np.int64), start) for x in (~wildcard, later))
     least = np.maximum(np.ceil(LEAST_FIXED * (size - LEADING)), np.ceil(LEAST_FIXED * size) - (n_fixed - n_later))
     # With one place after the leading ones, or too few fixed tokens, no other line can be similar.
     leaf[(size < LEADING + 2) | (n_later < least)] = NO_LEAF
