@@ -250,6 +250,11 @@ def test_short_lines_recur(spark):
     assert all(found[i] == [f"own{chr(97 + i)}", "", f"Item {i}", f"end of {'x' * (i + 1)}"] for i in range(20))
 
 
+def test_rows_of_numbers_stay(spark):
+    found = kept_lines(spark, [f"{i} {i + 5} {7 * i}\nkg {i} {i * i} 3\n1 2 3 4\npage {i} of {i + 9}" for i in range(25)])
+    assert all(found[i] == [f"{i} {i + 5} {7 * i}", f"kg {i} {i * i} 3"] for i in range(25))
+
+
 def test_license_notices(spark):
     texts = ["Some prose.\nReleased under the MIT License.\nMore prose.", "All rights reserved.",
              "Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.",

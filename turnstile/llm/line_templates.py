@@ -16,8 +16,9 @@ similar. Lines that fit a template leave the leaf, and the rest is counted anew
 until no template is left, so that common values of one template do not hide another.
 
 Copies of a whole document count as one text, so a copied document is not taken
-for boilerplate. Lines of fewer than ``LEADING`` tokens recur only if they are equal
-as written, digits included. Blank lines are left alone.
+for boilerplate. Lines of fewer than ``LEADING`` tokens, and lines that are mostly
+wildcards such as rows of numbers, recur only if they are equal as written, digits
+included. Blank lines are left alone.
 
 Edge cases: a null text stays null; an empty text has no lines to drop; rows that
 share a ``doc_id`` are treated each by its text; an empty table gives an empty
@@ -84,7 +85,8 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
         none = np.empty(0, np.int64)
         return Lines(none, none, tokens, tokens, none, tokens, start, none.astype(bool))
     wildcard = tokens == np.uint64(hashed[WILDCARD])
-    as_written = np.repeat(size < LEADING, size)
+    n_fixed = np.add.reduceat((~wildcard).astype(np.int64), start)
+    as_written = np.repeat((size < LEADING) | (n_fixed < LEAST_FIXED * size), size)
     for i in np.flatnonzero(wildcard & as_written).tolist():
         tokens[i] = xxhash.xxh3_64_intdigest(words[i])
     place = np.arange(len(tokens)) - np.repeat(start, size)
@@ -95,7 +97,7 @@ def parse_lines(texts: list[bytes], hashed: HashedWords) -> Lines:
     leaf = np.add.reduceat(np.where(place < LEADING, mixed, np.uint64(0)), start) ^ length
 
     later = ~wildcard & (place >= LEADING)
-    n_fixed, n_later = (np.add.reduceat(x.astype(np.int64), start) for x in (~wildcard, later))
+    n_later = np.add.reduceat(later.astype(np.int64), start)
     least = np.maximum(np.ceil(LEAST_FIXED * (size - LEADING)), np.ceil(LEAST_FIXED * size) - (n_fixed - n_later))
     # With one place after the leading ones, or too few fixed tokens, no other line can be similar.
     leaf[(size < LEADING + 2) | (n_later < least)] = NO_LEAF
