@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -266,6 +267,28 @@ def test_license_notices(spark):
     assert found[3]["n_unknown"] == 1 and found[4]["n_unknown"] == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+           "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    prose = ("All of the village had rights to the meadow, and copyright was no concern of theirs. The general public came "
+             "to see the source of the river, and a licence was granted to use the software of the mill free of charge.")
+    texts = [f"Some prose.\n\n{textwrap.fill(notice, width)}\n\nMore prose."
+             for notice in (mit, bsd, gpl, prose) for width in (40, 70, 78)]
+    texts.append("Copyright (c) 2015 The Authors. All rights\nreserved.\n" + textwrap.fill(bsd, 70))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(rows).collect()}
+    assert [found[i]["families"] for i in range(12)] == [["mit"]] * 3 + [["bsd"]] * 3 + [["gpl"]] * 3 + [[]] * 3
+    assert [found[i]["n_notices"] for i in range(9)] == [1] * 9
+    assert "bsd" in found[12]["families"]
+
+
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = corpus_pipeline.run(spark, folder).collect()

@@ -7,13 +7,20 @@ regression on held-back variants turns its scores into the probability that the
 named family is right. A paragraph counts as a notice if that probability is
 high enough and it also shares enough words with a notice of that family.
 
-Edge cases: a null or empty text has no notices; a paragraph that speaks of
-licences but fits no family counts as ``n_unknown``; rows that share a
+Every line is judged on its own. Notices are often wrapped, so a line that speaks
+of licences is also judged together with the words around it, up to the next blank
+lines. Such a passage must share word pairs, not just words, with the notice, as
+long passages have many common words by chance.
+
+Edge cases: a null or empty text has no notices; a line that speaks of licences
+but fits no family, alone or in its passage, counts as ``n_unknown``; a wrapped
+notice counts once for each paragraph and family; rows that share a
 ``doc_id`` are scanned each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,8 +36,10 @@ UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 FEATURES = 2 ** 14
 LEAST_PROBABILITY = 0.5
-# Share of a notice's distinct words that a paragraph must have.
+# Share of a notice's distinct words, or word pairs, that a paragraph must have.
 LEAST_SHARED = 0.6
+# Words of the same paragraph that are judged before and after a line; no notice is longer.
+AROUND = 40
 # What may stand around a notice; each notice and sentence is trained with each of these.
 SETTINGS = ("{}", "Note: {}", "{} See the file for details.", "(c) 2024 The Authors. {}", "{} Thank you for reading.",
             "Terms of use. {}", "2019-2023. {}", "{} Contact us with any question.")
@@ -71,37 +80,78 @@ def train(spark: SparkSession) -> tuple[PipelineModel, LogisticRegressionModel]:
     return model, calibration
 
 
-def _shared_words(words: Column, family: Column) -> Column:
-    """Largest share of the distinct words of one of the family's notices that ``words`` has."""
+def _shared(terms: Column, family: Column, n: int) -> Column:
+    """Largest share of the distinct runs of ``n`` words of one of the family's notices that ``terms`` has."""
     def distinct(notice: str) -> Column:
-        return F.array_distinct(F.split(F.lower(F.trim(F.regexp_replace(F.lit(notice), r"[^\p{L}\p{N}]+", " "))), " "))
+        words = re.findall(r"[^\W_]+", notice.lower())
+        runs = dict.fromkeys(" ".join(words[i:i + n]) for i in range(len(words) - n + 1))
+        return F.array(*map(F.lit, runs))
 
     def share(notice: str) -> Column:
-        return F.size(F.array_intersect(words, distinct(notice))) / F.size(distinct(notice))
+        return F.size(F.array_intersect(terms, distinct(notice))) / F.size(distinct(notice))
 
     best = F.lit(0.0)
     for i, name in enumerate(FAMILIES[1:], 1):
-        best = F.when(family == i, reduce(F.greatest, [share(n) for n in NOTICES[name]], F.lit(0.0))).otherwise(best)
+        best = F.when(family == i, reduce(F.greatest, [share(text) for text in NOTICES[name]], F.lit(0.0))).otherwise(best)
     return best
 
 
+def _passages(text: Column) -> Column:
+    """Each line that has a sign, alone or with the start of the next: ``block, line, passage``.
+
+    ``line`` is null if the sign is cut by the line's end; ``passage`` is null if
+    the line is a paragraph of its own.
+    """
+    def of_block(block: Column, number: Column) -> Column:
+        lines = F.split(block, "\n")
+
+        def of_line(line: Column, i: Column) -> Column:
+            following = F.coalesce(F.get(lines, i + 1), F.lit(""))
+            before = F.array_join(F.slice(lines, F.greatest(i - AROUND + 1, F.lit(1)), F.least(i, F.lit(AROUND))), " ")
+            after = F.array_join(F.slice(lines, i + 2, F.lit(AROUND)), " ")
+            passage = F.concat_ws(" ", F.substring_index(before, " ", -AROUND), line, F.substring_index(after, " ", AROUND))
+            alone = line.rlike(SIGNS)
+            cut = ~alone & ~following.rlike(SIGNS) & F.concat_ws(" ", line, following).rlike(SIGNS)
+            return F.when(alone | cut, F.struct(
+                number.alias("block"), F.when(alone, line).alias("line"),
+                F.when(F.size(lines) > 1, passage).alias("passage")))
+
+        return F.filter(F.transform(lines, of_line), lambda x: x.isNotNull())
+
+    one_space = F.regexp_replace(text, r"[ \t\r\f]+", " ")
+    blocks = F.split(one_space, r"\n(?: ?\n)+")
+    return F.when(F.regexp_replace(text, r"\s+", " ").rlike(SIGNS), F.flatten(F.transform(blocks, of_block)))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, families`` (sorted), ``n_notices``, ``n_unknown``."""
     model, calibration = train(docs.sparkSession)
     slope, intercept = float(calibration.coefficients[0]), float(calibration.intercept)
-    signs = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(SIGNS))
-    paragraphs = docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), signs.alias("found")) \
-        .select("doc_id", "row_no", F.explode_outer("found").alias("found")) \
-        .select("doc_id", "row_no", F.coalesce("found", F.lit("")).alias("paragraph"))
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), _passages(F.col("text")).alias("found")) \
+        .select("doc_id", "row_no", F.posexplode_outer("found").alias("at", "found"))
+    both = F.array(F.struct(F.lit(False).alias("wrapped"), F.col("found.line").alias("paragraph")),
+                   F.struct(F.lit(True).alias("wrapped"), F.col("found.passage").alias("paragraph")))
+    paragraphs = found.select("doc_id", "row_no", "at", "found.block", F.explode_outer(
+        F.filter(both, lambda x: x["paragraph"].isNotNull())).alias("p")) \
+        .select("doc_id", "row_no", "at", "block", "p.wrapped", F.coalesce("p.paragraph", F.lit("")).alias("paragraph"))
     judged = model.transform(paragraphs)
     probability = 1 / (1 + F.exp(-(_certainty(vector_to_array("probability")) * slope + intercept)))
-    is_notice = (F.col("prediction") > 0) & (probability >= LEAST_PROBABILITY) \
-        & (_shared_words(F.col("words"), F.col("prediction")) >= LEAST_SHARED)
-    name = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
+    family = F.col("prediction")
+    shared = F.when(F.col("wrapped"), _shared(F.col("pairs"), family, 2)).otherwise(_shared(F.col("words"), family, 1))
+    is_notice = (family > 0) & (probability >= LEAST_PROBABILITY) & (shared >= LEAST_SHARED)
+    name = F.element_at(F.array(*map(F.lit, FAMILIES)), family.cast("int") + 1)
+    lines = (
+        judged.select("doc_id", "row_no", "at", "block", "wrapped", F.when(is_notice, name).alias("family"))
+        .groupBy("row_no", "doc_id", "at", "block")
+        .agg(F.max(F.when(~F.col("wrapped"), F.col("family"))).alias("alone"),
+             F.max(F.when(F.col("wrapped"), F.col("family"))).alias("around"))
+    )
+    in_passages = F.collect_set(F.when(F.col("around").isNotNull(), F.struct("block", F.col("around").alias("family"))))
+    in_lines = F.collect_set(F.when(F.col("alone").isNotNull(), F.struct("block", F.col("alone").alias("family"))))
     return (
-        judged.select("doc_id", "row_no", (F.col("paragraph") != "").alias("seen"), F.when(is_notice, name).alias("family"))
-        .groupBy("row_no", "doc_id")
-        .agg(F.array_sort(F.collect_set("family")).alias("families"), F.count("family").alias("n_notices"),
-             F.count(F.when(F.col("seen") & F.col("family").isNull(), 1)).alias("n_unknown"))
-        .drop("row_no")
+        lines.groupBy("row_no", "doc_id")
+        .agg(F.count("alone").alias("n_alone"), in_lines.alias("in_lines"), in_passages.alias("in_passages"),
+             F.count(F.when(F.col("block").isNotNull() & F.coalesce("alone", "around").isNull(), 1)).alias("n_unknown"))
+        .select("doc_id", F.array_sort(F.array_union("in_lines.family", "in_passages.family")).alias("families"),
+                (F.col("n_alone") + F.size(F.array_except("in_passages", "in_lines"))).alias("n_notices"), "n_unknown")
     )
