@@ -246,6 +246,13 @@ def test_several_templates_in_one_leaf(spark):
     assert kept_lines(spark, [thread, "another text"])[0] == thread.split("\n")
 
 
+def test_template_with_a_word_changed_anywhere(spark):
+    words = "this made up notice has many words and each text that holds it has another one of them changed".split()
+    lines = [" ".join([*words[:at], "x" * (i + 1), *words[at + 1:]]) for i in range(64) for at in [3 + i % 16]]
+    found = kept_lines(spark, [f"{line}\n{'y' * (i + 1)}" for i, line in enumerate(lines)])
+    assert all(found[i] == ["y" * (i + 1)] for i in range(64))
+
+
 def test_short_lines_recur(spark):
     found = kept_lines(spark, [f"Les.\nown{chr(97 + i)}\n\nAnd more.\nItem {i}\nend of {'x' * (i + 1)}" for i in range(20)])
     assert all(found[i] == [f"own{chr(97 + i)}", "", f"Item {i}", f"end of {'x' * (i + 1)}"] for i in range(20))

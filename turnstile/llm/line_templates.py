@@ -11,8 +11,9 @@ count as a wildcard from the start. Two kinds of templates recur:
   all places; as many different texts must have a line that fits it.
 
 The templates of a leaf are found by frequency: each line names its most common
-tokens, as many as a template needs, and lines that name the same ones are
-similar. Lines that fit a template leave the leaf, and the rest is counted anew
+tokens, as many as a template needs, and lines that name the same ones form a
+group with a template. A line fits if it has enough of the template's fixed tokens.
+Lines that fit a template leave the leaf, and the rest is counted anew
 until no template is left, so that common values of one template do not hide another.
 
 Copies of a whole document count as one text, so a copied document is not taken
@@ -41,8 +42,8 @@ from turnstile.llm.words import HashedWords
 
 LEADING = 3
 LEAST_TEXTS = 20
-# Share of places that must be fixed.
-LEAST_FIXED = 0.5
+# Share of a group's lines that must agree for a place to be fixed, and of places that must be fixed.
+FIXED_SHARE, LEAST_FIXED = 0.8, 0.5
 FILTER_BITS = 24
 TEXTS_AT_ONCE = 500
 WILDCARD = b"<*>"
@@ -178,17 +179,24 @@ def _similar_lines(similar: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
     """``line``: hashes of the lines that fit a template of their leaf, one table for each round of counting."""
     while True:
         similar = stored(_common_fields(similar), "similar-lines")
-        named = similar.select("leaf", "line", F.slice("fields", F.lit(1), F.col("least")).alias("template"))
-        templates = stored(
-            named.join(lines.select("line", "text_key"), "line").select("leaf", "template", "text_key").distinct()
-            .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
-            .select(F.col("leaf").alias("of"), "template", F.element_at("template", -1).alias("rarest")), "templates")
-        if templates.isEmpty():
+        named = similar.withColumn("named", F.slice("fields", F.lit(1), F.col("least")))
+        groups = stored(
+            named.join(lines.select("line", "text_key"), "line").select("leaf", "named", "text_key").distinct()
+            .groupBy("leaf", "named").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+            .groupBy(F.col("leaf").alias("of"), F.col("named")[0]).agg(F.max(F.struct("n", "named"))["named"].alias("key"))
+            .select("of", "key"), "similar-groups")
+        if groups.isEmpty():
             return
-        fields = similar.select("leaf", "line", "fields", F.explode("fields").alias("field"))
-        fitting = stored(
-            lookup(fields, templates, (F.col("leaf") == F.col("of")) & (F.col("field") == F.col("rarest")), "inner")
-            .where(F.size(F.array_except("template", "fields")) == 0).select("line").distinct(), "fitting-lines")
+        often = F.filter("counts", lambda x: x["n"] >= FIXED_SHARE * F.col("most"))
+        templates = stored(
+            lookup(named, groups, (F.col("leaf") == F.col("of")) & (F.col("named") == F.col("key")), "inner")
+            .select("of", "key", F.explode("fields").alias("field"))
+            .groupBy("of", "key", "field").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("of", "key").agg(F.max("n").alias("most"), F.collect_list(F.struct("n", "field")).alias("counts"))
+            .groupBy("of").agg(F.collect_list(often["field"]).alias("templates")), "templates")
+        fits = F.exists("templates", lambda t: F.size(F.array_intersect(t, "fields")) >= F.col("least"))
+        fitting = stored(lookup(similar, templates, F.col("leaf") == F.col("of"), "inner").where(fits).select("line"),
+                         "fitting-lines")
         yield fitting
         similar = similar.join(fitting, "line", "left_anti")
 
