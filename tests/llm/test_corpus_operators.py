@@ -98,6 +98,13 @@ def test_bounded_loads():
     assert max(loads.values()) - min(loads.values()) < 0.01 * sum(loads.values()) / 8
 
 
+def test_few_documents_move_to_an_added_shard(spark):
+    many = spark.range(20_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 50)) AS text")
+    before, after = ({r["doc_id"]: r["shard"] for r in sharding.assign_shards(many, n).collect()} for n in (10, 11))
+    assert set(after.values()) == set(range(11))
+    assert sum(before[i] != after[i] for i in before) < 0.25 * len(before)
+
+
 def test_mix(spark, docs, empty):
     rnd = random.Random(3)
     many = spark.createDataFrame([(i, "w " * rnd.randint(1, 40), f"s{i % 4}") for i in range(4000)],

@@ -4,10 +4,11 @@ The ring is cut into a fixed number of cells. A document falls into the cell
 its id hashes to, and a cell belongs to the shard whose virtual node comes next
 clockwise. A shard takes cells up to its load bound; a cell that no longer fits
 goes on clockwise to the next shard with room. So balance is certain, and a
-change of sizes moves only the cells that overflow.
+change of sizes moves only the cells that overflow. Cells and virtual nodes keep
+their places when the number of shards changes, so most documents stay.
 
 Spark sums the documents of each cell; the walk round the ring sees only these
-sums (shards x ``CELLS_PER_SHARD`` rows, whatever the corpus holds) and its
+sums (at most ``CELLS`` rows, whatever the corpus holds) and its
 result goes back as a lookup table of the same bounded size.
 
 Edge cases: a null text has no bytes and checksum 0; documents without an id
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.frames import stored
 
-CELLS_PER_SHARD = 1024
+# The same for any number of shards.
+CELLS = 2 ** 17
 VIRTUAL_NODES = 64
 # Share by which a shard may exceed the mean load.
 SLACK = 0.0005
@@ -69,16 +71,15 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     ``size`` is the text's UTF-8 bytes plus ``ROW_BYTES``; ``slot`` numbers the
     documents of a shard from 0 without gaps.
     """
-    cells = shards * CELLS_PER_SHARD
     text = F.coalesce("text", F.lit(""))
     key = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.xxhash64("doc_id"))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("bigint").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.pmod(key, F.lit(cells)).cast("int").alias("cell")), "sized-documents")
+        F.crc32(text).alias("text_crc32"), F.pmod(key, F.lit(CELLS)).cast("int").alias("cell")), "sized-documents")
 
     sums = rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     counts = {r["cell"]: r["n"] for r in sums}
-    placed = place_cells([(r["cell"], r["size"]) for r in sums], shards, cells)
+    placed = place_cells([(r["cell"], r["size"]) for r in sums], shards, CELLS)
     table, filled = [], [0] * shards
     for cell in sorted(placed):
         table.append([cell, placed[cell], filled[placed[cell]]])
