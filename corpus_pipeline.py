@@ -30,7 +30,7 @@ def near(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the proportions of the target mix; some appear twice."""
-    return mixing.mix_documents(docs, **jobs.MIX)
+    return mixing.mix_documents(docs, **jobs.MIX, preference=jobs.mix_preference())
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

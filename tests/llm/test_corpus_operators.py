@@ -18,6 +18,7 @@ from turnstile.llm import (
     byte_bpe,
     exact_dedup,
     jaccard_groups,
+    jobs,
     license_scan,
     line_templates,
     mixing,
@@ -123,6 +124,15 @@ def test_mix(spark, docs, empty):
     assert mixing.mix_report(empty, [3, 1, 2], 1.5, 2.0).count() == 0
 
 
+def test_mix_prefers_long_documents(spark):
+    many = spark.createDataFrame([(i, "word " * (20 if i % 2 else 300), "s") for i in range(2000)],
+                                 "doc_id bigint, text string, source string")
+    mix = {"weights": [1], "total_share": 0.5, "most": 2.0, "preference": jobs.mix_preference()}
+    taken = {r["doc_id"] for r in mixing.mix_report(many, **mix).collect() if r["taken"]}
+    assert sum(i % 2 == 0 for i in taken) > 2 * sum(i % 2 for i in taken)
+    assert {r["doc_id"] for r in mixing.mix_documents(many, **mix).collect()} == taken
+
+
 def test_byte_bpe(docs, empty):
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken"
     ranks = byte_bpe.load_ranks(path)

@@ -24,6 +24,8 @@ from turnstile.session import fresh_dir
 SHARDS = 40
 # Weights of the sources in order, the mix's size as a share of the corpus, and how often a source may repeat.
 MIX = {"weights": [3, 1, 2], "total_share": 1.5, "most": 2.0}
+# Characters from which a document is fully wanted in the mix, and the preference of the shortest ones.
+FULL_LENGTH, LEAST_PREFERENCE = 1000, 0.05
 LEAST_QUALITY = 0.3
 END_ID = 1
 
@@ -79,9 +81,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_groups.near_duplicate_groups(documents(spark, folder))
 
 
+def mix_preference() -> Column:
+    """How much the mix prefers a document: in proportion to its length, up to ``FULL_LENGTH``."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return F.greatest(F.least(length / FULL_LENGTH, F.lit(1.0)), F.lit(LEAST_PREFERENCE))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document by a mix of all sources to target weights."""
-    return mixing.mix_report(documents(spark, folder), **MIX)
+    return mixing.mix_report(documents(spark, folder), **MIX, preference=mix_preference())
 
 
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

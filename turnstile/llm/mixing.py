@@ -136,21 +136,25 @@ def _copies(ticket: Column, preference: Column) -> Column:
     return (F.col("whole") + F.when(F.coalesce(drawn, F.lit(False)), 1).otherwise(0)).cast("int")
 
 
-def mix_report(docs: DataFrame, weights: list[float], total_share: float, most: float, seed: int = 0) -> DataFrame:
+def mix_report(docs: DataFrame, weights: list[float], total_share: float, most: float, seed: int = 0,
+               preference: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken`` (words taken, repeats counted)."""
-    sized, plan = plan_mix(docs, weights, total_share, most, seed)
+    sized, plan = plan_mix(docs, weights, total_share, most, seed, preference)
     plan = plan.withColumnRenamed("source", "of")
     return lookup(sized, plan, F.col("source").eqNullSafe(F.col("of")), "inner").select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * _copies(F.col("ticket"), F.col("preference"))).alias("taken"))
 
 
-def mix_documents(docs: DataFrame, weights: list[float], total_share: float, most: float, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: list[float], total_share: float, most: float, seed: int = 0,
+                  preference: Column | None = None) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: a document taken twice is two rows."""
-    _, plan = plan_mix(docs, weights, total_share, most, seed)
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), _ticket(seed).alias("ticket"))
+    preference = F.lit(1.0) if preference is None else preference
+    _, plan = plan_mix(docs, weights, total_share, most, seed, preference)
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), _ticket(seed).alias("ticket"),
+                       preference.cast("double").alias("preference"))
     return (
         lookup(rows, plan, F.col("from").eqNullSafe(F.col("source")), "inner")
-        .withColumn("copies", _copies(F.col("ticket"), F.lit(1.0)))
+        .withColumn("copies", _copies(F.col("ticket"), F.col("preference")))
         .where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
     )
