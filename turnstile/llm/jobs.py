@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from turnstile.llm import (
     byte_bpe,
     exact_dedup,
+    filter_audit,
     jaccard_groups,
     license_scan,
     line_templates,
     mixing,
+    periodic_runs,
     quality_model,
     quality_rules,
     sharding,
+    simhash_trees,
     token_store,
 )
 from turnstile.session import fresh_dir
@@ -120,3 +123,26 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(documents(spark, folder), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    failures = filter_audit.text_failures(F.col("text"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    failed = filter_audit.failed_sets(documents(spark, folder), labels, "source", failures)
+    return filter_audit.audit_orders(failed, [*failures, "E"])
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the group of documents with similar ones."""
+    return simhash_trees.near_duplicate_groups(documents(spark, folder))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its most repeated run, and digests of all runs and of the rest."""
+    best = periodic_runs.most_repeated(F.col("runs"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs.periodic_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
