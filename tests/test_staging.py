@@ -254,3 +254,25 @@ def test_wrong_typed_value_keeps_document_ok(spark):
     assert (row["status"], row["orders"]) == ("ok", 2)
     ids = [r["order_id"] for r in staging.flatten_orders(staging.order_rows(parsed)).collect()]
     assert sorted(ids, key=lambda v: (v is not None, v)) == [None, 7]
+
+
+def test_elements_of_other_types_and_trailing_text(spark):
+    # Made-up exports: lists with an element that is no object, and texts that go on after their object.
+    texts = {
+        "a": '{"orders":[1,{"order_id":2,"products":["x",{"order_product_id":3,"amount_inc_tax":1.50,"tickets":[[],{"ticket_id":4}]}]}],'
+             '"included":{"venues":[7,{"id":5,"name":"Hall"}]}}',
+        "b": '{"orders":[]}] junk', "c": '{"orders":[]}][', "d": '{"orders":[{"order_id":6}]} \n', "e": '{"orders":{}}',
+        "f": '{"orders":[2,{"order_id":8}],"inc',
+    }
+    parsed = staging.parse_documents(spark.createDataFrame(
+        [("orders", None, "p", k, bytearray(v.encode())) for k, v in texts.items()],
+        "source string, archive string, path string, file_name string, content binary"))
+    assert {r["file_name"]: (r["status"], r["orders"]) for r in staging.export_status(parsed).collect()} == {
+        "a": ("ok", 2), "b": ("salvaged", 0), "c": ("salvaged", 0), "d": ("ok", 1), "e": ("ok", 0), "f": ("salvaged", 2)}
+    rows = staging.order_rows(parsed)
+    assert {(r["source_file"], r["position"], r["order_id"]) for r in staging.flatten_orders(rows).collect()} == {
+        ("a", 0, None), ("a", 1, 2), ("d", 0, 6), ("f", 0, None), ("f", 1, 8)}
+    assert {(r["order_id"], r["order_product_id"], r["amount_inc_tax"]) for r in staging.flatten_products(rows).collect()} == {
+        (2, None, None), (2, 3, Decimal("1.50"))}
+    assert {r["ticket_id"] for r in staging.flatten_tickets(rows).collect()} == {None, 4}
+    assert {(r["id"], r["name"]) for r in staging.reference_table(parsed, "venues").collect()} == {(None, None), (5, "Hall")}

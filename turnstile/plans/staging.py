@@ -9,8 +9,9 @@ Anything else is ``rejected`` and reported, never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile import schemas
 from turnstile.functions import joined_ids
@@ -28,6 +29,31 @@ def order_documents(ingested: DataFrame, source: str = "orders",
         (F.col("source") == source) & F.col("file_name").rlike(name_regex))
 
 
+def _element_wise(text: Column, kind: T.StructType) -> Column:
+    """The JSON object ``text`` as ``kind``, each list element read on its own.
+
+    Read in one go, a list loses all its elements if one of them is no object.
+    Here only that element has no values.
+    """
+    def has_lists(field: T.DataType) -> bool:
+        return isinstance(field, T.StructType) and any(isinstance(f.dataType, T.ArrayType) for f in field)
+
+    def is_list(field: T.DataType) -> bool:
+        return isinstance(field, T.ArrayType) and isinstance(field.elementType, T.StructType)
+
+    def as_text(field: T.DataType) -> T.DataType:
+        return T.ArrayType(T.StringType()) if is_list(field) else T.StringType() if has_lists(field) else field
+
+    outer = F.from_json(text, T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in kind]), STRICT_JSON)
+
+    def value(name: str, field: T.DataType) -> Column:
+        if is_list(field):
+            return F.transform(outer[name], lambda e: _element_wise(e, field.elementType))
+        return _element_wise(outer[name], field) if has_lists(field) else outer[name]
+
+    return F.when(text.isNotNull(), F.struct(*[value(f.name, f.dataType).alias(f.name) for f in kind]))
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse each export once.
 
@@ -35,32 +61,33 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     where ``orders`` is the array of order structs (empty when none) and
     ``included`` the side-loaded reference lists (null unless ``ok``).
     """
-    text = F.col("content").cast("string")
-    # Read as the only element of an array, a text counts as one JSON object only if
-    # nothing follows it; values of another type than the schema's are read as null.
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schemas.DOCUMENT}>", STRICT_JSON)
-    step1 = documents.select(
-        "source", "archive", "path", "file_name",
-        text.alias("_text"),
+    text = F.col("_text")
+    # A text is one JSON value if a seal put after it in an array is still the second and last element.
+    seal = F.sha2(text, 256)
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT_JSON)
+    is_object = (F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == seal) & text.rlike(r"^[ \t\r\n]*\{")
+    order, document = T.DataType.fromDDL(schemas.ORDER), T.DataType.fromDDL(schemas.DOCUMENT)
+    whole = F.from_json(text, T.StructType([*document, T.StructField("_misread", T.StringType())]),
+                        {**STRICT_JSON, "columnNameOfCorruptRecord": "_misread"})
+    checked = documents.select(
+        "source", "archive", "path", "file_name", F.col("content").cast("string").alias("_text"),
         F.expr("is_valid_utf8(cast(content as string))").alias("_utf8"),
-        whole.alias("_whole"),
-    )
-    is_ok = F.coalesce(F.col("_utf8") & (F.size("_whole") == 1) & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    # Elements are taken as text first, so one that is no object still counts as an element.
+    ).withColumn("_ok", F.coalesce(F.col("_utf8") & is_object, F.lit(False)))
     elements = F.from_json(F.expr("substring(_text, instr(_text, '['))"), "array<string>", STRICT_JSON)
-    step2 = step1.select(
-        "*",
-        F.when(is_ok, F.col("_whole")[0]).alias("_doc"),
-        is_ok.alias("_ok"),
-        F.when(~is_ok & F.col("_utf8") & F.col("_text").contains("["),
-               F.transform(elements, lambda e: F.from_json(e, schemas.ORDER, STRICT_JSON)))
+    read = checked.select(
+        "*", F.when(F.col("_ok"), whole).alias("_whole"),
+        F.when(~F.col("_ok") & F.col("_utf8") & text.contains("["), F.transform(elements, lambda e: _element_wise(e, order)))
         .alias("_salvage"),
     )
+    # A value of another type than expected was met: read again, element by element.
+    again = _element_wise(F.when(F.col("_whole._misread").isNotNull(), text), document)
+    parts = read.withColumn("_doc", F.when(F.col("_whole._misread").isNull(), F.struct("_whole.orders", "_whole.included"))
+                            .otherwise(again))
     status = (F.when(F.col("_ok"), F.lit("ok"))
               .when(F.col("_salvage").isNotNull(), F.lit("salvaged"))
               .otherwise(F.lit("rejected")))
     empty = F.array().cast(schemas.ORDERS_ARRAY)
-    return step2.select(
+    return parts.select(
         "source", "archive", "path", "file_name",
         status.alias("status"),
         F.when(F.col("_ok") | F.col("_salvage").isNotNull(), F.lit(None).cast("string"))
