@@ -50,6 +50,11 @@ def signed_money_text(c) -> Column:
     return F.concat(F.when(F.round(amount, 0) > 0, "+").otherwise(""), money_text(amount))
 
 
+def difference_text(c) -> Column:
+    """Whole euros that always show their sign: ``+5 €``, ``-12 340 €``, ``+0 €``."""
+    return F.concat(F.when(_col(c) >= 0, "+").otherwise(""), money_text(c))
+
+
 # French month names, January to December.
 FRENCH_MONTHS = ["Janvier", "Février", "Mars", "Avril", "Mai", "Juin",
                  "Juillet", "Août", "Septembre", "Octobre", "Novembre", "Décembre"]

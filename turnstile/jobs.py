@@ -11,8 +11,9 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnstile.plans import audits, briefs, model, refresh, revenue, staging, standin, warehouse
+from turnstile.plans import audits, briefs, integrity, model, refresh, restatements, revenue, staging, warehouse
 from turnstile.session import fresh_dir, work_dir
 from turnstile.sources import api, delimited, lake, registry
 from turnstile.streaming import jobs as streams
@@ -24,10 +25,19 @@ def _output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
+def _saved(table: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write a job's table to its own folder, replacing that of an earlier run, and read it back."""
+    path = _output_dir(table.sparkSession, name, data_dir)
+    refresh.write_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # ingest and staging
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry scan of archive entries and drop files, gzip inflated, unreadable ones flagged."""
-    return Tables(spark, data_dir).ingested.select(*registry.INGEST_COLUMNS)
+    files = Tables(spark, data_dir).ingested.select(*registry.INGEST_COLUMNS)
+    _saved(files.where(F.col("status") == "rejected").drop("content"), "rejected_files", data_dir)
+    return files
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +46,10 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status (ok, salvaged, rejected) and order count of every order export."""
-    return staging.export_status(Tables(spark, data_dir).parsed)
+    """Write the ten staged tables and the rejects; status (ok, salvaged, rejected) and order count of every export."""
+    t = Tables(spark, data_dir)
+    refresh.stage_exports(t, _output_dir(spark, "staging", data_dir))
+    return staging.export_status(t.parsed)
 
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,38 +104,38 @@ def latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each match session of the side-loaded reference data."""
-    return Tables(spark, data_dir).reference("sessions")
+    return _saved(Tables(spark, data_dir).reference("sessions"), "staged_sessions", data_dir)
 
 
 def staged_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each venue."""
-    return Tables(spark, data_dir).reference("venues")
+    return _saved(Tables(spark, data_dir).reference("venues"), "staged_venues", data_dir)
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each season event."""
-    return Tables(spark, data_dir).reference("events")
+    return _saved(Tables(spark, data_dir).reference("events"), "staged_events", data_dir)
 
 
 def staged_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each competition."""
-    return Tables(spark, data_dir).reference("competitions")
+    return _saved(Tables(spark, data_dir).reference("competitions"), "staged_competitions", data_dir)
 
 
 def staged_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each team."""
-    return Tables(spark, data_dir).reference("teams")
+    return _saved(Tables(spark, data_dir).reference("teams"), "staged_teams", data_dir)
 
 
 # warehouse
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match dimension."""
-    return Tables(spark, data_dir).dim_match
+    return _saved(Tables(spark, data_dir).dim_match, "dim_match", data_dir)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed customer dimension over orders, concessions and the shop."""
-    return Tables(spark, data_dir).dim_customer
+    return _saved(Tables(spark, data_dir).dim_customer, "dim_customer", data_dir)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,33 +145,33 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live tickets with the buyer's key."""
-    return Tables(spark, data_dir).fact_tickets
+    return _saved(Tables(spark, data_dir).fact_tickets, "fact_tickets", data_dir)
 
 
 def fact_concessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food-and-drink transactions attached to a match by date."""
-    return Tables(spark, data_dir).fact_concessions
+    return _saved(Tables(spark, data_dir).fact_concessions, "fact_concessions", data_dir)
 
 
 def fact_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop lines, attributed to a match when the buyer saw exactly one."""
-    return Tables(spark, data_dir).fact_shop
+    return _saved(Tables(spark, data_dir).fact_shop, "fact_shop", data_dir)
 
 
 def fact_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery charges at order level."""
-    return Tables(spark, data_dir).fact_charges
+    return _saved(Tables(spark, data_dir).fact_charges, "fact_charges", data_dir)
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments."""
-    return Tables(spark, data_dir).fact_payments
+    return _saved(Tables(spark, data_dir).fact_payments, "fact_payments", data_dir)
 
 
 # revenue analytics
 def revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue mart: one row per match."""
-    return Tables(spark, data_dir).revenue_per_match
+    return _saved(Tables(spark, data_dir).revenue_per_match, "revenue_per_match", data_dir)
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +181,7 @@ def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-match training history of the revenue model."""
-    return Tables(spark, data_dir).match_history
+    return _saved(Tables(spark, data_dir).match_history, "match_history", data_dir)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +247,23 @@ def concession_date_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.concession_date_mapping(t.fact_concessions, t.dim_match)
 
 
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue per competition, venue, weekday and month, and what each factor explains of the variance."""
+    return revenue.revenue_drivers(Tables(spark, data_dir).match_history)
+
+
+def concession_uptake_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticket buyers of each match also buy food and drink there, and what they spend."""
+    t = Tables(spark, data_dir)
+    return revenue.concession_uptake(t.fact_tickets, t.fact_concessions, t.dim_match)
+
+
+def ticket_revenue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger of the exports that changed a match's ticket revenue."""
+    t = Tables(spark, data_dir)
+    return restatements.ticket_revenue_changes(t.staged("tickets"), t.staged("products"))
+
+
 def ticket_sales_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live tickets by days before the match, with the running total."""
     t = Tables(spark, data_dir)
@@ -256,12 +285,17 @@ def approx_ticket_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 # delimited sources, landing, HTTP snapshots, rejects
 def stage_concession_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food-and-drink CSV files split into staged text records."""
-    return delimited.stage_concession_csv(Tables(spark, data_dir).ingested)
+    return _saved(delimited.stage_concession_csv(Tables(spark, data_dir).ingested), "stage_concession_csv", data_dir)
 
 
 def stage_shop_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop CSV files split into staged text records."""
-    return delimited.stage_shop_csv(Tables(spark, data_dir).ingested)
+    return _saved(delimited.stage_shop_csv(Tables(spark, data_dir).ingested), "stage_shop_csv", data_dir)
+
+
+def typed_concession_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food-and-drink CSV records with typed quantity and amounts, written as a table."""
+    return _saved(delimited.typed_concessions(stage_concession_csv(spark, data_dir)), "typed_concession_csv", data_dir)
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,13 +304,26 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are inflated once, into a table that both the lake and the report are
     made from. Files that an earlier run has landed are not landed again.
     """
+    return _land(spark, data_dir)[0]
+
+
+def _land(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The landing report of ``land_raw_files`` and the lake's folder."""
     t = Tables(spark, data_dir)
     given, lake_dir, found = t.raw("lake_manifest"), _output_dir(spark, "lake", data_dir), fresh_dir(spark, "to-land")
     lake.files_to_land(t.ingested).write.parquet(found)
     files = spark.read.parquet(found)
     lake.append_versions(lake.landing_plan(files, lake.lake_manifest(spark, lake_dir, given)), lake_dir,
                          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return lake.landing_plan(files, given).select(*lake.LANDING_COLUMNS)
+    return lake.landing_plan(files, given).select(*lake.LANDING_COLUMNS), lake_dir
+
+
+def lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file version of the lake after a landing, read back from it: landed before, landed now, current."""
+    report, lake_dir = _land(spark, data_dir)
+    due = report.where(F.col("change") != "unchanged").select(*lake.IDENTITY, "sha256")
+    landed = lake.lake_manifest(spark, lake_dir).join(due, [*lake.IDENTITY, "sha256"], "left_semi")
+    return lake.lake_versions(Tables(spark, data_dir).raw("lake_manifest"), landed)
 
 
 def snapshot_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +334,7 @@ def snapshot_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input that could not be used, with the stage and reason."""
     t = Tables(spark, data_dir)
-    return audits.rejected_inputs(t.ingested, t.parsed)
+    return _saved(audits.rejected_inputs(t.ingested, t.parsed), "rejected_inputs", data_dir)
 
 
 # audits
@@ -306,6 +353,14 @@ def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_id_conflicts(Tables(spark, data_dir).latest_orders)
 
 
+def double_sold_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats that count twice in a match's ticket revenue."""
+    t = Tables(spark, data_dir)
+    tickets = t.latest_columns("tickets", ["order_id", "order_product_id", "session_id", "seat_id", "amount", "source_file"])
+    live = warehouse.live_tickets(tickets, t.latest_columns("products", ["is_cancelled"]))
+    return integrity.double_sold_seats(live, t.latest_columns("orders", ["source_file"]), t.dim_match)
+
+
 def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products plus charges against successful payments, per order."""
     t = Tables(spark, data_dir)
@@ -325,20 +380,19 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.build_warehouse(Tables(spark, data_dir), _output_dir(spark, "warehouse", data_dir))
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then count its fact rows that link to no match, customer or day."""
+    out = _output_dir(spark, "warehouse", data_dir)
+    refresh.build_warehouse(Tables(spark, data_dir), out)
+    return integrity.warehouse_integrity({name: spark.read.parquet(f"{out}/{name}") for name in refresh.WAREHOUSE_TABLES})
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full daily run into a folder of the work folder kept per input folder; the mart rows."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return refresh.daily_refresh(spark, data_dir, f"{work_dir(spark)}/daily-{key}")
 
 
-# stand-in data
-def standin_revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue mart rules over the generic supplier/line-item/event tables."""
-    t = Tables(spark, data_dir)
-    return standin.standin_revenue_per_match(t.raw("supplier"), t.raw("nation"), t.raw("lineitem"),
-                                             t.raw("events"))
-
-
 # revenue model
 def _training(spark: SparkSession, data_dir: str, tables: Tables | None = None):
     """The model's training rows, checkpointed: one row per match, read by many small model steps."""
@@ -371,12 +425,12 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested leave-one-out predictions of every training match."""
-    return model.nested_loo_predictions(_training(spark, data_dir))
+    return _saved(model.nested_loo_predictions(_training(spark, data_dir)), "nested_loo_predictions", data_dir)
 
 
 def validate_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, R² and relative MAE of the nested leave-one-out predictions."""
-    return model.validation_metrics(model.nested_loo_predictions(_training(spark, data_dir)))
+    return _saved(model.validation_metrics(model.nested_loo_predictions(_training(spark, data_dir))), "validate_revenue_model", data_dir)
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,6 +464,25 @@ def revenue_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(briefs.forecast_briefs(forecasts, rows.count()))
 
 
+def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scenario's forecast figures as display text."""
+    t = Tables(spark, data_dir)
+    rows = _training(spark, data_dir, t)
+    mae = model.validation_metrics(model.nested_loo_predictions(rows)).first()["mae"]
+    return model.forecast_report(
+        model.forecast_vs_last_meeting(t.raw("scenarios"), t.head_to_head, model.train(rows).coefficients, mae), mae)
+
+
+# Last day of the season whose matches the season forecast learns from.
+SEASON_END = dt.date(2026, 6, 30)
+
+
+def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecast of every match after the finished season."""
+    work_dir(spark)
+    return model.forecast_season(Tables(spark, data_dir).match_history.checkpoint(), SEASON_END)
+
+
 # streams
 # Files taken per micro-batch, so a backlog is worked through in bounded batches.
 STREAM_FILES_PER_BATCH = 64

@@ -9,12 +9,13 @@ Everything that grows with the data is a Spark aggregate: one pass gives
 ``ZᵀZ`` and ``Zᵀy``; only the (p+1)×(p+1) solve runs on the driver, as in
 MLlib's normal-equation solver. Leave-one-out errors use the hat-matrix
 identity ``e_i / (1 - h_ii)`` at every penalty in one pass. Nested
-leave-one-out groups training rows into cells of equal features, so its cost
-is rows × cells per penalty, cells being bounded by the feature domain.
+leave-one-out groups training rows into cells of equal features: pairs of cells,
+whose number the feature domain bounds, give what every row then needs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.functions import difference_text, money_text
+from turnstile.operators import lookup_join
+
 CATEGORICAL = ("competition_name", "venue_name")
 NUMERIC = ("month", "is_weekend")
 # Penalty grid: 30 values spaced evenly in log scale from 0.01 to 1000.
@@ -272,42 +276,68 @@ def nested_loo_predictions(train_rows: DataFrame, alphas=PENALTY_GRID) -> DataFr
     return _nested_loo(rows, alphas).withColumn("session_id", F.nullif("session_id", no_id))
 
 
+def _cell_terms(train_rows: DataFrame, enc: Encoding, alphas) -> DataFrame:
+    """Per cell of equal features: its ``fits``, what each penalty's inner error needs to know of all other cells.
+
+    The inner error of a row with residual ``e`` is a quadratic in ``e`` whose
+    coefficients ``c0, c1, c2`` only depend on the row's cell. They are summed over
+    pairs of cells, whose number the feature domain bounds.
+    """
+    features = [*CATEGORICAL, *NUMERIC]
+    g, b, _ = gram(train_rows, enc)
+    q = len(b)
+    cells = train_rows.groupBy(*features).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var"))
+    design = F.array(F.lit(1.0), *enc.design())
+    per = cells.select(F.struct(*features).alias("cell"), "n", "mean", "var", design.alias("z"),
+                       F.explode(_models(g, b, alphas)).alias("m")) \
+        .withColumn("az", _matvec(F.col("m.inv"), F.col("z"), q)) \
+        .select("cell", "n", F.col("m.alpha").alias("alpha"), "z", "az", _dot(F.col("z"), F.col("m.beta")).alias("fit"),
+                _dot(F.col("z"), F.col("az")).alias("h"), "mean", "var") \
+        .withColumn("s1", F.col("n") * (F.col("mean") - F.col("fit"))) \
+        .withColumn("s2", F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col("fit"), 2))).drop("mean", "var")
+    other = per.select("alpha", *[F.col(c).alias(f"o_{c}") for c in ("cell", "n", "z", "h", "s1", "s2")])
+    a, together = 1.0 - F.col("h"), F.col("together")
+    d = F.pow(a * (1.0 - F.col("o_h")) - together * together, 2)
+    apart = F.col("cell") != F.col("o_cell")
+
+    def total(x: Column) -> Column:
+        return F.coalesce(F.sum(F.when(apart, F.try_divide(x, d))), F.lit(0.0))
+
+    return lookup_join(per, other, "alpha", "inner").withColumn("together", _dot(F.col("az"), F.col("o_z"))) \
+        .groupBy("cell", "alpha", "n", "fit", "h", "s1", "s2").agg(
+            total(a * a * F.col("o_s2")).alias("c0"), total(2.0 * a * together * F.col("o_s1")).alias("c1"),
+            total(together * together * F.col("o_n")).alias("c2")) \
+        .groupBy("cell").agg(F.collect_list(F.struct("alpha", "n", "fit", "h", "s1", "s2", "c0", "c1", "c2")).alias("fits"))
+
+
 def _nested_loo(train_rows: DataFrame, alphas) -> DataFrame:
     """Each row predicted by a model whose encoding, penalty and fit never saw it.
 
     With row i held out, the inner leave-one-out residual of row j is
     ``((1-h_ii) e_j + h_ij e_i) / ((1-h_ii)(1-h_jj) - h_ij²)`` in full-fit
-    terms. Rows with equal features share ``h``, so the inner error sums over
-    cells of ``(n, Σe, Σe²)``. A row that alone holds a baseline level changes
-    the encoding when held out; such rows (at most one per categorical
-    feature) are refitted from scratch without it.
+    terms. Rows with equal features share ``h``, so the inner errors are summed
+    over cells of such rows; only the rest of the row's own cell is added here. A
+    row that alone holds a baseline level changes the encoding when held out; such
+    rows (at most one per categorical feature) are refitted from scratch without it.
     """
     enc = fit_encoding(train_rows)
-    res, _ = _residuals(train_rows, enc, alphas)
-    n_rows = train_rows.count()
-    cells = res.groupBy("alpha", F.col("z").alias("zc")).agg(
-        F.count(F.lit(1)).alias("nc"), F.sum("e").alias("s1"), F.sum(F.col("e") * F.col("e")).alias("s2"),
-        F.first("h").alias("hc"))
-    # Cells are bounded by the feature domain (levels x months x weekend flag), not by the
-    # number of rows.
-    from turnstile.operators import lookup_join
-    pairs = lookup_join(res, cells, "alpha", "inner")
-    own = F.col("z") == F.col("zc")
-    nc = F.col("nc") - F.when(own, 1).otherwise(0)
-    s1 = F.col("s1") - F.when(own, F.col("e")).otherwise(0.0)
-    s2 = F.col("s2") - F.when(own, F.col("e") * F.col("e")).otherwise(0.0)
-    a = 1.0 - F.col("h")
-    bij = F.col("bij")
-    d = a * (1.0 - F.col("hc")) - bij * bij
-    part = F.try_divide(a * a * s2 + 2.0 * a * bij * F.col("e") * s1 + bij * bij * F.col("e") * F.col("e") * nc,
-                        d * d)
-    inner = pairs.withColumn("bij", _dot(F.col("az"), F.col("zc"))).where(nc > 0) \
-        .groupBy("session_id", "alpha").agg((F.sum(part) / F.lit(max(n_rows - 1, 1))).alias("inner_mse"))
-    pick = inner.groupBy("session_id").agg(F.min(F.struct("inner_mse", "alpha")).alias("_b")) \
-        .select("session_id", F.col("_b.alpha").alias("alpha"))
-    preds = res.join(pick, ["session_id", "alpha"]).select(
-        "session_id", F.col("y").alias("actual"),
-        (F.col("y") - F.try_divide(F.col("e"), a)).alias("predicted"), "alpha")
+    terms = _cell_terms(train_rows, enc, alphas)
+
+    def judged(fit: Column) -> Column:
+        """Inner error, penalty and held-out prediction of the row at one penalty."""
+        e, h = F.col("y") - fit["fit"], fit["h"]
+        a, n = 1.0 - h, fit["n"] - 1
+        s1, s2 = fit["s1"] - e, fit["s2"] - e * e
+        own = F.try_divide(a * a * s2 + 2.0 * a * h * e * s1 + h * h * e * e * n, F.pow(a * a - h * h, 2))
+        error = fit["c0"] + fit["c1"] * e + fit["c2"] * e * e + F.when(n > 0, F.coalesce(own, F.lit(0.0))).otherwise(0.0)
+        return F.struct(error.alias("error"), fit["alpha"].alias("alpha"),
+                        (F.col("y") - F.try_divide(e, a)).alias("predicted"))
+
+    rows = train_rows.select("session_id", "y", F.struct(*CATEGORICAL, *NUMERIC).alias("cell"))
+    best = F.array_min(F.transform("fits", judged))
+    preds = lookup_join(rows, terms, "cell", "inner").withColumn("best", best).select(
+        "session_id", F.col("y").alias("actual"), "best.predicted", "best.alpha")
 
     special = _baseline_singletons(train_rows, enc)
     if not special:
@@ -342,6 +372,25 @@ def validation_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
+def forecast_season(history: DataFrame, season_end: dt.date) -> DataFrame:
+    """Forecast of every match after ``season_end``, by a model that is trained on the matches up to it.
+
+    Only the features of later matches are read, never their sales.
+    """
+    past = training_rows(history.where(F.col("match_date") <= F.lit(season_end)))
+    ahead = history.where(F.col("match_date") > F.lit(season_end))
+    return score(ahead, train(past).coefficients).select(
+        "session_id", "match_date", "opponent", "competition_name", "venue_name", "predicted_revenue")
+
+
+def forecast_report(forecasts: DataFrame, mae: float | None) -> DataFrame:
+    """Forecast figures as display text: prediction, last revenue, signed difference and error margin."""
+    return forecasts.select(
+        "scenario_id", "opponent", money_text("predicted_revenue").alias("predicted"),
+        money_text("last_total_revenue").alias("last_actual"), difference_text("delta").alias("delta"),
+        F.concat(F.lit("± "), money_text(F.lit(mae).cast("double"))).alias("margin"))
+
+
 def forecast_vs_last_meeting(scenarios: DataFrame, last_meetings: DataFrame, coefficients: dict,
                              mae: float | None) -> DataFrame:
     """Score each scenario, unset features taken from the last meeting with its opponent.
@@ -352,7 +401,6 @@ def forecast_vs_last_meeting(scenarios: DataFrame, last_meetings: DataFrame, coe
     last = last_meetings.select(
         "opponent", "last_session_id", "last_total_revenue", "last_competition_name", "last_venue_name",
         "last_month", "last_is_weekend")
-    from turnstile.operators import lookup_join
     filled = lookup_join(scenarios.where(F.col("opponent").isNotNull()), last, "opponent", spread_by="scenario_id") \
         .unionByName(scenarios.where(F.col("opponent").isNull()), allowMissingColumns=True) \
         .select(

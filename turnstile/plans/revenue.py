@@ -119,6 +119,49 @@ def returning_buyers(tickets: DataFrame, matches: DataFrame) -> DataFrame:
         F.count_if(comes_later).alias("back_later"))
 
 
+def concession_uptake(tickets: DataFrame, concessions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match: its ticket buyers, those who also buy food and drink there, and the stands' revenue by kind of buyer.
+
+    Both sides are reduced to one row for each match and customer before they meet.
+    """
+    pair = ["session_id", "ext_id"]
+    buyers = tickets.where(F.col("session_id").isNotNull() & F.col("ext_id").isNotNull()).select(*pair).distinct() \
+        .withColumn("buys_tickets", F.lit(True))
+    sales = concessions.where(F.col("session_id").isNotNull()).groupBy(*pair).agg(F.sum("amount").alias("spent")) \
+        .withColumn("buys_food", F.lit(True))
+    ticket, food = F.col("buys_tickets").isNotNull(), F.col("buys_food").isNotNull()
+    totals = buyers.join(sales, pair, "full").groupBy("session_id").agg(
+        F.count_if(ticket).alias("ticket_buyers"), F.count_if(ticket & food).alias("stand_buyers"),
+        F.sum(F.when(ticket, F.col("spent"))).alias("buyer_amount"),
+        F.sum(F.when(~ticket & F.col("ext_id").isNotNull(), F.col("spent"))).alias("other_amount"),
+        F.sum(F.when(F.col("ext_id").isNull(), F.col("spent"))).alias("anonymous_amount"))
+    return matches.select("session_id", "match_date").join(totals, "session_id", "left").select(
+        "session_id", "match_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("ticket_buyers", "stand_buyers")],
+        *[F.coalesce(c, _zero()).cast(MONEY).alias(c) for c in ("buyer_amount", "other_amount", "anonymous_amount")])
+
+
+def revenue_drivers(history: DataFrame) -> DataFrame:
+    """Mean revenue for each competition, venue, weekday and month, and the share of the variance each factor explains.
+
+    Rows are counted, averaged and squared once for each factor's levels; the
+    shares follow from these few figures.
+    """
+    factors = ["competition_name", "venue_name", "day_name", "month"]
+    level = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors]))
+    revenue = F.col("total_revenue")
+    levels = history.select("total_revenue", level.alias("of")).where(F.col("of.level").isNotNull()) \
+        .groupBy("of.factor", "of.level").agg(
+        F.count(revenue).alias("matches"), F.avg(revenue).alias("mean_revenue"), F.var_pop(revenue).alias("variance"),
+        F.min(revenue).alias("least"), F.max(revenue).alias("most"))
+    factor = Window.partitionBy("factor")
+    n, mean = F.col("matches"), F.col("mean_revenue")
+    apart = levels.withColumn("overall", F.sum(n * mean).over(factor) / F.sum(n).over(factor)) \
+        .withColumn("between", F.sum(n * F.pow(mean - F.col("overall"), 2)).over(factor))
+    share = F.col("between") / (F.col("between") + F.sum(n * F.col("variance")).over(factor))
+    varies = F.min("least").over(factor) < F.max("most").over(factor)
+    return apart.select("factor", "level", "matches", "mean_revenue", F.when(varies, share).alias("explained_share"))
+
+
 def head_to_head(history: DataFrame) -> DataFrame:
     """Per opponent: number of meetings and the latest meeting's details."""
     last = F.struct("session_id", "match_date", "total_revenue", "competition_name", "venue_name",
@@ -294,7 +337,7 @@ def write_revenue_export(export: DataFrame, path: str) -> None:
     ``path`` is replaced.
     """
     from turnstile.sources.delimited import write_csv
-    write_csv(export, path, EXPORT_COLUMNS, bom=True, single_file=True)
+    write_csv(export, path, EXPORT_COLUMNS, bom=True, in_order=["date", "match_id"])
 
 
 def sorted_labels(df: DataFrame, column: str, collation: str | None = None) -> DataFrame:

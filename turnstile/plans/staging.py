@@ -236,18 +236,21 @@ def latest_payments(orders: DataFrame) -> DataFrame:
     return keep_latest_rows(flatten_payments(orders, with_index=True), "payments")
 
 
-def reference_table(parsed: DataFrame, name: str) -> DataFrame:
-    """Latest version of each row of one side-loaded list (sessions, venues, ...).
-
-    Rows come from ``ok`` documents only. The greatest file name wins whole;
-    within one file the first occurrence wins.
-    """
+def reference_rows(parsed: DataFrame, name: str) -> DataFrame:
+    """Every row of one side-loaded list (sessions, venues, ...) of the ``ok`` documents, with its place ``_idx``."""
     fields = parsed.schema["included"].dataType[name].dataType.elementType.fieldNames()
-    rows = parsed.where(F.col("status") == "ok").select(
+    return parsed.where(F.col("status") == "ok").select(
         F.col("file_name").alias("source_file"),
         F.posexplode(F.col(f"included.{name}")).alias("_idx", "r"),
     ).select("source_file", "_idx", *[F.col(f"r.{f}").alias(f) for f in fields])
-    return keep_latest(rows, "id", earliest_first=["_idx"], keep=["source_file", *fields])
+
+
+def reference_table(parsed: DataFrame, name: str) -> DataFrame:
+    """Latest version of each row of one side-loaded list.
+
+    The greatest file name wins whole; within one file the first occurrence wins.
+    """
+    return keep_latest(reference_rows(parsed, name), "id", earliest_first=["_idx"])
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:

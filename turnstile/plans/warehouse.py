@@ -76,16 +76,21 @@ def dim_date(spark: SparkSession, first: dt.date = dt.date(2025, 7, 1),
     )
 
 
+def live_tickets(tickets: DataFrame, products: DataFrame) -> DataFrame:
+    """Those of the latest tickets whose product's latest version is known not to be cancelled."""
+    live = products.where(F.col("is_cancelled") == F.lit(False)).select("order_product_id")
+    return tickets.join(live, "order_product_id", "left_semi")
+
+
 def fact_tickets(tickets: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Latest tickets of live products, with the buyer's key.
 
     Versions are chosen before the cancellation filter, so a product cancelled
     in a later export drops its tickets; a null flag counts as not live.
     """
-    live = products.where(F.col("is_cancelled") == F.lit(False)).select("order_product_id")
     buyers = orders.where(F.col("order_id").isNotNull()).select("order_id", "ext_id")
     return (
-        tickets.join(live, "order_product_id", "left_semi")
+        live_tickets(tickets, products)
         .join(buyers, "order_id", "left")
         .select("ticket_id", "order_id", "order_product_id", "session_id", "ext_id", "category_id",
                 "amount", date_prefix("creation_date").alias("ticket_date"))

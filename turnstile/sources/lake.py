@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from turnstile.sources.registry import winning_files
@@ -77,3 +77,19 @@ def lake_manifest(spark, lake_path: str, given: DataFrame | None = None) -> Data
             [], "source string, file_name string, sha256 string, size_bytes bigint, landed_at timestamp")
     return given.select(*MANIFEST_COLUMNS).unionByName(landed) if landed is not None else \
         given.select(*MANIFEST_COLUMNS)
+
+
+def lake_versions(before: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every version in the lake: how often it was there before, whether it landed now, and whether it is current.
+
+    ``before`` and ``landed`` are the manifest rows before a landing and those that it
+    appended. A version that landed is its file's current one; without any, the latest is.
+    """
+    version = [*IDENTITY, F.lower("sha256").alias("sha256")]
+    rows = before.select(*version, F.lit(1).alias("was"), F.lit(False).alias("now"), "landed_at") \
+        .unionByName(landed.select(*version, F.lit(0).alias("was"), F.lit(True).alias("now"), "landed_at"))
+    file = Window.partitionBy(*IDENTITY)
+    newest = F.struct("landed_now", F.when(~F.col("landed_now"), F.col("latest")).alias("latest"))
+    return rows.groupBy(*IDENTITY, "sha256").agg(
+        F.sum("was").alias("landed_before"), F.max("now").alias("landed_now"), F.max("landed_at").alias("latest"),
+    ).select(*IDENTITY, "sha256", "landed_before", "landed_now", (newest == F.max(newest).over(file)).alias("is_current"))

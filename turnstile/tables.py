@@ -29,19 +29,20 @@ class Tables:
     daily refresh writes them) instead of being derived from the exports, so
     the warehouse plan starts from Parquet and nothing large is cached; with
     ``ingested_dir`` the ingested raw files are read from a written table
-    instead of being inflated again.
+    instead of being inflated again. ``given`` tables stand in for those of the folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, staging_dir: str | None = None,
-                 ingested_dir: str | None = None):
+                 ingested_dir: str | None = None, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.staging_dir = staging_dir.rstrip("/") if staging_dir else None
         self.ingested_dir = ingested_dir.rstrip("/") if ingested_dir else None
+        self.given = given or {}
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table of the folder (``name.parquet`` or a folder ``name/``)."""
-        return read_first(self.spark, name, self.data_dir)
+        return self.given[name] if name in self.given else read_first(self.spark, name, self.data_dir)
 
     # ingest and staging
     @cached_property
