@@ -44,8 +44,13 @@ def test_shop_scan_reads_only_needed_columns(spark):
         assert "ligne_designation" not in line.split("ReadSchema:")[1]
 
 
-def test_no_job_plans_a_cross_or_nested_loop_join(spark):
+def test_no_job_plans_a_cross_or_nested_loop_join(spark, monkeypatch):
     from turnstile.__main__ import available_jobs
+    # Tables that a job would write first are planned in place, so their own plans are seen.
+    monkeypatch.setattr(jobs, "_saved", lambda table, *_: table)
+    monkeypatch.setattr(jobs.refresh, "stage_exports", lambda *_: None)
+    shared = jobs.Tables(spark, SMALL)  # the exports are parsed once for all jobs
+    monkeypatch.setattr(jobs, "Tables", lambda *_: shared)
     skip = {"daily_refresh", "build_warehouse", "train_revenue_model", "revenue_export", "dim_date"}
     bad = []
     for name, fn in sorted(available_jobs().items()):
