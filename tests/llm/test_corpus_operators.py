@@ -318,3 +318,16 @@ def test_pipeline(spark, data_root):
     rows = corpus_pipeline.run(spark, folder).collect()
     texts = texts_of(spark.read.parquet(f"{folder}/documents.parquet"))
     assert rows and all(r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest() for r in rows)
+
+
+def test_a_shared_id_does_not_take_a_unique_text_along(spark):
+    words = [f"w{i}" for i in range(60)]
+    # Made-up rows: id 2 stands for a near copy of id 1 and for a text of its own; one row has no id.
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, " ".join(words[::-1])), (None, " ".join(["x", *words])),
+            (3, None), (3, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("my col", F.lit(1))
+    kept = jaccard_groups.keep_one_of_each(docs)
+    assert sorted(((r[0], r[1]) for r in kept.collect()), key=repr) == sorted([rows[0], rows[2], *rows[4:]], key=repr)
+    model = np.zeros(2 ** quality_model.BITS, np.float32), 0.0
+    assert quality_model.keep_good(docs, model, 0.3).columns == docs.columns
+    assert quality_model.keep_good(docs, model, 0.3).count() == len(rows)

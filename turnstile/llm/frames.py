@@ -12,12 +12,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnstile.session import fresh_dir
 
 # Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 PACKAGE = Path(__file__).resolve().parents[1]
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
 # Largest lookup side, in rows, that is shipped whole to every task.
 BROADCAST_ROWS = 100_000
 
@@ -60,10 +62,22 @@ def _ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions that use modules of this package."""
-    _ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+                schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` for functions that use modules of this package.
+
+    Rows hold whole texts, so from here on the session sends at most ``BATCH_ROWS`` of them at
+    once. A worker gives unused memory back when its task ends.
+    """
+    spark = df.sparkSession
+    _ship_package(spark)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 TABLE_SCHEMA = "key string, counts binary"

@@ -13,8 +13,9 @@ linked sets share a shingle in the first fifth, their prefix. So:
    That takes a fixed number of comparisons for each group, also among thousands
    of near copies, and joins nearly everything that belongs together.
 4. What is left are sets in the same list that are not yet connected. Their
-   groups are paired, filtered by size, by position in the prefix and by
-   how their shingles spread, expanded to their members and compared. So no link between two components is missed.
+   components are paired and filtered by size, by position in the prefix and by
+   how their shingles spread. One pair of sets is compared for each; where that does
+   not connect them, all their members are. So no link between two components is missed.
 
 Comparisons use the whole sets, which are computed again for the sets concerned.
 
@@ -45,8 +46,8 @@ TABLE_BITS, PIECES = 22, 256
 FILTER_BITS = 26
 # Places over which each set is counted, to rule out pairs without their sets.
 SPREAD = 64
-# Lists in which each group meets a leader.
-MEETINGS = 12
+# Lists in which each group meets a leader; those after the first few only serve groups that are not connected yet.
+MEETINGS, FIRST_MEETINGS = 12, 3
 # Partners of one set that are compared in one task.
 PARTNERS_AT_ONCE = 2_000
 TEXTS_AT_ONCE = 1_000
@@ -78,16 +79,22 @@ def sizes_fit(a: Column, b: Column) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), text_key(text).alias("text_key"))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and shingle sets of the documents of each batch, some at a time."""
+def text_key(text: Column) -> Column:
+    """128-bit digest that tells the rows of one ``doc_id`` apart."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("").cast("binary"))))
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows of each batch, some at a time, and the shingle sets of their texts."""
     words = HashedWords()
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
-            yield ids, [shingle_set(t, words) for t in texts]
+            rows = batch.slice(start, TEXTS_AT_ONCE)
+            yield rows, [shingle_set(t.as_py(), words) for t in rows.column("text")]
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
@@ -106,29 +113,32 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """``doc_id, size, set_key, prefix_key, prefix, spread`` of every document; the keys are digests."""
+    """``doc_id, text_key, size, set_key, prefix_key, prefix, spread`` of every document; the keys are digests."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches):
+        for rows, sets in _sets(batches):
             prefixes = []
             for s in sets:
                 count = frequencies.value[(s >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.uint64)
                 rarity = (count << np.uint64(40)) | (s & np.uint64(2 ** 40 - 1))
                 prefixes.append(s[np.argsort(rarity)[:prefix_length(len(s))]] if len(s) else s)
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
+                rows.column("doc_id"), rows.column("text_key"), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([xxhash.xxh3_128_digest(p.tobytes()) for p in prefixes], pa.binary()),
                 pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
                 pa.array([np.bincount((s % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD).astype(np.int32)
                           for s in sets], pa.list_(pa.int32()))],
-                ["doc_id", "size", "set_key", "prefix_key", "prefix", "spread"])
+                ["doc_id", "text_key", "size", "set_key", "prefix_key", "prefix", "spread"])
 
-    return map_batches(_texts(docs), describe, "doc_id bigint, size int, set_key binary, prefix_key binary, "
-                                               "prefix array<bigint>, spread array<int>")
+    return map_batches(_texts(docs), describe, "doc_id bigint, text_key binary, size int, set_key binary, "
+                                               "prefix_key binary, prefix array<bigint>, spread array<int>")
 
 
 def load_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_no, shingles`` for the sets in ``wanted`` (``set_no, set_key, doc_id``, the id of one of its documents)."""
+    """``set_no, shingles`` for the sets in ``wanted`` (``set_no, set_key, doc_id``, the id of one of its documents).
+
+    Rows that repeat that document repeat its set.
+    """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** FILTER_BITS))
     bits = wanted.groupBy(F.floor(place / 8).cast("int").alias("byte")).agg(
         F.bit_or(F.pow(F.lit(2), place % 8).cast("int")).alias("bits")).toArrow()
@@ -142,14 +152,15 @@ def load_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             keep = (chosen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
             return batch.filter(pa.array(keep.astype(bool))).select(["doc_id", "text"])
 
-        for _, sets in _sets(map(maybe_wanted, batches)):
+        for rows, sets in _sets(map(maybe_wanted, batches)):
             yield pa.RecordBatch.from_arrays([
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
+                rows.column("doc_id"), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "set_key", "shingles"])
 
     texts = _texts(docs).withColumn("place", place)
-    return map_batches(texts, shingles, "set_key binary, shingles binary") \
-        .join(wanted.select("set_no", "set_key"), "set_key").dropDuplicates(["set_no"]).select("set_no", "shingles")
+    found = map_batches(texts, shingles, "id bigint, set_key binary, shingles binary")
+    return stored(found.join(wanted, (found["set_key"] == wanted["set_key"]) & found["id"].eqNullSafe(wanted["doc_id"]))
+                  .select("set_no", "shingles"), "wanted-shingles")
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -187,12 +198,45 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_groups(both).select(F.col("node").alias("set_no"), F.col("label").alias("component"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id``, the smallest ``doc_id`` of its group."""
+def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those distinct pairs ``a, b`` (with their least ``order_no``) whose sizes and spreads allow a similarity of 0.8."""
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_no").alias(name), F.col("size").alias(f"{name}_size"), F.col("spread").alias(f"{name}_spread"))
+
+    sizes = F.col("a_size"), F.col("b_size")
+    return pairs.where("a <> b").groupBy("a", "b").agg(F.min("order_no").alias("order_no")) \
+        .join(side("a"), "a").join(side("b"), "b") \
+        .where(sizes_fit(*sizes) & (most_shared(F.col("a_spread"), F.col("b_spread")) >= overlap_needed(*sizes))) \
+        .select("a", "b", "order_no")
+
+
+def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those pairs whose sets are not in one component yet."""
+    a, b = (parts.select(F.col("set_no").alias(c), F.col("component").alias(f"{c}_part")) for c in ("a", "b"))
+    return pairs.join(a, "a", "left").join(b, "b", "left") \
+        .where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
+
+
+def _component_pairs(entries: DataFrame) -> DataFrame:
+    """``shingle, component, other``: components that may hold linked sets whose first shared shingle this is."""
+    heads = entries.groupBy("shingle", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("behind").alias("behind"),
+        F.array(*[F.max(F.col("spread")[i]) for i in range(SPREAD)]).alias("spread"))
+    left, right = heads.alias("l"), heads.alias("r")
+    needed = overlap_needed(F.col("l.least"), F.col("r.least"))
+    return left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
+                     & (F.col("l.component") < F.col("r.component"))
+                     & (F.col("l.least") * 4 <= F.col("r.most") * 5) & (F.col("r.least") * 4 <= F.col("l.most") * 5)
+                     & (F.least("l.behind", "r.behind") >= needed)
+                     & (most_shared(F.col("l.spread"), F.col("r.spread")) >= needed)) \
+        .select("l.shingle", F.col("l.component").alias("component"), F.col("r.component").alias("other"))
+
+
+def linked_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, size, component`` of every document; ``component`` numbers its group, null for an empty set."""
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
     described = stored(describe_sets(docs, frequencies), "shingle-prefixes")
     some = described.where("size > 0")
-
     sets = stored(some.groupBy("set_key", "size", "prefix_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread"))
                   .withColumn("set_no", F.monotonically_increasing_id()), "distinct-sets")
@@ -202,10 +246,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     in_list = Window.partitionBy("shingle")
     lists = stored(
-        some.join(sets.select("set_key", "set_no"), "set_key")
-        .join(groups.select(F.col("group_no").alias("set_no"), "n_sets"), "set_no")
-        .dropDuplicates(["set_no"])
-        .select(F.col("set_no").alias("group_no"), "n_sets", "size", F.posexplode("prefix").alias("place", "shingle"))
+        some.groupBy("prefix_key", "size").agg(F.first("prefix").alias("prefix")).join(groups, ["prefix_key", "size"])
+        .select("group_no", "n_sets", "size", F.posexplode("prefix").alias("place", "shingle"))
         .withColumn("sharing", F.sum("n_sets").over(in_list))
         .withColumn("leader", F.min_by("group_no", F.xxhash64("group_no")).over(in_list))
         .withColumn("list_key", F.bit_xor(F.xxhash64("group_no")).over(in_list))
@@ -223,14 +265,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min_by("shingle", F.xxhash64(F.lit(i), "shingle")) for i in range(MEETINGS)]).alias("chosen"))
     meeting = Window.partitionBy("order_no", "shingle")
     with_leader = choices.select("group_no", F.posexplode("chosen").alias("order_no", "shingle")) \
-        .select("group_no", F.min_by("group_no", F.xxhash64("group_no", "order_no")).over(meeting).alias("leader")) \
-        .distinct().join(members, "group_no").select(F.col("leader").alias("a"), F.col("set_no").alias("b"), "size")
-    with_own = members.select(F.col("group_no").alias("a"), F.col("set_no").alias("b"), "size")
-    leader_size = groups.select(F.col("group_no").alias("a"), F.col("size").alias("a_size"))
-    compared = stored(
-        with_leader.unionByName(with_own).where("a <> b").distinct().join(leader_size, "a")
-        .where(sizes_fit(F.col("size"), F.col("a_size"))).select("a", "b"), "leader-pairs")
-    links = stored(verify(compared, load_sets(docs, _wanted(compared, sets))), "leader-links")
+        .select("group_no", "order_no", F.min_by("group_no", F.xxhash64("group_no", "order_no")).over(meeting).alias("leader")) \
+        .groupBy("group_no", "leader").agg(F.min("order_no").alias("order_no")).join(members.drop("size"), "group_no") \
+        .select(F.col("leader").alias("a"), F.col("set_no").alias("b"), "order_no")
+    with_own = members.select(F.col("group_no").alias("a"), F.col("set_no").alias("b"), F.lit(0).alias("order_no"))
+    compared = stored(possible_pairs(with_leader.unionByName(with_own), sets), "leader-pairs")
+    shingles = load_sets(docs, _wanted(compared, sets))
+    early = F.col("order_no") < FIRST_MEETINGS
+    links = stored(verify(compared.where(early).select("a", "b"), shingles), "leader-links")
+    # Whoever is connected by now need not meet again.
+    rest = stored(_apart(compared.where(~early).select("a", "b"), _components(links)), "later-pairs")
+    links = stored(links.unionByName(verify(rest, shingles)), "all-leader-links")
 
     # Sets that share a prefix shingle but are not connected yet.
     parts = _components(links)
@@ -239,31 +284,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("shingle", "set_no", "size", "place", F.coalesce("component", "set_no").alias("component")), "entries")
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("shingle")
-    open_entries = entries.join(mixed, "shingle").join(sets.select("set_no", "spread"), "set_no")
     # The first shingle that two linked sets share leaves enough shingles behind it in both.
     behind = F.col("size") - F.col("place")
-    heads = open_entries.groupBy("shingle", "component").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max(behind).alias("behind"),
-        F.array(*[F.max(F.col("spread")[i]) for i in range(SPREAD)]).alias("spread"))
-    left, right = heads.alias("l"), heads.alias("r")
-    component_pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
-                                & (F.col("l.component") < F.col("r.component"))
-                                & (F.col("l.least") * 4 <= F.col("r.most") * 5)
-                                & (F.col("r.least") * 4 <= F.col("l.most") * 5)
-                                & (F.least("l.behind", "r.behind")
-                                   >= overlap_needed(F.col("l.least"), F.col("r.least")))
-                                & (most_shared(F.col("l.spread"), F.col("r.spread"))
-                                   >= overlap_needed(F.col("l.least"), F.col("r.least")))) \
-        .select("l.shingle", F.col("l.component").alias("component"), F.col("r.component").alias("other"))
+    open_entries = stored(entries.join(mixed, "shingle").join(sets.select("set_no", "spread"), "set_no")
+                          .withColumn("behind", behind), "open-entries")
+    component_pairs = stored(_component_pairs(open_entries), "component-pairs")
+    # One pair of sets for each pair of components joins most of those that belong together.
+    first = open_entries.groupBy("shingle", "component").agg(F.min_by("set_no", F.xxhash64("set_no")).alias("set_no"))
+    probes = component_pairs.join(first, ["shingle", "component"]).withColumnRenamed("set_no", "a") \
+        .join(first.select("shingle", F.col("component").alias("other"), F.col("set_no").alias("b")), ["shingle", "other"])
+    probes = stored(possible_pairs(probes.select("a", "b", F.lit(0).alias("order_no")), sets).select("a", "b"), "probes")
+    links = stored(links.unionByName(verify(probes, load_sets(docs, _wanted(probes, sets)))), "probed-links")
+
+    merged = _components(links)
+    now = stored(entries.select("component").distinct().join(
+        merged.select(F.col("set_no").alias("component"), F.col("component").alias("now")), "component", "left")
+        .select("component", F.coalesce("now", "component").alias("now")), "merged-components")
+    component_pairs = component_pairs.join(now, "component").withColumnRenamed("now", "x") \
+        .join(now.withColumnsRenamed({"component": "other", "now": "y"}), "other").where("x <> y").drop("x", "y")
     a = component_pairs.join(open_entries, ["shingle", "component"]).select(
-        "shingle", "other", F.col("set_no").alias("a"), F.col("size").alias("a_size"), behind.alias("a_behind"),
+        "shingle", "other", F.col("set_no").alias("a"), F.col("size").alias("a_size"), F.col("behind").alias("a_behind"),
         F.col("spread").alias("a_spread"))
     b = open_entries.select("shingle", F.col("component").alias("other"), F.col("set_no").alias("b"),
-                            F.col("size").alias("b_size"), behind.alias("b_behind"), F.col("spread").alias("b_spread"))
+                            F.col("size").alias("b_size"), F.col("behind").alias("b_behind"), F.col("spread").alias("b_spread"))
     needed = overlap_needed(F.col("a_size"), F.col("b_size"))
     still_possible = (F.least("a_behind", "b_behind") >= needed) \
         & (most_shared(F.col("a_spread"), F.col("b_spread")) >= needed)
-    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    done = compared.select("a", "b").unionByName(probes).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = stored(
         a.join(b, ["shingle", "other"]).where(sizes_fit(F.col("a_size"), F.col("b_size")) & still_possible)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -272,7 +319,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     labels = sets.select("set_key", "set_no").join(_components(links), "set_no", "left") \
         .select("set_key", F.coalesce("component", "set_no").alias("component"))
-    rows = described.select("doc_id", "size", "set_key").join(labels, "set_key", "left")
+    return described.select("doc_id", "text_key", "size", "set_key").join(labels, "set_key", "left").drop("set_key")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id``, the smallest ``doc_id`` of its group."""
+    rows = linked_rows(docs)
     smallest = rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", F.col("size").cast("bigint").alias("n_shingles"),
@@ -285,10 +337,17 @@ def _wanted(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with all their columns.
+    """One document of each group of ``docs``, that with the smallest ``doc_id``, with all its columns.
 
-    Rows without an id stay; documents that share an id stay or go together.
+    Rows that share an id are judged each by its own text; those that share the text
+    too stay or go together. A missing id ranks last, and rows without words stay.
     """
-    going = near_duplicate_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("gone"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
-    return rows.join(stored(going, "near-copies"), F.col("own_id") == F.col("gone"), "left_anti").select("row.*")
+    rows = stored(linked_rows(docs).where(F.col("component").isNotNull()), "linked-rows")
+    this = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = rows.groupBy("component").agg(F.min(this).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = stored(rows.join(first, "component").where(this != F.col("first"))
+                  .select(F.col("doc_id").alias("gone"), F.col("text_key").alias("gone_key")), "near-copies")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"),
+                        text_key(F.col("text").cast("binary")).alias("own_key"))
+    return keyed.join(gone, (F.col("own_key") == F.col("gone_key")) & F.col("own_id").eqNullSafe(F.col("gone")), "left_anti") \
+        .select("row.*")

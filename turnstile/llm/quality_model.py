@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile.llm.frames import map_batches
 from turnstile.llm.words import HashedWords, ngram_hashes
@@ -124,8 +125,8 @@ def with_score(docs: DataFrame, model: tuple[np.ndarray, float], columns: list[s
                 found = [score(extract.of(t), *shared.value) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found)], ["row", "score"])
 
-    rows = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.struct(*columns).alias("row"))
-    return map_batches(rows, scores, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    rows = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in columns]).alias("row"))
+    return map_batches(rows, scores, T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, model: tuple[np.ndarray, float], least: float) -> DataFrame:

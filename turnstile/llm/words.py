@@ -7,8 +7,8 @@ from collections.abc import Callable
 import numpy as np
 import xxhash
 
-# Words that a table keeps before it starts afresh.
-KEPT_WORDS = 1_000_000
+# Words that a table keeps before it starts afresh: some 15 MB for each Python worker.
+KEPT_WORDS = 100_000
 
 
 class HashedWords(dict):
