@@ -25,6 +25,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.frames import stored
+
 NO_ID = -2 ** 63
 
 
@@ -63,8 +65,8 @@ def failed_sets(docs: DataFrame, labels: DataFrame, part: str, failures: dict[st
     rows = marked.join(marks, "doc_id", "left").fillna(0, ["good", "toxic"]) \
         .groupBy("doc_id", "digest", *kind).agg(F.count(F.lit(1)).alias("n"))
     # One row for each text and kind of document, so copies are counted before they are shuffled by text.
-    texts = rows.groupBy("digest", *kind).agg(
-        F.min("doc_id").alias("least_id"), F.min_by("n", "doc_id").alias("n_least"), F.sum("n").alias("n"))
+    texts = stored(rows.groupBy("digest", *kind).agg(
+        F.min("doc_id").alias("least_id"), F.min_by("n", "doc_id").alias("n_least"), F.sum("n").alias("n")), "judged-texts")
     first = texts.groupBy("digest").agg(F.min("least_id").alias("least_id"), F.lit(True).alias("is_first"))
     counted = texts.join(first, ["digest", "least_id"], "left") \
         .withColumn("n_first", F.when(F.col("is_first"), F.col("n_least")).otherwise(0)) \
