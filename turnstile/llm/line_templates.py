@@ -44,7 +44,8 @@ LEADING = 3
 LEAST_TEXTS = 20
 # Share of a group's lines that must agree for a place to be fixed, and of places that must be fixed.
 FIXED_SHARE, LEAST_FIXED = 0.8, 0.5
-FILTER_BITS = 24
+# A filter of texts has 64 bits in each slot: 2 MB in all.
+FILTER_SLOTS = 2 ** 18
 TEXTS_AT_ONCE = 500
 WILDCARD = b"<*>"
 # Leaf of the lines that can only recur as they stand.
@@ -130,35 +131,41 @@ def _texts(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
 
 
-def _lines_of_leaves(docs: DataFrame, leaves: DataFrame) -> DataFrame:
-    """``leaf, line, least, fields`` of the distinct lines in ``leaves``; fields that may be fixed only.
+def _perhaps_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` and a column ``perhaps``: whether ``text_key`` is among ``keys``, true for a few others by chance.
 
-    Tasks look leaves up in a filter of fixed size; the join removes what it lets through by chance.
+    The keys are marked in a filter of fixed size, which every task gets whole, so that texts need no
+    shuffle to be told apart.
     """
-    place = F.pmod("leaf", F.lit(2 ** FILTER_BITS))
-    bits = leaves.groupBy(F.floor(place / 8).cast("int").alias("byte")).agg(
-        F.bit_or(F.pow(F.lit(2), place % 8).cast("int")).alias("bits")).toArrow()
-    chosen = np.zeros(2 ** FILTER_BITS // 8, np.uint8)
-    chosen[bits.column("byte").to_numpy()] = bits.column("bits").to_numpy()
-    chosen = docs.sparkSession.sparkContext.broadcast(chosen)
+    slot, bit = F.pmod("text_key", F.lit(FILTER_SLOTS)), F.pmod(F.shiftright("text_key", 32), F.lit(64)).cast("int")
+    marked = keys.groupBy(slot.alias("slot")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    return rows.join(F.broadcast(stored(marked, "text-filter")), slot == F.col("slot"), "left") \
+        .withColumn("perhaps", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("slot", "bits")
 
+
+def _with_fields(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``leaf, line, least, fields, texts`` of the ``wanted`` lines; fields that may be fixed only.
+
+    Of all texts with a line, only the one that ``wanted`` names in ``text_key`` is parsed again.
+    """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = HashedWords(generalised)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 lines = parse_lines(batch.slice(start, TEXTS_AT_ONCE).column("text").to_pylist(), hashed)
-                at = (lines.leaf % np.uint64(2 ** FILTER_BITS)).astype(np.int64)
-                kept = np.flatnonzero((chosen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
+                kept = np.flatnonzero(lines.leaf != NO_LEAF)
                 kept = kept[np.unique(lines.line[kept], return_index=True)[1]]
                 ends = np.append(lines.start, len(lines.fields))
                 spans = [slice(ends[i], ends[i + 1]) for i in kept.tolist()]
                 fields = [lines.fields[x][lines.may_be_fixed[x]].view(np.int64) for x in spans]
                 yield pa.RecordBatch.from_arrays([
-                    _signed(lines.leaf[kept]), _signed(lines.line[kept]), pa.array(lines.least[kept], pa.int32()),
-                    pa.array(fields, pa.list_(pa.int64()))], ["leaf", "line", "least", "fields"])
+                    _signed(lines.line[kept]), pa.array(lines.least[kept], pa.int32()),
+                    pa.array(fields, pa.list_(pa.int64()))], ["line", "least", "fields"])
 
-    return map_batches(_texts(docs), parse, "leaf bigint, line bigint, least int, fields array<bigint>") \
-        .join(leaves, "leaf", "left_semi").dropDuplicates(["line"])
+    texts = _perhaps_in(_texts(docs), wanted).where("perhaps").select("text")
+    return map_batches(texts, parse, "line bigint, least int, fields array<bigint>") \
+        .join(wanted.select("leaf", "line", "texts"), "line").dropDuplicates(["line"])
 
 
 def _common_fields(similar: DataFrame) -> DataFrame:
@@ -204,7 +211,7 @@ def _similar_lines(similar: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
 def recurring_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line``: hashes of the lines that fit a template found in ``LEAST_TEXTS`` texts or more."""
     texts_with = lines.select("leaf", "line", "text_key").distinct().groupBy("leaf", "line").agg(
-        F.count(F.lit(1)).alias("texts"))
+        F.count(F.lit(1)).alias("texts"), F.min("text_key").alias("text_key"))
     texts_with = stored(texts_with, "texts-with-line")
     found = texts_with.where(F.col("texts") >= LEAST_TEXTS).select("line")
     single = texts_with.where((F.col("texts") < LEAST_TEXTS) & (F.col("leaf") != NO_LEAF))
@@ -212,23 +219,28 @@ def recurring_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
                     .where(F.col("n") >= LEAST_TEXTS).select("leaf"), "shared-leaves")
     if leaves.isEmpty():
         return found
-    similar = stored(_lines_of_leaves(docs, leaves).join(single.select("line", "texts"), "line"), "leaf-lines")
+    wanted = stored(single.join(leaves, "leaf", "left_semi"), "lines-of-shared-leaves")
+    similar = stored(_with_fields(docs, wanted), "leaf-lines")
     for fitting in _similar_lines(similar, lines):
         found = found.unionByName(fitting)
     return found
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, n_lines, n_dropped``: every document without the lines that recur across documents."""
+    """``doc_id, text, n_lines, n_dropped``: every document without the lines that recur across documents.
+
+    Only texts that seem to have such lines are shuffled to meet the numbers of these lines.
+    """
     lines = stored(_lines(docs), "lines")
-    dropped = lines.join(stored(recurring_lines(docs, lines), "recurring-lines"), "line", "left_semi") \
-        .groupBy("text_key").agg(F.collect_set("line_no").alias("dropped"))
+    dropped = stored(lines.join(stored(recurring_lines(docs, lines), "recurring-lines"), "line", "left_semi")
+                     .groupBy("text_key").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
+    texts = _perhaps_in(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), dropped)
     split = F.split("text", "\n")
     kept = F.filter(split, lambda _, i: ~F.array_contains("dropped", i))
-    return (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .join(stored(dropped, "dropped-lines"), "text_key", "left")
-        .select("doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-                .alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-                F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"))
-    )
+    n_lines = F.coalesce(F.size(split), F.lit(0)).alias("n_lines")
+    whole = texts.where(~F.col("perhaps")).select("doc_id", "text", n_lines, F.lit(0).alias("n_dropped"))
+    # Merged at every size: a table with one row for each affected text has no bound.
+    return texts.where("perhaps").join(dropped.hint("merge"), "text_key", "left").select(
+        "doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        n_lines, F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"),
+    ).unionByName(whole)
