@@ -139,6 +139,7 @@ def test_byte_bpe(docs, empty):
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = texts_of(docs)
     rows = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, path), path).collect()
+    assert sorted(rows, key=repr) == sorted(byte_bpe.encode_documents(docs, path, decoded=True).collect(), key=repr)
     assert len(rows) == docs.count()
     for r in rows:
         text = texts[r["doc_id"]] or ""
@@ -151,6 +152,15 @@ def test_byte_bpe(docs, empty):
     assert byte_bpe.encode_documents(empty, path).count() == 0
 
 
+def test_encoded_pieces_are_right_after_some_were_dropped(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 20)
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    ranks = byte_bpe.load_ranks(path)
+    encoder, texts = byte_bpe.Encoder(ranks), [t.encode() for t in made_up_texts() if t]
+    for _ in range(2):
+        assert [encoder.encode([t])[0] for t in texts] == byte_bpe.Encoder(ranks).encode(texts)
+
+
 @pytest.mark.parametrize("planes", ["byte", "bit"])
 def test_token_store(spark, docs, empty, planes):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"

@@ -6,10 +6,11 @@ collects the distinct matches of its part of the corpus and encodes them
 together: an inverted index leads from each pair of neighbouring tokens to the
 places where it stands in any word. Pairs are taken in rank order; every place
 of a pair is merged, and only the pairs with its two neighbours are looked up
-again. Encoded words are kept for the task's next batches, up to a fixed number.
+again. Encoded words are kept for the worker's next batches, up to a fixed number.
 
 Edge cases: a null text counts as empty and has no ids; bytes of any script,
-very long words and odd white space round-trip exactly.
+very long words and odd white space round-trip exactly; rows that share a
+``doc_id`` are encoded each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +32,8 @@ from turnstile.llm.frames import map_batches
 
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Encoded pieces that a Python worker keeps; beyond it, it starts afresh.
-KEPT_PIECES = 500_000
+# Encoded pieces that a Python worker keeps. Beyond it, the half met first stays: frequent pieces come early.
+KEPT_PIECES = 200_000
 # Texts encoded together.
 TEXTS_AT_ONCE = 1_500
 
@@ -145,7 +148,7 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text, given and returned as bytes."""
         if len(self.pieces) > KEPT_PIECES:
-            self.pieces = {}
+            self.pieces = dict(islice(self.pieces.items(), KEPT_PIECES // 2))
         # Pieces hold no space, so one at the end can mark a text's first piece,
         # the only one that has no space before it.
         cut = [[first + b" ", *rest] for first, *rest in (t.split(b" ") for t in texts)]
@@ -165,39 +168,48 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}  # one per rank file and Python worker
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id, token_ids`` of every text; the ids are little-endian unsigned 32-bit integers in one binary."""
+def _encoded(batches: Iterator[pa.RecordBatch], name: str, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    if name not in _encoders:
+        _encoders[name] = Encoder(ranks.value)
+    encoder = _encoders[name]
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())],
+                ["doc_id", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    tokens = {rank: token for token, rank in ranks.value.items()}
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                     for ids in part.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             [*part.schema.names, "decoded"])
+
+
+def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
+    """``doc_id, token_ids`` of every text; the ids are little-endian unsigned 32-bit integers in one binary.
+
+    With ``decoded``, the same Python worker also turns the ids back into bytes, as ``decode_documents`` does.
+    """
     name = os.path.abspath(rank_file)
     ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _encoders:
-            _encoders[name] = Encoder(ranks.value)
-        encoder = _encoders[name]
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())],
-                    ["doc_id", "token_ids"])
+        found = _encoded(batches, name, ranks)
+        return _decoded(found, ranks) if decoded else found
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return map_batches(texts, encode, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids binary")
+    return map_batches(texts, encode, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids binary"
+                       + ", decoded binary" * decoded)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, to ``doc_id, token_ids``."""
     ranks = encoded.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                                 [*part.schema.names, "decoded"])
-
-    columns = encoded.select("doc_id", "token_ids")
-    return map_batches(columns, decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, token_ids binary, decoded binary")
+    return map_batches(encoded.select("doc_id", "token_ids"), lambda batches: _decoded(batches, ranks),
+                       f"doc_id {dict(encoded.dtypes)['doc_id']}, token_ids binary, decoded binary")

@@ -103,7 +103,7 @@ def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each document; number of tokens, and digests of the ids and of the decoded text."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).select(
+    return byte_bpe.encode_documents(docs, ranks, decoded=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
