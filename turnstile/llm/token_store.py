@@ -17,7 +17,9 @@ that share a ``doc_id`` follow one another; an empty table gives an empty store.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ from turnstile.llm.frames import map_batches
 BLOCK_IDS = 65_536
 # A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 8 * BLOCK_IDS
-# Encoded words that a Python worker keeps; beyond it, it starts afresh.
-KEPT_WORDS = 500_000
+# Encoded words that a Python worker keeps. Beyond it, the half met first stays: frequent words come early.
+KEPT_WORDS = 250_000
 COMPRESSION_LEVEL = 3
 TEXTS_AT_ONCE = 1_000
 # Words handed to the tokenizer at once; its results take far more memory than the ids kept from them.
@@ -80,7 +82,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         if len(self.words) > KEPT_WORDS:
-            self.words = {}
+            self.words = dict(islice(self.words.items(), KEPT_WORDS // 2))
         cut = [t.split() for t in texts]
         new = list(set().union(*cut).difference(self.words))
         for start in range(0, len(new), WORDS_AT_ONCE):
@@ -112,6 +114,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, p
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held, n_bytes = TaskContext.get().partitionId(), 0, [], 0
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         if tokenizer_file not in _encoders:
             _encoders[tokenizer_file] = WordEncoder(tokenizer.value)
         for batch in batches:
