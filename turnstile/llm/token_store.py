@@ -17,24 +17,27 @@ that share a ``doc_id`` follow one another; an empty table gives an empty store.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from turnstile.llm.frames import map_batches
 
 BLOCK_IDS = 65_536
 # A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 8 * BLOCK_IDS
-# Encoded words that a Python worker keeps. Beyond it, the half met first stays: frequent words come early.
+# Encoded words, and encoded pieces of words, that a Python worker keeps.
 KEPT_WORDS = 250_000
 COMPRESSION_LEVEL = 3
 TEXTS_AT_ONCE = 1_000
@@ -68,29 +71,100 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(bytes_).view("<u4").reshape(-1)
 
 
+def _halved(table: dict) -> dict:
+    """``table``, or the half met first if it has outgrown its bound: what is frequent comes early."""
+    return dict(islice(table.items(), KEPT_WORDS // 2)) if len(table) > KEPT_WORDS else table
+
+
+class PieceCutter:
+    """The pieces that a tokenizer cuts plain words into before its model sees them.
+
+    Covers tokenizers that lower-case a text, cut it by a pattern and spell the
+    bytes of each piece in a fixed alphabet. Most of their time goes into these
+    steps, which are much quicker for many lone words of Latin letters and symbols
+    at once: they have no white space to replace and no accents to compose.
+    ``covers`` tells whether a tokenizer is of this kind.
+    """
+
+    STEPS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
+    PLAIN = regex.compile(r"(?m)^[!-~\u00a1-\u024f]+$")
+
+    def __init__(self, settings: dict):
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.cut = regex.compile(f"{pattern}|\n").findall
+        self.special = [t["content"].lower() for t in settings["added_tokens"]]
+        alphabet = sorted(ByteLevel.alphabet())
+        spare = iter(c for c in alphabet if ord(c) > 255)
+        self.spelling = {b: chr(b) if chr(b) in alphabet else next(spare) for b in range(256)}
+
+    @classmethod
+    def covers(cls, settings: dict) -> bool:
+        normal, cuts = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+        steps = [s["type"] for s in normal.get("normalizers", [])], [s["type"] for s in cuts.get("pretokenizers", [])]
+        if steps != cls.STEPS or settings["model"]["type"] != "BPE":
+            return False
+        space, (split, spell) = normal["normalizers"][1], cuts["pretokenizers"]
+        return (space["pattern"] == {"Regex": r"\s+"} and "Regex" in split["pattern"] and split["behavior"] == "Removed"
+                and split["invert"] and not spell["add_prefix_space"] and not spell["use_regex"])
+
+    def pieces(self, words: list[bytes]) -> tuple[list[str], list[str]]:
+        """The plain ones of ``words``, and the pieces of all of these in order, with a line feed after each word."""
+        text = b"\n".join(words).decode()
+        plain, low = self.PLAIN.findall(text), text.lower()
+        if any(t in low for t in self.special):
+            plain = [w for w in plain if not any(t in w.lower() for t in self.special)]
+        return plain, self.cut("".join(f"{w}\n" for w in plain).lower())
+
+    def spelled(self, piece: str) -> str:
+        """The piece as the tokenizer's model knows it."""
+        return piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+
+
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` file whose tokens never span white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    each distinct word is encoded once and remembered.
+    each distinct word is encoded once and remembered, and so are the pieces of
+    words where the tokenizer's way of cutting them is known.
     """
 
+    WORD_END = 2 ** 32 - 1  # stands between the ids of two words; no token has this id
+
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        settings = json.loads(tokenizer)
+        self.cutter = PieceCutter(settings) if PieceCutter.covers(settings) else None
         self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > KEPT_WORDS:
-            self.words = dict(islice(self.words.items(), KEPT_WORDS // 2))
+        self.words, self.pieces = _halved(self.words), _halved(self.pieces)
         cut = [t.split() for t in texts]
-        new = list(set().union(*cut).difference(self.words))
+        new = set().union(*cut).difference(self.words)
+        if self.cutter:
+            new.difference_update(self._encode_plain(list(new)))
+        new = list(new)
         for start in range(0, len(new), WORDS_AT_ONCE):
             words = new[start:start + WORDS_AT_ONCE]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
             self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Remember the ids of the plain ones of ``words``, put together from those of their pieces; return these words."""
+        plain, pieces = self.cutter.pieces(words)
+        self.pieces["\n"] = self.WORD_END.to_bytes(4, "little")
+        for piece in set(pieces).difference(self.pieces):
+            tokens = self.model.tokenize(self.cutter.spelled(piece))
+            self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        ids = b"".join(map(self.pieces.__getitem__, pieces))
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.WORD_END)).tolist()
+        known = [w.encode() for w in plain]
+        self.words.update((w, ids[a:b]) for w, a, b in zip(known, [0, *(e + 4 for e in ends)], ends))
+        return known
+
 
 _encoders: dict[str, WordEncoder] = {}  # one per tokenizer and Python worker
 
