@@ -177,6 +177,24 @@ def test_token_store(spark, docs, empty, planes):
     token_store.write_tokens(empty, fresh_dir(spark, "tokens"), path, 1, planes)
 
 
+def test_word_encoder_equals_the_tokenizer(monkeypatch):
+    """Words of mixed scripts, special tokens and contractions, with tables too small to keep them all."""
+    monkeypatch.setattr(token_store, "KEPT_WORDS", 500)
+    with open(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", encoding="utf-8") as file:
+        settings = file.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(settings), token_store.WordEncoder(settings), random.Random(3)
+    assert encoder.cutter is not None
+    letters = [*map(chr, range(0x21, 0x250)), *"'sSre019|<>.,aeiou" * 20, *"ΑΣςΆéẞﬁ中", "\u0301", "\u2003", "\x1c", "\x00"]
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(6000)]
+    words += ["<|endoftext|>", "a<|ENDOFTEXT|>b", "I'LL've", "don'tx", "\u00a0"]
+    rng.shuffle(words)
+    texts = ["", *(" \n".join(words[i:i + 40]) for i in range(0, len(words), 40))]
+    for start in range(0, len(texts), 20):
+        some = texts[start:start + 20]
+        for text, ids in zip(some, encoder.encode([t.encode() for t in some]), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_classifier(spark, data_root, docs, empty):
     folder = f"{data_root}/sf0.01"
     corpus, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
