@@ -115,3 +115,17 @@ def test_latest_tickets_stream_drops_ticket_missing_from_resend(spark, tmp_path)
     pq.write_table(original, folder / "part-001.parquet")
     got = streams.run_latest_tickets(spark, str(tmp_path / "in"), str(work / "ck"), str(work / "t"))
     assert [r["ticket_id"] for r in got.collect()] == [101]
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    """A table may be a folder named like the file: ``export_files.parquet/`` with its parts."""
+    for table in ["export_files", "concession_rows", "lake_manifest"]:
+        pieces = _split(table, tmp_path / f"{table}.parquet", 3)
+        _drop(pieces, len(pieces))
+    for stream, batch in [(jobs.stream_latest_tickets, jobs.latest_tickets), (jobs.stream_land_exports, jobs.land_raw_files)]:
+        got = stream(spark, str(tmp_path))
+        expected = batch(spark, SMALL).select(*got.columns)
+        assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
+    mart = {r["session_id"]: r["concession_revenue"] for r in jobs.revenue_per_match(spark, SMALL).collect()}
+    running = jobs.stream_concession_revenue(spark, str(tmp_path)).collect()
+    assert running and all(r["concession_revenue"] == mart[r["session_id"]] for r in running)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.sources.parquet import table_locations
+
 
 def batch_writer(path: str):
     """A ``foreachBatch`` function appending each batch's rows under ``path/batch_id=N``."""
@@ -33,16 +35,18 @@ def current(spark: SparkSession, path: str, keys: list[str], columns: list[str])
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of one table in ``folder``.
 
-    The table is either the file ``<table>.parquet`` or a folder ``<table>/``
-    into which new Parquet files are dropped. The schema is taken from the
-    files present when the stream starts.
+    The table is a folder of Parquet files, ``<table>.parquet/`` or ``<table>/``,
+    into which new files are dropped, or the one file ``<table>.parquet``. The
+    schema is taken from the files present when the stream starts.
     """
-    from turnstile.session import path_exists
-    as_folder = path_exists(spark, f"{folder}/{table}") and not path_exists(spark, f"{folder}/{table}.parquet")
-    schema = spark.read.parquet(f"{folder}/{table}" if as_folder else f"{folder}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema)
+    from turnstile.session import is_folder, path_exists
+    location = next((path for path in table_locations(folder, table) if path_exists(spark, path)), None)
+    if location is None:
+        raise FileNotFoundError(f"table {table} not found under {folder}")
+    reader = spark.readStream.schema(spark.read.parquet(location).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if as_folder:
-        return reader.parquet(f"{folder}/{table}")
+    if is_folder(spark, location):
+        return reader.parquet(location)
+    # Spark streams folders only: of the one that holds the file, take just this file.
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
