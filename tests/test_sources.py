@@ -85,3 +85,19 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "mart")
     assert main(["revenue_per_match", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("session_id").distinct().count() > 0
+
+
+def test_inflated_files_leave_a_task_in_bounded_pieces():
+    import gzip
+
+    import pyarrow as pa
+
+    from turnstile.sources.registry import INFLATED_AT_ONCE, gunzip
+
+    # Made-up contents: files of half a piece each, one without gzip content and one cut short.
+    files = [bytes([i]) * (INFLATED_AT_ONCE // 2) for i in range(6)]
+    packed = [gzip.compress(f) for f in files]
+    pieces = list(gunzip.func(iter([pa.array([*packed, None, packed[0][:-9]], pa.binary())])))
+    assert max(sum(len(r["data"] or b"") for r in p.to_pylist()) for p in pieces) <= INFLATED_AT_ONCE
+    rows = [r for p in pieces for r in p.to_pylist()]
+    assert [r["data"] for r in rows] == [*files, None, None] and [r["ok"] for r in rows] == [True] * 7 + [False]

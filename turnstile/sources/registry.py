@@ -9,8 +9,10 @@ be inflated are kept with status ``rejected`` so the run goes on without them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +79,9 @@ _INFLATED = T.StructType([
     T.StructField("data", T.BinaryType()),
     T.StructField("ok", T.BooleanType()),
 ])
+# Inflated bytes after which the inflate step hands over what it has, so that a
+# task's memory depends on its largest file and not on how many files it gets.
+INFLATED_AT_ONCE = 8 << 20
 
 
 def _make_gunzip():
@@ -85,28 +90,36 @@ def _make_gunzip():
     Declared non-deterministic so the optimizer never duplicates the Python call
     (a filter on the status would otherwise be pushed below it and re-run it).
     """
-    def inflate(content):
+    most = INFLATED_AT_ONCE
+
+    def inflate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Inflate gzip bytes; ``ok`` is false when the stream is corrupt or cut short."""
         import gzip
         import zlib
 
-        import pandas as pd
-
-        data, ok = [], []
-        for blob in content:
-            if blob is None:
-                data.append(None)
-                ok.append(True)
-                continue
-            try:
-                data.append(gzip.decompress(blob))
-                ok.append(True)
-            except (OSError, EOFError, zlib.error):
-                data.append(None)
-                ok.append(False)
-        return pd.DataFrame({"data": data, "ok": ok})
-
-    return F.pandas_udf(inflate, _INFLATED).asNondeterministic()
+        def piece(data, ok):
+            return pa.StructArray.from_arrays([pa.array(data, pa.binary()), pa.array(ok, pa.bool_())], ["data", "ok"])
+
+        for contents in batches:
+            data, ok, size = [], [], 0
+            for content in contents:
+                blob, readable = content.as_py(), True
+                if blob is not None:
+                    try:
+                        blob = gzip.decompress(blob)
+                    except (OSError, EOFError, zlib.error):
+                        blob, readable = None, False
+                data.append(blob)
+                ok.append(readable)
+                size += len(blob or b"")
+                if size >= most:
+                    yield piece(data, ok)
+                    data, ok, size = [], [], 0
+            if data:
+                yield piece(data, ok)
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(inflate, _INFLATED).asNondeterministic()
 
 
 gunzip = _make_gunzip()
