@@ -129,3 +129,20 @@ def test_streams_read_tables_of_several_files(spark, tmp_path):
     mart = {r["session_id"]: r["concession_revenue"] for r in jobs.revenue_per_match(spark, SMALL).collect()}
     running = jobs.stream_concession_revenue(spark, str(tmp_path)).collect()
     assert running and all(r["concession_revenue"] == mart[r["session_id"]] for r in running)
+
+
+def test_landing_stream_repeats_a_batch_that_was_cut_short(spark, tmp_path):
+    """A stop after a batch has written its winners, but before its commit, makes Spark run that batch again."""
+    _drop(_split("export_files", tmp_path / "in" / "export_files", 2), 2)
+    manifest = spark.read.parquet(f"{SMALL}/lake_manifest.parquet")
+    work = tmp_path / "work"
+    # What a first batch leaves if it is stopped while it writes.
+    for table in ["winners", "lake"]:
+        (work / table / "_temporary").mkdir(parents=True)
+    streams.run_land_exports(spark, str(tmp_path / "in"), manifest, str(work), max_files=1)
+    for commit in [work / "checkpoint/commits/1", work / "checkpoint/commits/.1.crc"]:
+        commit.unlink(missing_ok=True)
+    got = streams.run_land_exports(spark, str(tmp_path / "in"), manifest, str(work), max_files=1)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in jobs.land_raw_files(spark, SMALL).collect()}
+    landed = spark.read.parquet(f"{work}/lake").groupBy("source", "file_name", "sha256").count()
+    assert landed.where("count > 1").count() == 0

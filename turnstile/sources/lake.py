@@ -71,10 +71,11 @@ MANIFEST_COLUMNS = ["source", "file_name", "sha256", "size_bytes", "landed_at"]
 def lake_manifest(spark, lake_path: str, given: DataFrame | None = None) -> DataFrame:
     """Manifest of the lake at ``lake_path`` (empty if none yet), plus ``given`` earlier rows."""
     from turnstile.session import path_exists
-    landed = spark.read.parquet(lake_path).select(*MANIFEST_COLUMNS) if path_exists(spark, lake_path) else None
+    schema = "source string, file_name string, sha256 string, size_bytes bigint, landed_at timestamp"
+    # With its schema given, a lake whose first landing was cut short reads as empty.
+    landed = spark.read.schema(schema).parquet(lake_path).select(*MANIFEST_COLUMNS) if path_exists(spark, lake_path) else None
     if given is None:
-        return landed if landed is not None else spark.createDataFrame(
-            [], "source string, file_name string, sha256 string, size_bytes bigint, landed_at timestamp")
+        return landed if landed is not None else spark.createDataFrame([], schema)
     return given.select(*MANIFEST_COLUMNS).unionByName(landed) if landed is not None else \
         given.select(*MANIFEST_COLUMNS)
 

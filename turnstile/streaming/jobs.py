@@ -126,17 +126,20 @@ def run_land_exports(spark: SparkSession, folder: str, manifest: DataFrame, work
     before = lake.current_versions(manifest)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        from turnstile.session import path_exists
         session = batch.sparkSession
-        # Kept for the batch: read for the winners and again for the content to land.
-        ok = _inflated(batch).where(F.col("status") == "ok").withColumn("sha256", F.sha2("content", 256)).persist()
+        # Written once for the batch: read for the winners and again for the content to land.
+        inflated, winners = f"{work}/inflated/batch_id={batch_id}", f"{winners_path}/batch_id={batch_id}"
+        _inflated(batch).where(F.col("status") == "ok").withColumn("sha256", F.sha2("content", 256)) \
+            .write.mode("overwrite").parquet(inflated)
+        ok = session.read.parquet(inflated)
         rank = F.struct(F.col("path"), F.col("archive").isNotNull(), F.col("archive"))
         fresh = ok.groupBy("source", "file_name").agg(
             F.max_by(F.struct("archive", "path", "sha256"), rank).alias("_w")) \
             .select("source", "file_name", "_w.archive", "_w.path", "_w.sha256")
-        if path_exists(session, winners_path):
+        if batch_id:
+            # Of earlier batches only: a repeated batch replaces what it wrote when it was cut short.
             known = current(session, winners_path, ["source", "file_name"],
-                            ["source", "file_name", "archive", "path", "sha256"])
+                            ["source", "file_name", "archive", "path", "sha256"], before=batch_id)
             pool = known.unionByName(fresh)
         else:
             pool = fresh
@@ -145,8 +148,8 @@ def run_land_exports(spark: SparkSession, folder: str, manifest: DataFrame, work
             .select("source", "file_name", "_w.archive", "_w.path", "_w.sha256")
         cols = ["source", "file_name", "archive", "path", "sha256"]
         same = [best[c].eqNullSafe(fresh[c]) for c in cols]
-        changed = best.join(fresh, same, "left_semi").persist()
-        changed.write.mode("overwrite").parquet(f"{winners_path}/batch_id={batch_id}")
+        best.join(fresh, same, "left_semi").write.mode("overwrite").parquet(winners)
+        changed = session.read.parquet(winners)
         landed = lake.lake_manifest(session, lake_path, manifest) \
             .select("source", "file_name", F.lower("sha256").alias("sha256"))
         content = ok.select("source", "file_name", F.col("archive").alias("_archive"), "path", "content")
@@ -156,8 +159,6 @@ def run_land_exports(spark: SparkSession, folder: str, manifest: DataFrame, work
             .dropDuplicates(["source", "file_name", "sha256"]) \
             .select("source", "file_name", "archive", "path", "sha256", "content")
         lake.append_versions(to_land.withColumn("change", F.lit("new")), lake_path, stamp)
-        changed.unpersist()
-        ok.unpersist()
 
     query = (raw.writeStream.foreachBatch(land).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())

@@ -21,12 +21,17 @@ def batch_writer(path: str):
     return write
 
 
-def current(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest written version of every key (an aggregate, so hot keys combine map-side)."""
+def current(spark: SparkSession, path: str, keys: list[str], columns: list[str], before: int | None = None) -> DataFrame:
+    """The latest written version of every key (an aggregate, so hot keys combine map-side).
+
+    With ``before``, only versions of batches with a smaller number count.
+    """
     from turnstile.session import path_exists
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     keep = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
     return rows.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]) \
         .agg(keep.alias("_w")).select("_w.*")
