@@ -146,3 +146,13 @@ def test_landing_stream_repeats_a_batch_that_was_cut_short(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in jobs.land_raw_files(spark, SMALL).collect()}
     landed = spark.read.parquet(f"{work}/lake").groupBy("source", "file_name", "sha256").count()
     assert landed.where("count > 1").count() == 0
+
+
+def test_ticket_stream_flattens_exports_that_are_parsed_already(spark, tmp_path):
+    """Parsing has a query of its own, so the plan that takes the tickets stays small."""
+    _drop(_split("export_files", tmp_path / "in" / "export_files", 1), 1)
+    base = tmp_path / "work"
+    streams.run_latest_tickets(spark, str(tmp_path / "in"), str(base / "ck"), str(base / "t"))
+    documents = spark.read.parquet(str(base / "t-documents"))
+    expected = jobs.stage_order_exports(spark, SMALL).select("file_name")
+    assert {r[0] for r in documents.select("file_name").collect()} == {r[0] for r in expected.collect()}

@@ -488,7 +488,7 @@ def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FILES_PER_BATCH = 64
 # Layout version of each stream's state; a new layout gets a new checkpoint folder,
 # since a checkpoint cannot be resumed by a query with a different state schema.
-STREAM_LAYOUT = {"latest_tickets": 2, "concession_revenue": 1, "land_exports": 1}
+STREAM_LAYOUT = {"latest_tickets": 3, "concession_revenue": 1, "land_exports": 1}
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:

@@ -29,6 +29,27 @@ def _inflated(raw: DataFrame, registry=DEFAULT_REGISTRY) -> DataFrame:
     return inflate(select_entries(raw, registry))
 
 
+def _parsed_exports(spark: SparkSession, folder: str, checkpoint: str, documents: str,
+                    max_files: int | None = None) -> DataFrame:
+    """Parse the order exports that have arrived into the table ``documents``; returns a stream over that table.
+
+    Parsing and flattening in one query would make Spark work through the large
+    parsing expressions again for every column taken from them.
+    """
+    raw = file_stream(spark, folder, "export_files", max_files)
+    parsed = staging.parse_documents(
+        _inflated(raw).where((F.col("status") == "ok") & (F.col("source") == "orders")
+                             & F.col("file_name").rlike(staging.EXPORT_NAME))) \
+        .select("file_name", "path", "archive", "orders")
+    query = (parsed.writeStream.format("parquet").option("path", documents)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    reader = spark.readStream.schema(parsed.schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(documents)
+
+
 def run_latest_tickets(spark: SparkSession, folder: str, checkpoint: str, table: str,
                        max_files: int | None = None) -> DataFrame:
     """Keep the latest version of every ticket as export files stream in.
@@ -40,11 +61,11 @@ def run_latest_tickets(spark: SparkSession, folder: str, checkpoint: str, table:
     the batch rule whatever the arrival order, including a resent file that
     drops a ticket; repeated entries change nothing, as a maximum ignores
     repeats.
+
+    A first stream parses each export once and appends it to ``<table>-documents``;
+    the second one takes the tickets from there. Each has its own checkpoint.
     """
-    raw = file_stream(spark, folder, "export_files", max_files)
-    docs = staging.parse_documents(
-        _inflated(raw).where((F.col("status") == "ok") & (F.col("source") == "orders")
-                             & F.col("file_name").rlike(staging.EXPORT_NAME)))
+    docs = _parsed_exports(spark, folder, f"{checkpoint}/documents", f"{table}-documents", max_files)
     files = docs.select(F.lit("file").alias("kind"), F.lit(None).cast("bigint").alias("ticket_id"),
                         F.col("file_name").alias("source_file"), "path", "archive",
                         F.lit(0).cast("bigint").alias("position"), F.lit(0).alias("_item"), F.lit(0).alias("_sub"),
@@ -68,7 +89,7 @@ def run_latest_tickets(spark: SparkSession, folder: str, checkpoint: str, table:
     best = files.unionByName(tickets).groupBy("kind", "ticket_id", "source_file") \
         .agg(F.max_by(version, rank).alias("_v")).select("kind", "ticket_id", "source_file", "_v.*")
     query = (best.writeStream.outputMode("update").foreachBatch(batch_writer(table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{checkpoint}/tickets").trigger(availableNow=True).start())
     query.awaitTermination()
     return current_latest_tickets(spark, table)
 
