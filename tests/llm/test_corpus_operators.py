@@ -247,6 +247,42 @@ def linked_groups(rows):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_similar_sets_share_a_listed_piece():
+    rnd = np.random.default_rng(3)
+    common, linked = rnd.random(2 ** jaccard_groups.TABLE_BITS) < 0.3, 0
+    for size in np.exp(rnd.uniform(0, 6.5, 3_000)).astype(int):
+        a = np.unique(rnd.integers(0, 2 ** 64, size, np.uint64))
+        kept, new = len(a) - rnd.integers(0, len(a) // 5 + 1), rnd.integers(0, len(a) // 4 + 1)
+        b = np.unique(np.r_[rnd.permutation(a)[:kept], rnd.integers(0, 2 ** 64, new, np.uint64)])
+        if jaccard_groups.similar(a, b):
+            linked += 1
+            assert np.intersect1d(*(jaccard_groups.listed_pieces(s, common) for s in (a, b))).size
+    assert linked > 1_000
+
+
+def test_unrelated_texts_with_common_phrases_share_no_list(spark):
+    """Made-up texts of phrases that many texts use: single shingles are shared everywhere, pieces hardly ever."""
+    rnd = random.Random(5)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(6)) for i in range(2_000)]
+    rows = [(i, " ".join(rnd.choice(phrases) for _ in range(50))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    common = spark.sparkContext.broadcast(jaccard_groups.common_shingles(docs))
+    lists = jaccard_groups.shared_lists(jaccard_groups.describe_sets(docs, common))
+    assert lists.count() < len(rows) * 4
+
+
+def test_links_between_components_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_groups, "BLOCK", 3)
+    base = np.arange(100, dtype=np.uint64)
+    # Component 1 has ten sets, of which only the last is similar to that of component 2; component 3 is far from all.
+    sets = {i: base + np.uint64(1_000 * i) for i in range(10)} | {20: base + np.uint64(9_005), 30: base + np.uint64(50_000)}
+    table = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets.items()], "set_no bigint, shingles binary")
+    members = spark.createDataFrame([(max(1, i // 10), i) for i in sets], "component bigint, set_no bigint")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "component bigint, other bigint")
+    found = jaccard_groups.links_between(pairs, members, table).collect()
+    assert [sorted(r) for r in found] == [[9, 20]]
+
+
 def test_near_duplicates(docs, empty):
     rows = docs.where("doc_id IS NOT NULL")
     expected = linked_groups([(r["doc_id"], r["text"]) for r in rows.collect()])
