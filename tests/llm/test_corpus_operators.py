@@ -283,6 +283,30 @@ def test_links_between_components_of_several_blocks(spark, monkeypatch):
     assert [sorted(r) for r in found] == [[9, 20]]
 
 
+def test_sketches_rule_out_half_alike_texts_but_no_link(spark):
+    """Made-up sets that share a piece: a family whose members have 60 % in common, and for each a near copy."""
+    rnd, rows = np.random.default_rng(4), []
+    shared = rnd.integers(0, 2 ** 64, 300, np.uint64)
+    for i in range(1, 41):
+        own = np.unique(np.r_[shared, rnd.integers(0, 2 ** 64, 100, np.uint64)])
+        for number, s in ((i, own), (i + 100, np.unique(np.r_[own[:-20], rnd.integers(0, 2 ** 64, 20, np.uint64)]))):
+            rows.append((7, number, number, len(s), jaccard_groups.sketch(s).tolist()))
+    entries = spark.createDataFrame(rows, "piece bigint, component bigint, set_no bigint, size int, sketch array<bigint>")
+    copies = {(i, i + 100) for i in range(1, 41)}
+    assert {tuple(r) for r in jaccard_groups._component_pairs(entries).collect()} == copies
+    pairs = entries.select(F.col("set_no").alias("a")).crossJoin(entries.select(F.col("set_no").alias("b")))
+    assert {tuple(r) for r in jaccard_groups.possible_pairs(pairs, entries).collect()} == copies
+
+
+def test_links_of_many_near_copies_are_reduced(spark):
+    """Each of 200 sets has met the same 20; the links left connect the same sets."""
+    links = [(a, b) for a in range(20) for b in range(20, 220)] + [(900, 901), (902, 901)]
+    links = spark.createDataFrame(links, "a bigint, b bigint")
+    assert jaccard_groups.fewer_links(links).count() < 230
+    found = {r["set_no"]: r["component"] for r in jaccard_groups._components(links).collect()}
+    assert found == dict.fromkeys(range(220), 0) | dict.fromkeys((900, 901, 902), 900)
+
+
 def test_near_duplicates(docs, empty):
     rows = docs.where("doc_id IS NOT NULL")
     expected = linked_groups([(r["doc_id"], r["text"]) for r in rows.collect()])
